@@ -6,7 +6,7 @@ import importlib
 
 from storelens.plans.base import Query, query, reference_sql, reference_sql_all
 
-MODULES = ("trends",)
+MODULES = ("trends", "attribution", "landing")
 
 
 def catalog() -> dict[str, Query]:
