@@ -167,6 +167,33 @@ def page_counts(views: DataFrame, pages: dict[str, Sequence[str]]) -> DataFrame:
     )
 
 
+def session_views(pageviews: DataFrame, pages: dict[str, Sequence[str]]) -> DataFrame:
+    """Per session, in one aggregate over distinct pageviews: the first view
+    (``first_pageview_id``, ``first_pageview_url``), the number of distinct
+    views (``pageviews``), the last view time (``last_seen_at``) and, for each
+    named group of ``pages``, the number of distinct views on it.
+    """
+    views = page_views(pageviews)
+    return views.groupBy(SESSION_ID).agg(
+        F.min(PAGEVIEW_ID).alias("first_pageview_id"),
+        F.min_by("pageview_url", PAGEVIEW_ID).alias("first_pageview_url"),
+        F.count(F.lit(1)).alias("pageviews"),
+        F.max("created_at").alias("last_seen_at"),
+        *(F.count_if(F.col("page").isin(list(ps))).alias(name) for name, ps in pages.items()),
+    )
+
+
+def with_session_views(sessions: DataFrame, pageviews: DataFrame, pages: dict[str, Sequence[str]]) -> DataFrame:
+    """Sessions with :func:`session_views` columns and ``landing_page``.
+
+    Sessions without pageviews get 0 counts and NULL first view and landing page.
+    """
+    v = session_views(pageviews, pages)
+    out = sessions.join(v, SESSION_ID, "left")
+    out = fill_zero(out, ["pageviews", *pages])
+    return out.withColumn("landing_page", page("first_pageview_url"))
+
+
 def fill_zero(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Replace NULL by 0 in count columns that came from an outer join."""
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast("bigint")) for c in columns})
