@@ -42,9 +42,16 @@ def query(fn: Callable[[WebTables], DataFrame]) -> Query:
 
 
 def reference_sql(name: str) -> str | None:
-    path = SQL_DIR / f"{name}.sql"
-    return path.read_text() if path.exists() else None
+    for d in (SQL_DIR, SQL_DIR.parent / "streaming"):
+        path = d / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    return None
+
+
+SQL_DIRS = (SQL_DIR, SQL_DIR.parent / "streaming")
 
 
 def reference_sql_all() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    """Every DuckDB statement of the library, by query name."""
+    return {p.stem: p.read_text() for d in SQL_DIRS for p in sorted(d.glob("*.sql"))}
