@@ -114,8 +114,13 @@ def with_order_totals(sessions: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def distinct_pageviews(pageviews: DataFrame) -> DataFrame:
-    """Pageviews with repeated deliveries removed (copies share the id and all values)."""
-    return pageviews.dropDuplicates([PAGEVIEW_ID])
+    """Pageviews with repeated deliveries removed.
+
+    Copies of a pageview share its id and every other value, so a distinct
+    over the projected columns equals de-duplicating on the id; unlike keeping
+    the first row per id it runs as a hash aggregate.
+    """
+    return pageviews.distinct()
 
 
 def first_pageviews(pageviews: DataFrame, order_by: str = PAGEVIEW_ID) -> DataFrame:

@@ -167,7 +167,7 @@ def daily_traffic_series(t: WebTables) -> DataFrame:
     )
     by_view_date = (
         t.pageviews.select("website_pageview_id", F.to_date("created_at").alias("date"))
-        .dropDuplicates(["website_pageview_id"])
+        .distinct()
         .groupBy("date")
         .agg(F.count(F.lit(1)).alias("pageviews"))
     )
