@@ -98,17 +98,25 @@ def board_reports() -> dict[str, Query]:
     }
 
 
-def refresh_board_reports(spark: SparkSession, location: str, output: str) -> DataFrame:
+def refresh_board_reports(spark: SparkSession, location: str, output: str, parallel: int = 4) -> DataFrame:
     """Answer all board questions in one run, each report in its own folder below ``output``.
 
-    Returns one row per report: its name, folder and number of rows written.
+    The reports are independent, so up to ``parallel`` of them run as
+    concurrent Spark jobs, which keeps a large cluster busy while each small
+    final stage runs. Returns one row per report: name, folder and rows written.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     t = load(spark, location)
-    written = []
-    for name, q in board_reports().items():
+
+    def write(item: tuple[str, Query]) -> tuple[str, str, int]:
+        name, q = item
         path = f"{output.rstrip('/')}/{name}"
         q.on(t).coalesce(1).write.mode("overwrite").parquet(path)
-        written.append((name, path, spark.read.parquet(path).count()))
+        return name, path, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        written = list(pool.map(write, board_reports().items()))
     return spark.createDataFrame(written, "report string, path string, rows bigint")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions import PAGEVIEW_ID, SESSION_ID, flag, month_nr, page, ratio, sunday_week
 from storelens.operators.experiments import bootstrap_rate_difference, label_period, two_proportion_test
-from storelens.operators.sessions import segment, session_orders, with_landing, with_order_totals
+from storelens.operators.sessions import segment, session_orders, with_landing, with_order_totals, with_session_views
 from storelens.plans.base import query
 from storelens.plans.params import (
     CUTOFF,
@@ -259,3 +259,17 @@ def variant_first_seen(t: WebTables) -> DataFrame:
         F.min_by(SESSION_ID, PAGEVIEW_ID).alias(SESSION_ID),
     )
 
+
+
+@query
+def landing_page_bounce_rates(t: WebTables) -> DataFrame:
+    """Share of sessions per landing page and week that view only one page.
+
+    Sessions without pageviews have no landing page and are left out. Weeks
+    are Sunday-based and carry their calendar year, so years never merge.
+    """
+    s = with_session_views(t.sessions, t.pageviews, {}).filter(F.col("pageviews") > 0)
+    out = s.groupBy(
+        F.year("created_at").alias("year"), sunday_week("created_at").alias("week_nr"), "landing_page"
+    ).agg(F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("pageviews") == 1).alias("bounced_sessions"))
+    return out.withColumn("bounce_rate", ratio("bounced_sessions", "sessions"))

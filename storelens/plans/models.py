@@ -39,8 +39,13 @@ def propensity_features(t: WebTables) -> DataFrame:
     )
 
 
-def fit_propensity(features: DataFrame, reg: float = 0.0):
-    """Fit one-hot logistic regression on the training split; returns the fitted pipeline."""
+def fit_propensity(features: DataFrame, reg: float = 1e-3):
+    """Fit one-hot logistic regression on the training split; returns the fitted pipeline.
+
+    A light L2 penalty keeps categories without any order finite; the
+    intercept is not penalised, so mean predicted and observed conversion
+    still agree on the training split.
+    """
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in FEATURES]
     stages.append(
         OneHotEncoder(
@@ -48,7 +53,7 @@ def fit_propensity(features: DataFrame, reg: float = 0.0):
         )
     )
     stages.append(VectorAssembler(inputCols=[f"{c}_vec" for c in FEATURES], outputCol="features"))
-    stages.append(LogisticRegression(featuresCol="features", labelCol="converted", regParam=reg, maxIter=100, tol=1e-9))
+    stages.append(LogisticRegression(featuresCol="features", labelCol="converted", regParam=reg, maxIter=100, tol=1e-6))
     return Pipeline(stages=stages).fit(features.filter(F.col("split") == "train"))
 
 
@@ -60,7 +65,10 @@ def conversion_propensity_model(t: WebTables) -> DataFrame:
     The model trains on a fixed 80% hash split of sessions and scores every
     session; ``split`` tells which sessions it saw.
     """
-    feats = propensity_features(t)
+    # Fitting reads the features several times (indexing, optimisation,
+    # scoring); a reliable checkpoint in the shared folder computes the joins
+    # once and cuts the lineage.
+    feats = propensity_features(t).checkpoint()
     model = fit_propensity(feats)
     scored = model.transform(feats)
     return scored.select(

@@ -306,3 +306,27 @@ def approx_order_value_quantiles(t: WebTables) -> DataFrame:
         "orders",
         *(F.col("q")[i].cast("double").alias(name) for i, name in enumerate(["p50", "p90", "p99"])),
     )
+
+
+@query
+def hourly_traffic_profile(t: WebTables) -> DataFrame:
+    """Sessions, orders and conversion by weekday (1 = Sunday) and hour of the session start.
+
+    ``sessions_per_day`` divides by the number of dates of that weekday that
+    have any session, so a weekday seen more often does not look busier.
+    """
+    s = with_order_totals(t.sessions, t.orders).withColumn("weekday", F.dayofweek("created_at"))
+    days = s.groupBy("weekday").agg(F.countDistinct(F.to_date("created_at")).alias("days"))
+    out = s.groupBy("weekday", F.hour("created_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("orders").alias("orders")
+    )
+    # At most seven weekdays: a lookup of proven size.
+    out = out.join(F.broadcast(days), "weekday")
+    return out.select(
+        "weekday",
+        "hour",
+        "sessions",
+        "orders",
+        ratio("orders", "sessions").alias("conversion_rate"),
+        ratio("sessions", "days").alias("sessions_per_day"),
+    )
