@@ -34,3 +34,26 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/storelens/{job}/{uuid.uuid4().hex}"
+
+
+# Session settings the jobs are designed for on a large cluster: adaptive
+# execution (runtime join choice, partition coalescing, skew splitting),
+# runtime bloom filters that prune pageview scans to the sessions a report
+# needs, and the RocksDB state store for the streaming jobs.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def recommended(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Apply :data:`RECOMMENDED_CONF` to a session builder."""
+    for k, v in RECOMMENDED_CONF.items():
+        builder = builder.config(k, v)
+    return builder
