@@ -55,19 +55,45 @@ def segment(
     return sessions.filter(cond)
 
 
-def attach(left: DataFrame, right: DataFrame, key: str = SESSION_ID) -> DataFrame:
-    """``left`` left-outer-joined to ``right`` on ``key``, safe under key skew.
+# Rows per key above which a key counts as hot, and how many tasks share a hot
+# key. A session's conf may override both (tests use small values).
+HOT_KEY_ROWS = "spark.storelens.hotKeyRows"
+HOT_KEY_SALTS = "spark.storelens.hotKeySalts"
+DEFAULT_HOT_KEY_ROWS = 1_000_000
+DEFAULT_HOT_KEY_SALTS = 64
+
+
+def _setting(df: DataFrame, key: str, default: int) -> int:
+    return int(df.sparkSession.conf.get(key, str(default)))
 
-    Written as (right inner-join left) union (left rows without a match, padded
-    with NULLs). The many side streams on the left of the inner join, so
-    adaptive execution can split a hot key (one session holding a large share
-    of the rows) across tasks; a plain left outer join could only split the
-    session side. The result has the left columns, then the right ones.
+
+def attach(left: DataFrame, right: DataFrame, key: str = SESSION_ID) -> DataFrame:
+    """``left`` left-outer-joined to ``right`` on ``key``, safe when one key is hot.
+
+    Rows of ``right`` are counted per key (combined map-side); keys with more
+    than ``spark.storelens.hotKeyRows`` rows are hot. There are at most
+    rows / threshold hot keys, so that list is broadcast. A hot key's
+    ``right`` rows are spread over ``spark.storelens.hotKeySalts`` salts and
+    its few ``left`` rows are copied once per salt, so each salt joins in its
+    own task; other keys join normally. Left rows without a match come from an
+    anti join and carry NULLs. The result has the left columns, then the right
+    ones, and equals the plain left join row for row.
     """
+    threshold = _setting(left, HOT_KEY_ROWS, DEFAULT_HOT_KEY_ROWS)
+    salts = _setting(left, HOT_KEY_SALTS, DEFAULT_HOT_KEY_SALTS)
     right_cols = [c for c in right.columns if c != key]
-    matched = right.join(left, key, "inner").select(*left.columns, *right_cols)
-    present = right.select(key).distinct()
-    unmatched = left.join(present, key, "left_anti").select(
+    per_key = right.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = F.broadcast(per_key.filter(F.col("_rows") > threshold).select(key))
+
+    cold = right.join(hot, key, "left_anti").join(left.join(hot, key, "left_anti"), key, "inner")
+    salt = F.pmod(F.xxhash64(*right.columns), F.lit(salts))
+    hot_right = right.join(hot, key, "left_semi").withColumn("_salt", salt)
+    hot_left = left.join(hot, key, "left_semi").withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    hot_rows = hot_right.join(hot_left, [key, "_salt"], "inner")
+    out_cols = [*left.columns, *right_cols]
+    matched = cold.select(*out_cols).unionByName(hot_rows.select(*out_cols))
+
+    unmatched = left.join(per_key.select(key), key, "left_anti").select(
         *left.columns, *(F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols)
     )
     return matched.unionByName(unmatched)

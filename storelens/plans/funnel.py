@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions import PAGEVIEW_ID, SESSION_ID, flag, page, ratio, tag
+from storelens.operators.funnels import clickthrough, step_counts, step_sessions
 from storelens.operators.sessions import (
     attach,
     distinct_pageviews,
@@ -69,19 +70,9 @@ def funnel_pageview_flags(t: WebTables) -> DataFrame:
     )
 
 
-def _step_sessions(t: WebTables) -> DataFrame:
-    pages = {f"n_{name}": pages for name, pages in FUNNEL_STEPS}
-    s = with_session_views(window_sessions(t), t.pageviews, pages)
-    return with_order_totals(s, t.orders)
-
-
 def _step_counts(t: WebTables) -> DataFrame:
-    s = _step_sessions(t)
-    counts = [
-        F.sum(F.col(f"n_{name}") * F.col("order_rows")).cast("bigint").alias(f"total_{name}")
-        for name, _ in FUNNEL_STEPS
-    ]
-    return s.groupBy(F.col("landing_page").alias("first_page_seen")).agg(*counts)
+    s = step_sessions(window_sessions(t), t.pageviews, t.orders, FUNNEL_STEPS)
+    return step_counts(s, FUNNEL_STEPS, [F.col("landing_page").alias("first_page_seen")], unit="row")
 
 
 @query
@@ -103,16 +94,8 @@ def funnel_step_counts(t: WebTables) -> DataFrame:
 @query
 def funnel_clickthrough(t: WebTables) -> DataFrame:
     """Step-to-step click-through fractions of the funnel per landing page."""
-    c = _step_counts(t)
-    steps = [name for name, _ in FUNNEL_STEPS]
-    outs = ["products", "mr_fuzzy", "cart", "shipping", "billing", "finish_order"]
-    return c.select(
-        "first_page_seen",
-        *(
-            ratio(f"total_{steps[i + 1]}", f"total_{steps[i]}").alias(f"clicked_to_{outs[i]}")
-            for i in range(len(steps) - 1)
-        ),
-    )
+    names = [f"clicked_to_{n}" for n in ("products", "mr_fuzzy", "cart", "shipping", "billing", "finish_order")]
+    return clickthrough(_step_counts(t), FUNNEL_STEPS, ["first_page_seen"], names)
 
 
 SESSION_STEPS = (
@@ -128,12 +111,8 @@ SESSION_STEPS = (
 @query
 def session_funnel_counts(t: WebTables) -> DataFrame:
     """Distinct sessions reaching each funnel step per landing page, free of fan-out."""
-    pages = {f"n_{name}": ps for name, ps in SESSION_STEPS}
-    s = with_session_views(window_sessions(t), t.pageviews, pages)
-    return s.groupBy("landing_page").agg(
-        F.count(F.lit(1)).alias("sessions"),
-        *(F.count_if(F.col(f"n_{name}") > 0).alias(f"{name}_sessions") for name, _ in SESSION_STEPS),
-    )
+    s = with_session_views(window_sessions(t), t.pageviews, {f"n_{name}": ps for name, ps in SESSION_STEPS})
+    return step_counts(s, SESSION_STEPS, ["landing_page"], unit="session", prefix="", suffix="_sessions", sessions="sessions")
 
 
 @query

@@ -30,21 +30,27 @@ def test_time_filter_and_columns_reach_the_scan(spark, sf0001):
     assert "http_referer" not in plan and "device_type" not in plan
 
 
+BOUNDED_LOOKUPS = {
+    # week-start tables (at most 54 rows), weekday day counts (7), month day counts
+    "lander_session_detail",
+    "lander_test_periods",
+    "weekly_lander_trend",
+    "weekly_billing_revenue",
+    "weekly_billing_revenue_null_safe",
+    "hourly_traffic_profile",
+    "monthly_sessions_forecast",
+}
+
+
 def test_only_bounded_lookups_are_broadcast(spark, sf0001):
+    """Broadcasts are week or day lookups, or the hot-key list (at most rows / threshold keys)."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         for name in PLANNED:
             plan = plan_text(catalog()[name](spark, sf0001))
-            if "BroadcastExchange" in plan:
-                assert name in {
-                    "lander_session_detail",
-                    "lander_test_periods",
-                    "weekly_lander_trend",
-                    "weekly_billing_revenue",
-                    "weekly_billing_revenue_null_safe",
-                    "hourly_traffic_profile",
-                    "monthly_sessions_forecast",
-                }, name
+            for part in plan.split("BroadcastExchange")[1:]:
+                head = part.split("BroadcastExchange")[0][:1500]
+                assert name in BOUNDED_LOOKUPS or "_rows#" in head, name
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
