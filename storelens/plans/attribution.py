@@ -11,45 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions import (
-    SESSION_ID,
-    blank_to_null,
-    channel,
-    flag,
-    month_nr,
-    referrer_host,
-    referrer_mentions,
-    sunday_week,
-    tag,
-)
+from storelens.functions import SESSION_ID, blank_to_null, channel, flag, month_nr, referrer_host, sunday_week
+from storelens.operators.attribution import credit, engine_flag, source_flag, untagged
 from storelens.operators.sessions import segment, session_orders, with_order_totals
+from storelens.operators.trends import weighted_rows
 from storelens.plans.base import query
 from storelens.plans.params import CUTOFF
 from storelens.sources import WebTables
 
 
-def untagged() -> F.Column:
-    """The session carries no source tag (NULL, empty or blank)."""
-    return tag("utm_source").isNull()
-
-
-def engine_flag(engine: str) -> F.Column:
-    """1 if the referrer names ``engine`` (case ignored), else 0, also for no referrer."""
-    return flag(referrer_mentions("http_referer", engine))
-
-
-def source_flag(source: str) -> F.Column:
-    return flag(tag("utm_source") == source)
-
-
-def credit(source: str, by_referrer: bool) -> F.Column:
-    """Tag credit plus, for search engines, referrer credit of untagged visits."""
-    c = source_flag(source)
-    if by_referrer:
-        c = c + F.when(untagged(), engine_flag(source)).otherwise(0)
-    return c
-
-
 @query
 def untagged_referrer_flags(t: WebTables) -> DataFrame:
     """Untagged sessions before the cutoff, flagged by the engine their referrer names."""
@@ -161,7 +131,7 @@ def monthly_source_mix(t: WebTables) -> DataFrame:
         "socialbook": credit("socialbook", False),
     }
     s = s.withColumns({f"{k}_total": v for k, v in credits.items()})
-    sessions = [F.sum(F.col(f"{k}_total") * F.col("order_rows")).cast("bigint").alias(f"{k}_sessions") for k in credits]
+    sessions = [weighted_rows(F.col(f"{k}_total")).alias(f"{k}_sessions") for k in credits]
     orders = [
         F.sum(F.when(F.col(f"{k}_total") == 1, F.col("orders")).otherwise(0)).cast("bigint").alias(f"{k}_orders")
         for k in credits

@@ -25,7 +25,7 @@ from storelens.plans.params import (
     TEST_SOURCE,
     TESTED_PAGES,
 )
-from storelens.plans.trends import money_sum
+from storelens.operators.trends import money_sum
 from storelens.sources import WebTables
 
 

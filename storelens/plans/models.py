@@ -18,6 +18,7 @@ from storelens.functions import SESSION_ID, channel, month_nr, ratio, tag, ts, y
 from storelens.operators.sessions import with_landing, with_order_totals
 from storelens.plans.base import query
 from storelens.plans.params import CUTOFF
+from storelens.runtime import use_shared_checkpoints
 from storelens.sources import WebTables
 
 FEATURES = ("utm_source", "utm_campaign", "device_type", "landing_page", "month")
@@ -68,6 +69,7 @@ def conversion_propensity_model(t: WebTables) -> DataFrame:
     # Fitting reads the features several times (indexing, optimisation,
     # scoring); a reliable checkpoint in the shared folder computes the joins
     # once and cuts the lineage.
+    use_shared_checkpoints(t.sessions.sparkSession)
     feats = propensity_features(t).checkpoint()
     model = fit_propensity(feats)
     scored = model.transform(feats)

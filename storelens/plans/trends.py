@@ -12,27 +12,11 @@ from pyspark.sql import functions as F
 
 from storelens.functions import SESSION_ID, flag, month_nr, ratio, tag, year_month
 from storelens.operators.sessions import fill_zero, segment, session_orders, with_order_totals
+from storelens.operators.trends import MONEY, conversion_by, money_sum, orders_where, rows_where
 from storelens.plans.base import query
 from storelens.plans.params import CUTOFF, TEST_CAMPAIGN, TEST_SOURCE
 from storelens.sources import WebTables
 
-MONEY = "decimal(22,2)"
-
-
-def money_sum(c: str) -> F.Column:
-    return F.sum(c).cast(MONEY)
-
-
-def conversion_by(sessions_with_totals: DataFrame, *keys: F.Column) -> DataFrame:
-    """Distinct sessions, distinct orders and converting sessions per group."""
-    return sessions_with_totals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("sessions"),
-        F.sum("orders").alias("orders"),
-        F.count_if(F.col("orders") > 0).alias("converted_sessions"),
-        money_sum("revenue").alias("revenue"),
-    )
-
-
 @query
 def monthly_source_kpis(t: WebTables) -> DataFrame:
     """Monthly gsearch sessions, orders, units, revenue, cost, margin and order value."""
@@ -61,16 +45,6 @@ def monthly_campaign_trend(t: WebTables) -> DataFrame:
     )
 
 
-def rows_where(cond: F.Column) -> F.Column:
-    """Session-order rows of sessions meeting ``cond``."""
-    return F.sum(F.when(cond, F.col("order_rows")).otherwise(0)).cast("bigint")
-
-
-def orders_where(cond: F.Column) -> F.Column:
-    """Session-order rows carrying an order, of sessions meeting ``cond``."""
-    return F.sum(F.when(cond, F.col("orders")).otherwise(0)).cast("bigint")
-
-
 @query
 def monthly_campaign_pivot(t: WebTables) -> DataFrame:
     """Gsearch brand and nonbrand sessions and orders per month as columns.

@@ -11,6 +11,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from storelens.runtime import ensure_checkpoint_dir
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -31,8 +33,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+    ensure_checkpoint_dir(session, os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
