@@ -5,6 +5,7 @@ from storelens.functions.columns import (
     SESSION_ID,
     blank_to_null,
     channel,
+    erfc,
     flag,
     marker,
     month_nr,
@@ -24,6 +25,7 @@ __all__ = [
     "SESSION_ID",
     "blank_to_null",
     "channel",
+    "erfc",
     "flag",
     "marker",
     "month_nr",

@@ -1,7 +1,7 @@
 """Column expressions shared by every report.
 
-All but the p-value are built-in Spark expressions, so they stay inside
-whole-stage code generation and never ship rows to Python.
+All are built-in Spark expressions, so they stay inside whole-stage code
+generation and never ship rows to Python.
 """
 
 from __future__ import annotations
@@ -9,12 +9,8 @@ from __future__ import annotations
 import math
 from datetime import date, datetime
 
-import numpy as np
-import pandas as pd
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 SESSION_ID = "website_session_id"
 PAGEVIEW_ID = "website_pageview_id"
@@ -103,15 +99,42 @@ def referrer_host(referer: Column | str) -> Column:
     return F.nullif(F.lower(after_scheme), F.lit(""))
 
 
-@F.pandas_udf(T.DoubleType())
-def _erfc(x: pd.Series) -> pd.Series:
-    return pd.Series(np.vectorize(math.erfc, otypes=[float])(x.to_numpy(dtype=float)))
+# erfc(x) for x >= 0: below SERIES_LIMIT, 1 - erf(x) from the first
+# SERIES_TERMS terms of the Maclaurin series of erf in Horner form; above it,
+# the Laplace continued fraction cut at FRACTION_DEPTH. Worst relative error
+# is about 1e-13 wherever erfc is a normal double.
+SERIES_LIMIT = 2.0
+SERIES_TERMS = 40
+FRACTION_DEPTH = 60
+
+
+def _erf_series_coefficients(terms: int = SERIES_TERMS) -> list[float]:
+    """c_n of erf(x) = x * sum c_n x^(2n): (-1)^n 2 / (sqrt(pi) n! (2n + 1))."""
+    return [(-1) ** n * 2.0 / math.sqrt(math.pi) / math.factorial(n) / (2 * n + 1) for n in range(terms)]
 
 
-def two_sided_p_value(z: Column) -> Column:
-    """2 * (1 - Phi(|z|)) for a standard normal Phi, computed as erfc(|z| / sqrt 2).
+def erfc(x: Column) -> Column:
+    """Complementary error function as column arithmetic, for a column ``x``.
 
-    Meant for the few summary rows of a test; it runs as an Arrow-batched
-    pandas function because Spark has no built-in error function.
+    Pass a bare column (not a large expression): it is referenced many times.
     """
-    return F.when(z.isNotNull(), _erfc(F.abs(z) / F.lit(math.sqrt(2.0))))
+    ax = F.abs(x)
+    x2 = ax * ax
+    coeffs = _erf_series_coefficients()
+    poly = F.lit(coeffs[-1])
+    for c in reversed(coeffs[:-1]):
+        poly = poly * x2 + F.lit(c)
+    small = F.lit(1.0) - ax * poly
+    frac = ax
+    for k in range(FRACTION_DEPTH, 0, -1):
+        frac = ax + F.lit(k / 2.0) / frac
+    large = F.exp(-x2) / F.lit(math.sqrt(math.pi)) / frac
+    value = F.when(ax < SERIES_LIMIT, small).otherwise(large)
+    return F.when(x >= 0, value).otherwise(F.lit(2.0) - value)
+
+
+def two_sided_p_value(df: DataFrame, z: str, out: str = "p_value") -> DataFrame:
+    """Add ``out`` = 2 * (1 - Phi(|z|)) = erfc(|z| / sqrt 2) for a standard normal Phi."""
+    scaled = f"_{out}_x"
+    df = df.withColumn(scaled, F.abs(F.col(z)) / F.lit(math.sqrt(2.0)))
+    return df.withColumn(out, F.when(F.col(scaled).isNotNull(), erfc(F.col(scaled)))).drop(scaled)

@@ -47,7 +47,7 @@ def two_proportion_test(
     se = F.sqrt(p * (1 - p) * (ratio(F.lit(1), n1) + ratio(F.lit(1), n2)))
     out = counts.withColumns({"control_rate": ratio(x1, n1), "variant_rate": ratio(x2, n2)})
     out = out.withColumn("z_score", F.try_divide(F.col("variant_rate") - F.col("control_rate"), se))
-    return out.withColumn("p_value", two_sided_p_value(F.col("z_score")))
+    return two_sided_p_value(out, "z_score")
 
 
 # Poisson(1) distribution function at 0, 1, 2, ...: a weight is the number of

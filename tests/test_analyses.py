@@ -188,3 +188,12 @@ def test_ingest_quarantines_null_and_unknown_rows(spark, scratch_dir):
     assert rep["website_orders"] == (0, 0, 0, 0)
     reasons = {r.website_pageview_id: r.reason for r in spark.read.parquet(f"{scratch_dir}/out/quarantine/website_pageviews").collect()}
     assert reasons == {12: "unknown session"}
+
+
+def test_erfc_matches_math_erfc(spark):
+    from storelens.functions import erfc
+
+    xs = [i / 50 for i in range(-150, 1300)] + [1.9999999, 2.0, 2.0000001, 5.5, 26.0]
+    df = spark.createDataFrame([(x,) for x in xs], "x double").select("x", erfc(F.col("x")).alias("e"))
+    for r in df.collect():
+        assert r.e == pytest.approx(math.erfc(r.x), rel=1e-12, abs=1e-300)

@@ -6,7 +6,6 @@ import pytest
 
 from storelens.plans import catalog
 
-ONE_ROW_PYTHON = {"lander_test_significance", "billing_test_significance"}
 PLANNED = sorted(n for n in catalog() if n not in {"conversion_propensity_model"})
 
 
@@ -18,9 +17,7 @@ def plan_text(df) -> str:
 def test_no_cartesian_products_or_row_python(spark, sf0001, name):
     plan = plan_text(catalog()[name](spark, sf0001))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert "BatchEvalPython" not in plan
-    if name not in ONE_ROW_PYTHON:
-        assert "ArrowEvalPython" not in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
 def test_time_filter_and_columns_reach_the_scan(spark, sf0001):
