@@ -187,17 +187,6 @@ def page_views(pageviews: DataFrame, pages: Iterable[str] | None = None, before:
     return distinct_pageviews(out)
 
 
-def page_counts(views: DataFrame, pages: dict[str, Sequence[str]]) -> DataFrame:
-    """Per session, how many distinct views fall on each named group of pages.
-
-    ``views`` must already be distinct and carry ``page``; ``pages`` maps an
-    output column to the pages it counts.
-    """
-    return views.groupBy(SESSION_ID).agg(
-        *(F.count_if(F.col("page").isin(list(ps))).alias(name) for name, ps in pages.items())
-    )
-
-
 def session_views(pageviews: DataFrame, pages: dict[str, Sequence[str]]) -> DataFrame:
     """Per session, in one aggregate over distinct pageviews: the first view
     (``first_pageview_id``, ``first_pageview_url``), the number of distinct
@@ -228,10 +217,3 @@ def with_session_views(sessions: DataFrame, pageviews: DataFrame, pages: dict[st
 def fill_zero(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Replace NULL by 0 in count columns that came from an outer join."""
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast("bigint")) for c in columns})
-
-
-def weighted(value: Column | str, weight: Column | str) -> Column:
-    """``value * weight`` for counts that stand for fanned-out rows."""
-    v = F.col(value) if isinstance(value, str) else value
-    w = F.col(weight) if isinstance(weight, str) else weight
-    return v * w

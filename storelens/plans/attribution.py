@@ -15,7 +15,7 @@ from storelens.functions import SESSION_ID, blank_to_null, channel, flag, month_
 from storelens.operators.attribution import credit, engine_flag, source_flag, untagged
 from storelens.operators.sessions import segment, session_orders, with_order_totals
 from storelens.operators.trends import weighted_rows
-from storelens.plans.base import query
+from storelens.plans.base import query, session_report
 from storelens.plans.params import CUTOFF
 from storelens.sources import WebTables
 
@@ -117,14 +117,14 @@ def attributed_orders(t: WebTables) -> DataFrame:
     )
 
 
-@query
-def monthly_source_mix(t: WebTables) -> DataFrame:
+@session_report
+def monthly_source_mix(m: DataFrame) -> DataFrame:
     """Monthly sessions and orders per source, untagged search credited by referrer.
 
     Counts session-order rows, as the board report does, from one row per
     session weighted by its number of such rows.
     """
-    s = with_order_totals(segment(t.sessions, before=CUTOFF), t.orders)
+    s = segment(m, before=CUTOFF)
     credits = {
         "gsearch": credit("gsearch", True),
         "bsearch": credit("bsearch", True),

@@ -21,12 +21,18 @@ SQL_DIR = Path(__file__).parent
 
 
 class Query:
-    """A named report over the shop tables."""
+    """A named report over the shop tables.
 
-    def __init__(self, fn: Callable[[WebTables], DataFrame]):
-        functools.update_wrapper(self, fn)
-        self.name = fn.__name__
+    ``on(tables)`` runs it on loaded tables. Reports built on the board's
+    session measures also offer ``on_measures(measures)``, so a job running
+    several of them can compute the measures once.
+    """
+
+    def __init__(self, fn: Callable[[WebTables], DataFrame], on_measures: Callable[[DataFrame], DataFrame] | None = None):
+        functools.update_wrapper(self, on_measures or fn)
+        self.name = (on_measures or fn).__name__
         self.on = fn
+        self.on_measures = on_measures
 
     def __call__(self, spark: SparkSession, location: str) -> DataFrame:
         return self.on(load(spark, location))
@@ -41,6 +47,20 @@ def query(fn: Callable[[WebTables], DataFrame]) -> Query:
     return Query(fn)
 
 
+def board_measures(t: WebTables) -> DataFrame:
+    """The session measures of the board reports: all sessions, monitored
+    pages, and billing views before the report cutoff."""
+    from storelens.operators.measures import session_measures
+    from storelens.plans.params import BILLING_PAGES, CUTOFF, MONITORED_PAGES
+
+    return session_measures(t.sessions, t.pageviews, t.orders, MONITORED_PAGES, BILLING_PAGES, CUTOFF)
+
+
+def session_report(fn: Callable[[DataFrame], DataFrame]) -> Query:
+    """Declare a report as a function of :func:`board_measures`."""
+    return Query(lambda t: fn(board_measures(t)), on_measures=fn)
+
+
 def reference_sql(name: str) -> str | None:
     for d in (SQL_DIR, SQL_DIR.parent / "streaming"):
         path = d / f"{name}.sql"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from storelens.functions import SESSION_ID, marker, month_nr, ratio, sunday_week, ts
 from storelens.operators.experiments import two_proportion_test
 from storelens.operators.sessions import attach, fill_zero, page_views, segment, session_orders, with_order_totals
-from storelens.plans.base import query
+from storelens.plans.base import query, session_report
 from storelens.plans.landing import week_start_lookup
 from storelens.plans.params import (
     BILLING,
@@ -95,13 +95,13 @@ def billing_session_detail(t: WebTables) -> DataFrame:
     )
 
 
-def _weekly(t: WebTables, null_safe: bool) -> DataFrame:
-    s = billing_sessions(t, segment(t.sessions, before=CUTOFF))
+def _weekly(m: DataFrame, null_safe: bool) -> DataFrame:
+    s = segment(m, before=CUTOFF)
     w = s.groupBy(sunday_week("created_at").alias("week_nr")).agg(*_sums())
     s1, s2 = F.col("s1"), F.col("s2")
     if null_safe:
         s1, s2 = F.coalesce(s1, F.lit(0)), F.coalesce(s2, F.lit(0))
-    w = w.join(F.broadcast(week_start_lookup(t.sessions, "first_day_of_week")), "week_nr", "left")
+    w = w.join(F.broadcast(week_start_lookup(m, "first_day_of_week")), "week_nr", "left")
     return w.select(
         "week_nr",
         "first_day_of_week",
@@ -111,25 +111,25 @@ def _weekly(t: WebTables, null_safe: bool) -> DataFrame:
     ).orderBy("week_nr")
 
 
-@query
-def weekly_billing_revenue(t: WebTables) -> DataFrame:
+@session_report
+def weekly_billing_revenue(m: DataFrame) -> DataFrame:
     """Revenue per billing-page view per variant and for both, per week.
 
     The total adds the two sums, so it is NULL in a week where either is NULL.
     """
-    return _weekly(t, null_safe=False)
+    return _weekly(m, null_safe=False)
 
 
-@query
-def weekly_billing_revenue_null_safe(t: WebTables) -> DataFrame:
+@session_report
+def weekly_billing_revenue_null_safe(m: DataFrame) -> DataFrame:
     """As :func:`weekly_billing_revenue`, with a variant without revenue counted as zero in the total."""
-    return _weekly(t, null_safe=True)
+    return _weekly(m, null_safe=True)
 
 
-@query
-def billing_period_comparison(t: WebTables) -> DataFrame:
+@session_report
+def billing_period_comparison(m: DataFrame) -> DataFrame:
     """All revenue over all billing-page views, before and after the variant launch."""
-    s = billing_sessions(t, segment(t.sessions, before=CUTOFF))
+    s = segment(m, before=CUTOFF)
     label = F.when(F.col("created_at") < ts(BILLING_LAUNCH), "before_test").otherwise("after_test")
     out = s.groupBy(label.alias("when_billed")).agg(
         F.sum(F.col("revenue") * F.greatest(F.col("e"), F.lit(1))).alias("revenue"),
@@ -138,10 +138,10 @@ def billing_period_comparison(t: WebTables) -> DataFrame:
     return out.select("when_billed", ratio("revenue", "views").alias("revenue_per_billing_page_sessions"))
 
 
-@query
-def monthly_billing_sessions(t: WebTables) -> DataFrame:
+@session_report
+def monthly_billing_sessions(m: DataFrame) -> DataFrame:
     """Billing-page views per variant and in total per month, counting session-order rows."""
-    s = billing_sessions(t, segment(t.sessions, before=CUTOFF))
+    s = segment(m, before=CUTOFF)
     rows = F.col("order_rows")
     return s.groupBy(month_nr("created_at").alias("month_nr")).agg(
         F.sum(rows * F.col("e1")).cast("bigint").alias("number_of_billing1_sessions"),
@@ -155,15 +155,11 @@ def _in_test() -> F.Column:
     return (at >= ts(BILLING_LAUNCH)) & (at < ts(BILLING_TEST_END))
 
 
-def _lift_columns(c1: str, s1: str, c2: str, s2: str) -> list[F.Column]:
-    return [ratio(s1, c1).alias("control_rps"), ratio(s2, c2).alias("variant_rps")]
-
-
 @query
 def billing_variant_lift(t: WebTables) -> DataFrame:
     """Revenue per billing-page view of the old and new page during the test, and the gap."""
     s = billing_sessions(t, segment(t.sessions, start=BILLING_LAUNCH, end=BILLING_TEST_END, end_inclusive=False))
-    out = s.agg(*_sums()).select(*_lift_columns("c1", "s1", "c2", "s2"))
+    out = s.agg(*_sums()).select(ratio("s1", "c1").alias("control_rps"), ratio("s2", "c2").alias("variant_rps"))
     return out.withColumn("lift", F.col("variant_rps") - F.col("control_rps"))
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from storelens.functions import SESSION_ID, channel, tag, year_month
 from storelens.operators.sessions import with_order_totals, with_session_views
-from storelens.plans.base import Query
+from storelens.plans.base import Query, board_measures
 from storelens.plans.params import BILLING, BILLING_2, DEPTH_STEPS
-from storelens.runtime import run_dir
+from storelens.runtime import run_dir, use_shared_checkpoints
 from storelens.sources import WebTables, load
 
 SESSION_FACT_COLUMNS = (
@@ -107,12 +107,15 @@ def refresh_board_reports(spark: SparkSession, location: str, output: str, paral
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    t = load(spark, location)
+    # Every board report reads the same per-session measures; computing them
+    # once into a reliable checkpoint replaces twelve joins of the raw tables.
+    use_shared_checkpoints(spark)
+    measures = board_measures(load(spark, location)).checkpoint()
 
     def write(item: tuple[str, Query]) -> tuple[str, str, int]:
         name, q = item
         path = f"{output.rstrip('/')}/{name}"
-        q.on(t).coalesce(1).write.mode("overwrite").parquet(path)
+        q.on_measures(measures).coalesce(1).write.mode("overwrite").parquet(path)
         return name, path, spark.read.parquet(path).count()
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions import PAGEVIEW_ID, SESSION_ID, flag, page, ratio, tag
-from storelens.operators.funnels import clickthrough, step_counts, step_sessions
+from storelens.operators.funnels import clickthrough, step_counts
+from storelens.operators.measures import views
 from storelens.operators.sessions import (
     attach,
     distinct_pageviews,
@@ -22,7 +23,7 @@ from storelens.operators.sessions import (
     with_order_totals,
     with_session_views,
 )
-from storelens.plans.base import query
+from storelens.plans.base import query, session_report
 from storelens.plans.params import (
     BILLING_PAGES,
     FUNNEL_END,
@@ -70,15 +71,16 @@ def funnel_pageview_flags(t: WebTables) -> DataFrame:
     )
 
 
-def _step_counts(t: WebTables) -> DataFrame:
-    s = step_sessions(window_sessions(t), t.pageviews, t.orders, FUNNEL_STEPS)
+def _step_counts(m: DataFrame) -> DataFrame:
+    s = segment(m, start=FUNNEL_START, end=FUNNEL_END)
+    s = s.withColumns({f"n_{name}": views(pages) for name, pages in FUNNEL_STEPS})
     return step_counts(s, FUNNEL_STEPS, [F.col("landing_page").alias("first_page_seen")], unit="row")
 
 
-@query
-def funnel_step_counts(t: WebTables) -> DataFrame:
+@session_report
+def funnel_step_counts(m: DataFrame) -> DataFrame:
     """Pageviews at each of the seven funnel steps per landing page (row counting)."""
-    c = _step_counts(t)
+    c = _step_counts(m)
     names = {
         "homepage": "total_homepage_views",
         "products": "total_products_pageviews",
@@ -91,11 +93,11 @@ def funnel_step_counts(t: WebTables) -> DataFrame:
     return c.select("first_page_seen", *(F.col(f"total_{k}").alias(v) for k, v in names.items()))
 
 
-@query
-def funnel_clickthrough(t: WebTables) -> DataFrame:
+@session_report
+def funnel_clickthrough(m: DataFrame) -> DataFrame:
     """Step-to-step click-through fractions of the funnel per landing page."""
     names = [f"clicked_to_{n}" for n in ("products", "mr_fuzzy", "cart", "shipping", "billing", "finish_order")]
-    return clickthrough(_step_counts(t), FUNNEL_STEPS, ["first_page_seen"], names)
+    return clickthrough(_step_counts(m), FUNNEL_STEPS, ["first_page_seen"], names)
 
 
 SESSION_STEPS = (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from storelens.functions import PAGEVIEW_ID, SESSION_ID, flag, month_nr, page, ratio, sunday_week
 from storelens.operators.experiments import bootstrap_rate_difference, label_period, two_proportion_test
 from storelens.operators.sessions import segment, session_orders, with_landing, with_order_totals, with_session_views
-from storelens.plans.base import query
+from storelens.plans.base import query, session_report
 from storelens.plans.params import (
     CUTOFF,
     HOME,
@@ -122,8 +122,8 @@ def lander_test_periods(t: WebTables) -> DataFrame:
     return _lander_detail(t).select(*cols)
 
 
-def _periods(t: WebTables) -> DataFrame:
-    s = with_order_totals(lander_population(t), t.orders)
+def _periods(m: DataFrame) -> DataFrame:
+    s = segment(m, source=TEST_SOURCE, campaign=TEST_CAMPAIGN, before=CUTOFF)
     return s.groupBy(label_period("created_at", LANDER_TEST_START, LANDER_TEST_END).alias("when_created")).agg(
         F.count(F.lit(1)).alias("sessions_total"),
         F.sum("orders").alias("orders_total"),
@@ -131,10 +131,10 @@ def _periods(t: WebTables) -> DataFrame:
     )
 
 
-@query
-def lander_period_comparison(t: WebTables) -> DataFrame:
+@session_report
+def lander_period_comparison(m: DataFrame) -> DataFrame:
     """Gsearch nonbrand conversion and revenue per session before, during and after the test."""
-    p = _periods(t)
+    p = _periods(m)
     return p.select(
         "when_created",
         "sessions_total",
@@ -145,10 +145,10 @@ def lander_period_comparison(t: WebTables) -> DataFrame:
     ).orderBy(F.desc("when_created"))
 
 
-@query
-def lander_relative_lift(t: WebTables) -> DataFrame:
+@session_report
+def lander_relative_lift(m: DataFrame) -> DataFrame:
     """Relative lift of conversion and revenue per session after the test against before it."""
-    p = _periods(t)
+    p = _periods(m)
 
     def of(label: str, c: F.Column) -> F.Column:
         return F.max(F.when(F.col("when_created") == label, c))

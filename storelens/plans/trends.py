@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from storelens.functions import SESSION_ID, flag, month_nr, ratio, tag, year_month
 from storelens.operators.sessions import fill_zero, segment, session_orders, with_order_totals
 from storelens.operators.trends import MONEY, conversion_by, money_sum, orders_where, rows_where
-from storelens.plans.base import query
+from storelens.plans.base import query, session_report
 from storelens.plans.params import CUTOFF, TEST_CAMPAIGN, TEST_SOURCE
 from storelens.sources import WebTables
 
-@query
-def monthly_source_kpis(t: WebTables) -> DataFrame:
+@session_report
+def monthly_source_kpis(m: DataFrame) -> DataFrame:
     """Monthly gsearch sessions, orders, units, revenue, cost, margin and order value."""
-    s = with_order_totals(segment(t.sessions, source=TEST_SOURCE, before=CUTOFF), t.orders)
+    s = segment(m, source=TEST_SOURCE, before=CUTOFF)
     out = s.groupBy(month_nr("created_at").alias("month")).agg(
         F.count(F.lit(1)).alias("number_of_sessions"),
         F.sum("orders").alias("number_of_orders"),
@@ -36,22 +36,22 @@ def monthly_source_kpis(t: WebTables) -> DataFrame:
     )
 
 
-@query
-def monthly_campaign_trend(t: WebTables) -> DataFrame:
+@session_report
+def monthly_campaign_trend(m: DataFrame) -> DataFrame:
     """Distinct gsearch sessions and orders per campaign and month (long form)."""
-    s = with_order_totals(segment(t.sessions, source=TEST_SOURCE, before=CUTOFF), t.orders)
+    s = segment(m, source=TEST_SOURCE, before=CUTOFF)
     return s.groupBy(tag("utm_campaign").alias("utm_campaign"), month_nr("created_at").alias("month")).agg(
         F.count(F.lit(1)).alias("number_of_sessions"), F.sum("orders").alias("number_of_orders")
     )
 
 
-@query
-def monthly_campaign_pivot(t: WebTables) -> DataFrame:
+@session_report
+def monthly_campaign_pivot(m: DataFrame) -> DataFrame:
     """Gsearch brand and nonbrand sessions and orders per month as columns.
 
     Counts session-order rows, so a session with two orders counts twice.
     """
-    s = with_order_totals(segment(t.sessions, source=TEST_SOURCE, before=CUTOFF), t.orders)
+    s = segment(m, source=TEST_SOURCE, before=CUTOFF)
     camp = tag("utm_campaign")
     return s.groupBy(month_nr("created_at").alias("month_nr")).agg(
         orders_where(camp == "nonbrand").alias("nonbrand_orders"),
@@ -61,12 +61,10 @@ def monthly_campaign_pivot(t: WebTables) -> DataFrame:
     )
 
 
-@query
-def monthly_device_pivot(t: WebTables) -> DataFrame:
+@session_report
+def monthly_device_pivot(m: DataFrame) -> DataFrame:
     """Gsearch nonbrand sessions and orders per month by device, counting rows."""
-    s = with_order_totals(
-        segment(t.sessions, source=TEST_SOURCE, campaign=TEST_CAMPAIGN, before=CUTOFF), t.orders
-    )
+    s = segment(m, source=TEST_SOURCE, campaign=TEST_CAMPAIGN, before=CUTOFF)
     dev = tag("device_type")
     return s.groupBy(month_nr("created_at").alias("month_nr")).agg(
         rows_where(dev == "mobile").alias("mobile_sessions"),
@@ -76,10 +74,10 @@ def monthly_device_pivot(t: WebTables) -> DataFrame:
     )
 
 
-@query
-def monthly_conversion_rate(t: WebTables) -> DataFrame:
+@session_report
+def monthly_conversion_rate(m: DataFrame) -> DataFrame:
     """Orders per 100 sessions per month, all traffic before the cutoff."""
-    s = with_order_totals(segment(t.sessions, before=CUTOFF), t.orders)
+    s = segment(m, before=CUTOFF)
     out = conversion_by(s, month_nr("created_at").alias("month_nr"))
     return out.select(
         "month_nr",
