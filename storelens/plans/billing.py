@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from storelens.functions import SESSION_ID, marker, month_nr, ratio, sunday_week, ts
 from storelens.operators.experiments import two_proportion_test
-from storelens.operators.sessions import attach, fill_zero, page_views, segment, session_orders, with_order_totals
+from storelens.operators.measures import views
+from storelens.operators.sessions import attach, page_views, segment, session_orders
 from storelens.plans.base import query, session_report
 from storelens.plans.landing import week_start_lookup
 from storelens.plans.params import (
@@ -34,19 +35,6 @@ def exposures(t: WebTables, before: str | None = CUTOFF) -> DataFrame:
     return page_views(t.pageviews, pages=BILLING_PAGES, before=before)
 
 
-def exposure_counts(t: WebTables, before: str | None = CUTOFF) -> DataFrame:
-    """Per session, its number of distinct views of each billing page."""
-    return exposures(t, before).groupBy(SESSION_ID).agg(
-        F.count_if(F.col("page") == BILLING).alias("e1"), F.count_if(F.col("page") == BILLING_2).alias("e2")
-    )
-
-
-def billing_sessions(t: WebTables, sessions: DataFrame, before: str | None = CUTOFF) -> DataFrame:
-    """Sessions with order totals and billing-view counts (0 without views)."""
-    s = with_order_totals(sessions, t.orders).join(exposure_counts(t, before), SESSION_ID, "left")
-    return fill_zero(s, ["e1", "e2"]).withColumn("e", F.col("e1") + F.col("e2"))
-
-
 def _sums(prefix: str = "") -> list[F.Column]:
     """Row counts and price sums of the board's session x order x view rows."""
     rows = F.col("order_rows")
@@ -155,18 +143,18 @@ def _in_test() -> F.Column:
     return (at >= ts(BILLING_LAUNCH)) & (at < ts(BILLING_TEST_END))
 
 
-@query
-def billing_variant_lift(t: WebTables) -> DataFrame:
+@session_report
+def billing_variant_lift(m: DataFrame) -> DataFrame:
     """Revenue per billing-page view of the old and new page during the test, and the gap."""
-    s = billing_sessions(t, segment(t.sessions, start=BILLING_LAUNCH, end=BILLING_TEST_END, end_inclusive=False))
+    s = segment(m, start=BILLING_LAUNCH, end=BILLING_TEST_END, end_inclusive=False)
     out = s.agg(*_sums()).select(ratio("s1", "c1").alias("control_rps"), ratio("s2", "c2").alias("variant_rps"))
     return out.withColumn("lift", F.col("variant_rps") - F.col("control_rps"))
 
 
-@query
-def billing_monthly_impact(t: WebTables) -> DataFrame:
+@session_report
+def billing_monthly_impact(m: DataFrame) -> DataFrame:
     """Per-view lift of the billing test times billing-page views in the past month."""
-    s = billing_sessions(t, segment(t.sessions, before=CUTOFF))
+    s = segment(m, before=CUTOFF)
     in_test = _in_test()
     past = F.col("created_at") >= ts(PAST_MONTH_START)
     test_rows = s.select(
@@ -188,14 +176,14 @@ def billing_monthly_impact(t: WebTables) -> DataFrame:
     )
 
 
-@query
-def billing_test_daily_cumulative_lift(t: WebTables) -> DataFrame:
+@session_report
+def billing_test_daily_cumulative_lift(m: DataFrame) -> DataFrame:
     """Day-by-day cumulative revenue per billing-page view of each variant during the test.
 
     Sessions reduce to one row per test day before the running sums, so the
     window runs over at most one row per day of the test.
     """
-    s = billing_sessions(t, segment(t.sessions, start=BILLING_LAUNCH, end=BILLING_TEST_END, end_inclusive=False))
+    s = segment(m, start=BILLING_LAUNCH, end=BILLING_TEST_END, end_inclusive=False)
     daily = s.groupBy(F.to_date("created_at").alias("date")).agg(*_sums())
     running = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = daily.select("date", *(F.sum(c).over(running).alias(c) for c in ("c1", "c2", "s1", "s2")))
@@ -209,17 +197,18 @@ def billing_test_daily_cumulative_lift(t: WebTables) -> DataFrame:
     return out.withColumn("lift", F.col("billing2_rps") - F.col("billing1_rps"))
 
 
-def _test_sessions(t: WebTables) -> DataFrame:
-    s = segment(t.sessions, start=BILLING_LAUNCH, end=BILLING_TEST_END, end_inclusive=False)
-    return billing_sessions(t, s, before=None)
+def _test_sessions(m: DataFrame) -> DataFrame:
+    """Sessions of the billing test with their views of each billing page at any time."""
+    s = segment(m, start=BILLING_LAUNCH, end=BILLING_TEST_END, end_inclusive=False)
+    return s.withColumns({"seen1": views([BILLING]), "seen2": views([BILLING_2])})
 
 
-@query
-def billing_variant_conversion(t: WebTables) -> DataFrame:
+@session_report
+def billing_variant_conversion(m: DataFrame) -> DataFrame:
     """Per billing page during the test: viewing sessions, their orders, conversion and revenue."""
-    s = _test_sessions(t)
+    s = _test_sessions(m)
     per_page = []
-    for name, e in ((BILLING, "e1"), (BILLING_2, "e2")):
+    for name, e in ((BILLING, "seen1"), (BILLING_2, "seen2")):
         saw = F.col(e) > 0
         per_page.append(
             F.struct(
@@ -242,9 +231,10 @@ def billing_variant_conversion(t: WebTables) -> DataFrame:
     )
 
 
-@query
-def billing_test_significance(t: WebTables) -> DataFrame:
+@session_report
+def billing_test_significance(m: DataFrame) -> DataFrame:
     """Two-proportion z-test of order conversion, old against new billing page only viewers."""
-    s = _test_sessions(t)
-    arm = F.when((F.col("e1") > 0) & (F.col("e2") == 0), BILLING).when((F.col("e2") > 0) & (F.col("e1") == 0), BILLING_2)
+    s = _test_sessions(m)
+    one, two = F.col("seen1") > 0, F.col("seen2") > 0
+    arm = F.when(one & ~two, BILLING).when(two & ~one, BILLING_2)
     return two_proportion_test(s, arm, F.col("orders") > 0, BILLING, BILLING_2)

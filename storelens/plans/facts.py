@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions import SESSION_ID, channel, tag, year_month
-from storelens.operators.sessions import with_order_totals, with_session_views
+from storelens.operators.measures import views
 from storelens.plans.base import Query, board_measures
 from storelens.plans.params import BILLING, BILLING_2, DEPTH_STEPS
 from storelens.runtime import run_dir, use_shared_checkpoints
@@ -35,13 +35,11 @@ SESSION_FACT_COLUMNS = (
 
 def build_session_facts(t: WebTables) -> DataFrame:
     """One row per session: tags, channel, landing page, depth, billing page, orders, revenue."""
-    pages = {f"n_step{n}": ps for n, ps in DEPTH_STEPS}
-    pages.update({"n_billing1": (BILLING,), "n_billing2": (BILLING_2,)})
-    s = with_order_totals(with_session_views(t.sessions, t.pageviews, pages), t.orders)
+    s = board_measures(t)
     depth = F.lit(0)
-    for n, _ in DEPTH_STEPS:
-        depth = F.when(F.col(f"n_step{n}") > 0, F.lit(n)).otherwise(depth)
-    b1, b2 = F.col("n_billing1") > 0, F.col("n_billing2") > 0
+    for n, pages in DEPTH_STEPS:
+        depth = F.when(views(pages) > 0, F.lit(n)).otherwise(depth)
+    b1, b2 = views([BILLING]) > 0, views([BILLING_2]) > 0
     billing_page = F.when(b1 & b2, "both").when(b1, BILLING).when(b2, BILLING_2)
     return s.select(
         SESSION_ID,
@@ -51,7 +49,7 @@ def build_session_facts(t: WebTables) -> DataFrame:
         tag("device_type").alias("device_type"),
         channel().alias("channel"),
         "landing_page",
-        "pageviews",
+        F.col("n_views").alias("pageviews"),
         depth.cast("int").alias("max_step"),
         billing_page.alias("billing_page"),
         "orders",

@@ -14,15 +14,7 @@ from pyspark.sql import functions as F
 from storelens.functions import PAGEVIEW_ID, SESSION_ID, flag, page, ratio, tag
 from storelens.operators.funnels import clickthrough, step_counts
 from storelens.operators.measures import views
-from storelens.operators.sessions import (
-    attach,
-    distinct_pageviews,
-    segment,
-    session_orders,
-    with_landing,
-    with_order_totals,
-    with_session_views,
-)
+from storelens.operators.sessions import attach, distinct_pageviews, segment, session_orders, with_landing
 from storelens.plans.base import query, session_report
 from storelens.plans.params import (
     BILLING_PAGES,
@@ -110,19 +102,21 @@ SESSION_STEPS = (
 )
 
 
-@query
-def session_funnel_counts(t: WebTables) -> DataFrame:
+@session_report
+def session_funnel_counts(m: DataFrame) -> DataFrame:
     """Distinct sessions reaching each funnel step per landing page, free of fan-out."""
-    s = with_session_views(window_sessions(t), t.pageviews, {f"n_{name}": ps for name, ps in SESSION_STEPS})
+    s = segment(m, start=FUNNEL_START, end=FUNNEL_END)
+    s = s.withColumns({f"n_{name}": views(ps) for name, ps in SESSION_STEPS})
     return step_counts(s, SESSION_STEPS, ["landing_page"], unit="session", prefix="", suffix="_sessions", sessions="sessions")
 
 
-@query
-def funnel_by_landing_and_device(t: WebTables) -> DataFrame:
+@session_report
+def funnel_by_landing_and_device(m: DataFrame) -> DataFrame:
     """Session funnel per landing page and device for gsearch nonbrand test traffic."""
-    s = segment(t.sessions, source=TEST_SOURCE, campaign=TEST_CAMPAIGN, start=LANDER_TEST_START, end=LANDER_TEST_END)
-    pages = {"n_products": ("/products",), "n_cart": ("/cart",), "n_billing": BILLING_PAGES}
-    s = with_order_totals(with_session_views(s, t.pageviews, pages), t.orders)
+    s = segment(m, source=TEST_SOURCE, campaign=TEST_CAMPAIGN, start=LANDER_TEST_START, end=LANDER_TEST_END)
+    s = s.withColumns(
+        {"n_products": views(["/products"]), "n_cart": views(["/cart"]), "n_billing": views(BILLING_PAGES)}
+    )
     out = s.groupBy("landing_page", tag("device_type").alias("device_type")).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count_if(F.col("n_products") > 0).alias("products_sessions"),

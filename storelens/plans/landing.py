@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions import PAGEVIEW_ID, SESSION_ID, flag, month_nr, page, ratio, sunday_week
 from storelens.operators.experiments import bootstrap_rate_difference, label_period, two_proportion_test
-from storelens.operators.sessions import segment, session_orders, with_landing, with_order_totals, with_session_views
+from storelens.operators.sessions import segment, session_orders, with_landing
 from storelens.plans.base import query, session_report
 from storelens.plans.params import (
     CUTOFF,
@@ -161,17 +161,14 @@ def lander_relative_lift(m: DataFrame) -> DataFrame:
     )
 
 
-def _test_window_sessions(t: WebTables) -> DataFrame:
-    s = segment(
-        t.sessions, source=TEST_SOURCE, campaign=TEST_CAMPAIGN, start=LANDER_TEST_START, end=LANDER_TEST_END
-    )
-    return with_order_totals(with_landing(s, t.pageviews), t.orders)
+def _test_window_sessions(m: DataFrame) -> DataFrame:
+    return segment(m, source=TEST_SOURCE, campaign=TEST_CAMPAIGN, start=LANDER_TEST_START, end=LANDER_TEST_END)
 
 
-@query
-def lander_incremental_revenue(t: WebTables) -> DataFrame:
+@session_report
+def lander_incremental_revenue(m: DataFrame) -> DataFrame:
     """Revenue the landing-page test earned: conversion gap x later sessions x order value."""
-    s = with_order_totals(with_landing(lander_population(t), t.pageviews), t.orders)
+    s = segment(m, source=TEST_SOURCE, campaign=TEST_CAMPAIGN, before=CUTOFF)
     during = label_period("created_at", LANDER_TEST_START, LANDER_TEST_END) == "during_test"
     since = F.col("created_at") > F.lit(LANDER_TEST_END).cast("timestamp_ntz")
     home = during & (F.col("landing_page") == HOME)
@@ -192,10 +189,10 @@ def lander_incremental_revenue(t: WebTables) -> DataFrame:
     )
 
 
-@query
-def lander_test_page_conversion(t: WebTables) -> DataFrame:
+@session_report
+def lander_test_page_conversion(m: DataFrame) -> DataFrame:
     """Conversion and revenue per session of each landing page during the test."""
-    s = _test_window_sessions(t)
+    s = _test_window_sessions(m)
     out = s.groupBy("landing_page").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.sum("orders").alias("orders"),
@@ -211,29 +208,29 @@ def lander_test_page_conversion(t: WebTables) -> DataFrame:
     )
 
 
-@query
-def lander_test_significance(t: WebTables) -> DataFrame:
+@session_report
+def lander_test_significance(m: DataFrame) -> DataFrame:
     """Two-proportion z-test of session conversion, home page against lander, during the test."""
-    s = _test_window_sessions(t)
+    s = _test_window_sessions(m)
     return two_proportion_test(s, "landing_page", F.col("orders") > 0, HOME, LANDER)
 
 
-@query
-def bootstrap_lander_lift_interval(t: WebTables) -> DataFrame:
+@session_report
+def bootstrap_lander_lift_interval(m: DataFrame) -> DataFrame:
     """Poisson-bootstrap 95% interval of the lander's conversion gain over the home page.
 
     Same population as the significance test; units are sessions, the
     outcome is whether a session ordered, and 500 replicates are drawn.
     """
-    s = _test_window_sessions(t)
+    s = _test_window_sessions(m)
     return bootstrap_rate_difference(s, "landing_page", F.col("orders") > 0, HOME, LANDER)
 
 
-@query
-def weekly_lander_trend(t: WebTables) -> DataFrame:
+@session_report
+def weekly_lander_trend(m: DataFrame) -> DataFrame:
     """Weekly gsearch nonbrand sessions and orders by landing page, home against lander."""
-    weeks = week_start_lookup(segment(t.sessions, source=TEST_SOURCE, before=CUTOFF))
-    s = with_order_totals(with_landing(lander_population(t), t.pageviews), t.orders)
+    weeks = week_start_lookup(segment(m, source=TEST_SOURCE, before=CUTOFF))
+    s = segment(m, source=TEST_SOURCE, campaign=TEST_CAMPAIGN, before=CUTOFF)
     home = F.col("landing_page") == HOME
     lander = F.col("landing_page") == LANDER
     out = s.groupBy(sunday_week("created_at").alias("week_nr")).agg(
@@ -261,15 +258,15 @@ def variant_first_seen(t: WebTables) -> DataFrame:
 
 
 
-@query
-def landing_page_bounce_rates(t: WebTables) -> DataFrame:
+@session_report
+def landing_page_bounce_rates(m: DataFrame) -> DataFrame:
     """Share of sessions per landing page and week that view only one page.
 
     Sessions without pageviews have no landing page and are left out. Weeks
     are Sunday-based and carry their calendar year, so years never merge.
     """
-    s = with_session_views(t.sessions, t.pageviews, {}).filter(F.col("pageviews") > 0)
+    s = m.filter(F.col("n_views") > 0)
     out = s.groupBy(
         F.year("created_at").alias("year"), sunday_week("created_at").alias("week_nr"), "landing_page"
-    ).agg(F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("pageviews") == 1).alias("bounced_sessions"))
+    ).agg(F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("n_views") == 1).alias("bounced_sessions"))
     return out.withColumn("bounce_rate", ratio("bounced_sessions", "sessions"))

@@ -77,9 +77,10 @@ def test_billing_variants_add_up(tables):
 def test_null_safe_total_is_weighted_mean_where_both_variants_exist(tables):
     from storelens.functions import sunday_week
     from storelens.operators.sessions import segment
-    from storelens.plans.billing import _sums, billing_sessions
+    from storelens.plans.base import board_measures
+    from storelens.plans.billing import _sums
 
-    s = billing_sessions(tables, segment(tables.sessions, before="2012-11-27"))
+    s = segment(board_measures(tables), before="2012-11-27")
     counts = rows(s.groupBy(sunday_week("created_at").alias("week_nr")).agg(*_sums()), ["week_nr"])
     for r in billing.weekly_billing_revenue_null_safe.on(tables).collect():
         c = counts[(r.week_nr,)]
