@@ -42,6 +42,9 @@ def views(pages: Sequence[str]) -> Column:
     return out
 
 
+PARTS = ("orders", "landing", "views", "billing")
+
+
 def session_measures(
     sessions: DataFrame,
     pageviews: DataFrame,
@@ -49,28 +52,44 @@ def session_measures(
     pages: Sequence[str],
     billing_pages: tuple[str, str],
     views_before: str,
+    parts: Sequence[str] = PARTS,
 ) -> DataFrame:
-    """Sessions with order totals, first pageview, views per page and billing views."""
-    per_page = page_views(pageviews).groupBy(SESSION_ID).agg(
-        F.count(F.lit(1)).alias("n_views"),
-        *(F.count_if(F.col("page") == p).alias(page_column(p)) for p in pages),
-    )
-    old, new = billing_pages
-    billing = page_views(pageviews, pages=billing_pages, before=views_before).groupBy(SESSION_ID).agg(
-        F.count_if(F.col("page") == old).alias("e1"), F.count_if(F.col("page") == new).alias("e2")
-    )
-    m = (
-        sessions.join(order_totals(orders), SESSION_ID, "left")
-        .join(first_pageviews(pageviews), SESSION_ID, "left")
-        .join(per_page, SESSION_ID, "left")
-        .join(billing, SESSION_ID, "left")
-    )
-    m = fill_zero(m, ["orders", "n_views", "e1", "e2", *(page_column(p) for p in pages)])
-    return m.withColumns(
-        {
-            "order_rows": F.greatest(F.col("orders"), F.lit(1).cast("bigint")),
-            "landing_page": page_of("first_pageview_url"),
-            "e": F.col("e1") + F.col("e2"),
-        }
-    )
+    """Sessions with the measures named in ``parts``.
 
+    ``orders``: order totals and ``order_rows``; ``landing``: first pageview
+    and landing page; ``views``: distinct views in all and per page;
+    ``billing``: billing-page views before ``views_before``.
+    """
+    unknown = set(parts) - set(PARTS)
+    if unknown:
+        raise ValueError(f"unknown measure parts {sorted(unknown)}")
+    m = sessions
+    zero: list[str] = []
+    if "orders" in parts:
+        m = m.join(order_totals(orders), SESSION_ID, "left")
+        zero.append("orders")
+    if "landing" in parts:
+        m = m.join(first_pageviews(pageviews), SESSION_ID, "left")
+    if "views" in parts:
+        per_page = page_views(pageviews).groupBy(SESSION_ID).agg(
+            F.count(F.lit(1)).alias("n_views"),
+            *(F.count_if(F.col("page") == p).alias(page_column(p)) for p in pages),
+        )
+        m = m.join(per_page, SESSION_ID, "left")
+        zero += ["n_views", *(page_column(p) for p in pages)]
+    if "billing" in parts:
+        old, new = billing_pages
+        billing = page_views(pageviews, pages=billing_pages, before=views_before).groupBy(SESSION_ID).agg(
+            F.count_if(F.col("page") == old).alias("e1"), F.count_if(F.col("page") == new).alias("e2")
+        )
+        m = m.join(billing, SESSION_ID, "left")
+        zero += ["e1", "e2"]
+    m = fill_zero(m, zero)
+    extra = {}
+    if "orders" in parts:
+        extra["order_rows"] = F.greatest(F.col("orders"), F.lit(1).cast("bigint"))
+    if "landing" in parts:
+        extra["landing_page"] = page_of("first_pageview_url")
+    if "billing" in parts:
+        extra["e"] = F.col("e1") + F.col("e2")
+    return m.withColumns(extra) if extra else m

@@ -117,7 +117,7 @@ def attributed_orders(t: WebTables) -> DataFrame:
     )
 
 
-@session_report
+@session_report("orders")
 def monthly_source_mix(m: DataFrame) -> DataFrame:
     """Monthly sessions and orders per source, untagged search credited by referrer.
 

@@ -10,7 +10,7 @@ returns, stored beside the query code as ``<name>.sql``.
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,18 +47,28 @@ def query(fn: Callable[[WebTables], DataFrame]) -> Query:
     return Query(fn)
 
 
-def board_measures(t: WebTables) -> DataFrame:
+def board_measures(t: WebTables, parts: Sequence[str] | None = None) -> DataFrame:
     """The session measures of the board reports: all sessions, monitored
-    pages, and billing views before the report cutoff."""
-    from storelens.operators.measures import session_measures
+    pages, and billing views before the report cutoff (all parts by default)."""
+    from storelens.operators.measures import PARTS, session_measures
     from storelens.plans.params import BILLING_PAGES, CUTOFF, MONITORED_PAGES
 
-    return session_measures(t.sessions, t.pageviews, t.orders, MONITORED_PAGES, BILLING_PAGES, CUTOFF)
+    return session_measures(
+        t.sessions, t.pageviews, t.orders, MONITORED_PAGES, BILLING_PAGES, CUTOFF, parts or PARTS
+    )
 
 
-def session_report(fn: Callable[[DataFrame], DataFrame]) -> Query:
-    """Declare a report as a function of :func:`board_measures`."""
-    return Query(lambda t: fn(board_measures(t)), on_measures=fn)
+def session_report(*parts: str) -> Callable[[Callable[[DataFrame], DataFrame]], Query]:
+    """Declare a report as a function of :func:`board_measures`, reading ``parts`` of it.
+
+    Run alone, the report builds only those parts; given the full measures
+    table (``on_measures``) it reads the same columns from it.
+    """
+
+    def wrap(fn: Callable[[DataFrame], DataFrame]) -> Query:
+        return Query(lambda t: fn(board_measures(t, parts)), on_measures=fn)
+
+    return wrap
 
 
 def reference_sql(name: str) -> str | None:

@@ -99,7 +99,7 @@ def _weekly(m: DataFrame, null_safe: bool) -> DataFrame:
     ).orderBy("week_nr")
 
 
-@session_report
+@session_report("orders", "billing")
 def weekly_billing_revenue(m: DataFrame) -> DataFrame:
     """Revenue per billing-page view per variant and for both, per week.
 
@@ -108,13 +108,13 @@ def weekly_billing_revenue(m: DataFrame) -> DataFrame:
     return _weekly(m, null_safe=False)
 
 
-@session_report
+@session_report("orders", "billing")
 def weekly_billing_revenue_null_safe(m: DataFrame) -> DataFrame:
     """As :func:`weekly_billing_revenue`, with a variant without revenue counted as zero in the total."""
     return _weekly(m, null_safe=True)
 
 
-@session_report
+@session_report("orders", "billing")
 def billing_period_comparison(m: DataFrame) -> DataFrame:
     """All revenue over all billing-page views, before and after the variant launch."""
     s = segment(m, before=CUTOFF)
@@ -126,7 +126,7 @@ def billing_period_comparison(m: DataFrame) -> DataFrame:
     return out.select("when_billed", ratio("revenue", "views").alias("revenue_per_billing_page_sessions"))
 
 
-@session_report
+@session_report("orders", "billing")
 def monthly_billing_sessions(m: DataFrame) -> DataFrame:
     """Billing-page views per variant and in total per month, counting session-order rows."""
     s = segment(m, before=CUTOFF)
@@ -143,7 +143,7 @@ def _in_test() -> F.Column:
     return (at >= ts(BILLING_LAUNCH)) & (at < ts(BILLING_TEST_END))
 
 
-@session_report
+@session_report("orders", "billing")
 def billing_variant_lift(m: DataFrame) -> DataFrame:
     """Revenue per billing-page view of the old and new page during the test, and the gap."""
     s = segment(m, start=BILLING_LAUNCH, end=BILLING_TEST_END, end_inclusive=False)
@@ -151,7 +151,7 @@ def billing_variant_lift(m: DataFrame) -> DataFrame:
     return out.withColumn("lift", F.col("variant_rps") - F.col("control_rps"))
 
 
-@session_report
+@session_report("orders", "billing")
 def billing_monthly_impact(m: DataFrame) -> DataFrame:
     """Per-view lift of the billing test times billing-page views in the past month."""
     s = segment(m, before=CUTOFF)
@@ -176,7 +176,7 @@ def billing_monthly_impact(m: DataFrame) -> DataFrame:
     )
 
 
-@session_report
+@session_report("orders", "billing")
 def billing_test_daily_cumulative_lift(m: DataFrame) -> DataFrame:
     """Day-by-day cumulative revenue per billing-page view of each variant during the test.
 
@@ -203,7 +203,7 @@ def _test_sessions(m: DataFrame) -> DataFrame:
     return s.withColumns({"seen1": views([BILLING]), "seen2": views([BILLING_2])})
 
 
-@session_report
+@session_report("orders", "views")
 def billing_variant_conversion(m: DataFrame) -> DataFrame:
     """Per billing page during the test: viewing sessions, their orders, conversion and revenue."""
     s = _test_sessions(m)
@@ -231,7 +231,7 @@ def billing_variant_conversion(m: DataFrame) -> DataFrame:
     )
 
 
-@session_report
+@session_report("orders", "views")
 def billing_test_significance(m: DataFrame) -> DataFrame:
     """Two-proportion z-test of order conversion, old against new billing page only viewers."""
     s = _test_sessions(m)

@@ -69,7 +69,7 @@ def _step_counts(m: DataFrame) -> DataFrame:
     return step_counts(s, FUNNEL_STEPS, [F.col("landing_page").alias("first_page_seen")], unit="row")
 
 
-@session_report
+@session_report("orders", "landing", "views")
 def funnel_step_counts(m: DataFrame) -> DataFrame:
     """Pageviews at each of the seven funnel steps per landing page (row counting)."""
     c = _step_counts(m)
@@ -85,7 +85,7 @@ def funnel_step_counts(m: DataFrame) -> DataFrame:
     return c.select("first_page_seen", *(F.col(f"total_{k}").alias(v) for k, v in names.items()))
 
 
-@session_report
+@session_report("orders", "landing", "views")
 def funnel_clickthrough(m: DataFrame) -> DataFrame:
     """Step-to-step click-through fractions of the funnel per landing page."""
     names = [f"clicked_to_{n}" for n in ("products", "mr_fuzzy", "cart", "shipping", "billing", "finish_order")]
@@ -102,7 +102,7 @@ SESSION_STEPS = (
 )
 
 
-@session_report
+@session_report("landing", "views")
 def session_funnel_counts(m: DataFrame) -> DataFrame:
     """Distinct sessions reaching each funnel step per landing page, free of fan-out."""
     s = segment(m, start=FUNNEL_START, end=FUNNEL_END)
@@ -110,7 +110,7 @@ def session_funnel_counts(m: DataFrame) -> DataFrame:
     return step_counts(s, SESSION_STEPS, ["landing_page"], unit="session", prefix="", suffix="_sessions", sessions="sessions")
 
 
-@session_report
+@session_report("orders", "landing", "views")
 def funnel_by_landing_and_device(m: DataFrame) -> DataFrame:
     """Session funnel per landing page and device for gsearch nonbrand test traffic."""
     s = segment(m, source=TEST_SOURCE, campaign=TEST_CAMPAIGN, start=LANDER_TEST_START, end=LANDER_TEST_END)

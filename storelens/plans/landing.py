@@ -131,7 +131,7 @@ def _periods(m: DataFrame) -> DataFrame:
     )
 
 
-@session_report
+@session_report("orders")
 def lander_period_comparison(m: DataFrame) -> DataFrame:
     """Gsearch nonbrand conversion and revenue per session before, during and after the test."""
     p = _periods(m)
@@ -145,7 +145,7 @@ def lander_period_comparison(m: DataFrame) -> DataFrame:
     ).orderBy(F.desc("when_created"))
 
 
-@session_report
+@session_report("orders")
 def lander_relative_lift(m: DataFrame) -> DataFrame:
     """Relative lift of conversion and revenue per session after the test against before it."""
     p = _periods(m)
@@ -165,7 +165,7 @@ def _test_window_sessions(m: DataFrame) -> DataFrame:
     return segment(m, source=TEST_SOURCE, campaign=TEST_CAMPAIGN, start=LANDER_TEST_START, end=LANDER_TEST_END)
 
 
-@session_report
+@session_report("orders", "landing")
 def lander_incremental_revenue(m: DataFrame) -> DataFrame:
     """Revenue the landing-page test earned: conversion gap x later sessions x order value."""
     s = segment(m, source=TEST_SOURCE, campaign=TEST_CAMPAIGN, before=CUTOFF)
@@ -189,7 +189,7 @@ def lander_incremental_revenue(m: DataFrame) -> DataFrame:
     )
 
 
-@session_report
+@session_report("orders", "landing")
 def lander_test_page_conversion(m: DataFrame) -> DataFrame:
     """Conversion and revenue per session of each landing page during the test."""
     s = _test_window_sessions(m)
@@ -208,14 +208,14 @@ def lander_test_page_conversion(m: DataFrame) -> DataFrame:
     )
 
 
-@session_report
+@session_report("orders", "landing")
 def lander_test_significance(m: DataFrame) -> DataFrame:
     """Two-proportion z-test of session conversion, home page against lander, during the test."""
     s = _test_window_sessions(m)
     return two_proportion_test(s, "landing_page", F.col("orders") > 0, HOME, LANDER)
 
 
-@session_report
+@session_report("orders", "landing")
 def bootstrap_lander_lift_interval(m: DataFrame) -> DataFrame:
     """Poisson-bootstrap 95% interval of the lander's conversion gain over the home page.
 
@@ -226,7 +226,7 @@ def bootstrap_lander_lift_interval(m: DataFrame) -> DataFrame:
     return bootstrap_rate_difference(s, "landing_page", F.col("orders") > 0, HOME, LANDER)
 
 
-@session_report
+@session_report("orders", "landing")
 def weekly_lander_trend(m: DataFrame) -> DataFrame:
     """Weekly gsearch nonbrand sessions and orders by landing page, home against lander."""
     weeks = week_start_lookup(segment(m, source=TEST_SOURCE, before=CUTOFF))
@@ -258,7 +258,7 @@ def variant_first_seen(t: WebTables) -> DataFrame:
 
 
 
-@session_report
+@session_report("landing", "views")
 def landing_page_bounce_rates(m: DataFrame) -> DataFrame:
     """Share of sessions per landing page and week that view only one page.
 

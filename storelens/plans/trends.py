@@ -17,7 +17,7 @@ from storelens.plans.base import query, session_report
 from storelens.plans.params import CUTOFF, TEST_CAMPAIGN, TEST_SOURCE
 from storelens.sources import WebTables
 
-@session_report
+@session_report("orders")
 def monthly_source_kpis(m: DataFrame) -> DataFrame:
     """Monthly gsearch sessions, orders, units, revenue, cost, margin and order value."""
     s = segment(m, source=TEST_SOURCE, before=CUTOFF)
@@ -36,7 +36,7 @@ def monthly_source_kpis(m: DataFrame) -> DataFrame:
     )
 
 
-@session_report
+@session_report("orders")
 def monthly_campaign_trend(m: DataFrame) -> DataFrame:
     """Distinct gsearch sessions and orders per campaign and month (long form)."""
     s = segment(m, source=TEST_SOURCE, before=CUTOFF)
@@ -45,7 +45,7 @@ def monthly_campaign_trend(m: DataFrame) -> DataFrame:
     )
 
 
-@session_report
+@session_report("orders")
 def monthly_campaign_pivot(m: DataFrame) -> DataFrame:
     """Gsearch brand and nonbrand sessions and orders per month as columns.
 
@@ -61,7 +61,7 @@ def monthly_campaign_pivot(m: DataFrame) -> DataFrame:
     )
 
 
-@session_report
+@session_report("orders")
 def monthly_device_pivot(m: DataFrame) -> DataFrame:
     """Gsearch nonbrand sessions and orders per month by device, counting rows."""
     s = segment(m, source=TEST_SOURCE, campaign=TEST_CAMPAIGN, before=CUTOFF)
@@ -74,7 +74,7 @@ def monthly_device_pivot(m: DataFrame) -> DataFrame:
     )
 
 
-@session_report
+@session_report("orders")
 def monthly_conversion_rate(m: DataFrame) -> DataFrame:
     """Orders per 100 sessions per month, all traffic before the cutoff."""
     s = segment(m, before=CUTOFF)
