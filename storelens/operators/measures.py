@@ -68,15 +68,24 @@ def session_measures(
     if "orders" in parts:
         m = m.join(order_totals(orders), SESSION_ID, "left")
         zero.append("orders")
-    if "landing" in parts:
-        m = m.join(first_pageviews(pageviews), SESSION_ID, "left")
     if "views" in parts:
+        # With the landing page too, one aggregate over the distinct views
+        # gives both, so pageviews are scanned and shuffled once.
+        first = (
+            [F.min("website_pageview_id").alias("first_pageview_id"),
+             F.min_by("pageview_url", "website_pageview_id").alias("first_pageview_url")]
+            if "landing" in parts
+            else []
+        )
         per_page = page_views(pageviews).groupBy(SESSION_ID).agg(
+            *first,
             F.count(F.lit(1)).alias("n_views"),
             *(F.count_if(F.col("page") == p).alias(page_column(p)) for p in pages),
         )
         m = m.join(per_page, SESSION_ID, "left")
         zero += ["n_views", *(page_column(p) for p in pages)]
+    elif "landing" in parts:
+        m = m.join(first_pageviews(pageviews), SESSION_ID, "left")
     if "billing" in parts:
         old, new = billing_pages
         billing = page_views(pageviews, pages=billing_pages, before=views_before).groupBy(SESSION_ID).agg(

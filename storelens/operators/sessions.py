@@ -179,11 +179,14 @@ def page_views(pageviews: DataFrame, pages: Iterable[str] | None = None, before:
 
     Filters run before de-duplication so that only the wanted rows shuffle.
     """
-    out = pageviews.withColumn("page", page("pageview_url"))
+    out = pageviews
     if before is not None:
         out = out.filter(F.col("created_at") < ts(before))
-    if pages is not None:
-        out = out.filter(F.col("page").isin(list(pages)))
+    if pages is None:
+        # Nothing to filter on the page: normalise after de-duplication, so
+        # the page string is neither computed map-side nor shuffled.
+        return distinct_pageviews(out).withColumn("page", page("pageview_url"))
+    out = out.withColumn("page", page("pageview_url")).filter(F.col("page").isin(list(pages)))
     return distinct_pageviews(out)
 
 
