@@ -9,9 +9,10 @@ its number of order rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from storelens.functions import PAGEVIEW_ID, SESSION_ID, flag, page, ratio, tag
+from storelens.functions import PAGEVIEW_ID, SESSION_ID, flag, page, ratio, tag, year_month
 from storelens.operators.funnels import clickthrough, step_counts
 from storelens.operators.measures import views
 from storelens.operators.sessions import attach, distinct_pageviews, segment, session_orders, with_landing
@@ -125,3 +126,51 @@ def funnel_by_landing_and_device(m: DataFrame) -> DataFrame:
         F.count_if(F.col("orders") > 0).alias("ordering_sessions"),
     )
     return out.withColumn("conversion_rate", ratio("ordering_sessions", "sessions"))
+
+
+@query
+def product_page_pathing(t: WebTables) -> DataFrame:
+    """Where sessions go after their first /products view, per month of the session start.
+
+    Among a session's distinct pageviews, ordered by pageview id, the page
+    right after its first /products view is ``next_page``; ``exited`` marks
+    sessions with no later view (``next_page`` is then NULL). ``reached_cart``
+    counts sessions that view /cart at any point after that first /products
+    view. ``share`` is the part of the month's product-viewing sessions taking
+    that path, ``cart_rate`` the part of the path's sessions reaching the cart.
+
+    Both aggregates combine map-side and the pageview join goes through the
+    hot-key-salted ``attach``, so a session with a large share of all views
+    is spread over many tasks.
+    """
+    views = distinct_pageviews(t.pageviews.select(PAGEVIEW_ID, SESSION_ID, "pageview_url")).select(
+        SESSION_ID, PAGEVIEW_ID, page("pageview_url").alias("page")
+    )
+    firsts = views.filter(F.col("page") == "/products").groupBy(SESSION_ID).agg(
+        F.min(PAGEVIEW_ID).alias("products_pageview_id")
+    )
+    rows = attach(firsts, views)
+    after = F.col(PAGEVIEW_ID) > F.col("products_pageview_id")
+    per_session = rows.groupBy(SESSION_ID).agg(
+        F.min_by("page", F.when(after, F.col(PAGEVIEW_ID))).alias("next_page"),
+        F.count_if(after).alias("later_views"),
+        F.count_if(after & (F.col("page") == "/cart")).alias("later_cart_views"),
+    )
+    months = t.sessions.select(SESSION_ID, year_month("created_at").alias("year_month"))
+    paths = per_session.join(months, SESSION_ID, "inner").groupBy(
+        "year_month", "next_page", (F.col("later_views") == 0).alias("exited")
+    ).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("later_cart_views") > 0).alias("reached_cart"),
+    )
+    # The window runs over the aggregated paths: a few rows per month and page.
+    month_total = F.sum("sessions").over(Window.partitionBy("year_month"))
+    return paths.select(
+        "year_month",
+        "next_page",
+        "exited",
+        "sessions",
+        "reached_cart",
+        (F.col("sessions") / month_total).alias("share"),
+        ratio("reached_cart", "sessions").alias("cart_rate"),
+    )

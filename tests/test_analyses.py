@@ -197,3 +197,41 @@ def test_erfc_matches_math_erfc(spark):
     df = spark.createDataFrame([(x,) for x in xs], "x double").select("x", erfc(F.col("x")).alias("e"))
     for r in df.collect():
         assert r.e == pytest.approx(math.erfc(r.x), rel=1e-12, abs=1e-300)
+
+
+def test_product_page_pathing_by_hand(spark):
+    from decimal import Decimal
+
+    from storelens.plans import funnel
+    from storelens.sources import ORDERS, PAGEVIEWS, SCHEMAS, SESSIONS, WebTables
+    from tests.fixture import ts
+
+    # Made-up sessions: 1 goes on to a product, then the cart; 2 leaves from
+    # /products; 3 reloads /products (a repeated delivery, then a real second
+    # view) and reaches the cart later; 4 never views /products; 5 is in July.
+    sessions = [(sid, ts(at), "gsearch", "nonbrand", "desktop", None) for sid, at in
+                [(1, "2012-06-01 10:00:00"), (2, "2012-06-02 10:00:00"), (3, "2012-06-03 10:00:00"),
+                 (4, "2012-06-04 10:00:00"), (5, "2012-07-01 10:00:00")]]
+    views = [
+        (1, ts("2012-06-01 10:00:00"), 1, "/home"), (2, ts("2012-06-01 10:01:00"), 1, "/products"),
+        (3, ts("2012-06-01 10:02:00"), 1, "/The-Original-Mr-Fuzzy?x=1"), (4, ts("2012-06-01 10:03:00"), 1, "/cart"),
+        (5, ts("2012-06-02 10:00:00"), 2, "/products"),
+        (6, ts("2012-06-03 10:00:00"), 3, "/products/"), (6, ts("2012-06-03 10:00:00"), 3, "/products/"),
+        (7, ts("2012-06-03 10:01:00"), 3, "/products"), (8, ts("2012-06-03 10:02:00"), 3, "/cart"),
+        (9, ts("2012-06-04 10:00:00"), 4, "/cart"),
+        (10, ts("2012-07-01 10:00:00"), 5, "/lander-1"), (11, ts("2012-07-01 10:01:00"), 5, "/products"),
+        (12, ts("2012-07-01 10:02:00"), 5, "/the-original-mr-fuzzy"),
+    ]
+    orders = [(100, ts("2012-06-01 10:04:00"), 1, 1, Decimal("49.99"), Decimal("19.49"))]
+    t = WebTables(
+        spark.createDataFrame(sessions, SCHEMAS[SESSIONS]),
+        spark.createDataFrame(views, SCHEMAS[PAGEVIEWS]),
+        spark.createDataFrame(orders, SCHEMAS[ORDERS]),
+    )
+    got = sorted((tuple(r) for r in funnel.product_page_pathing.on(t).collect()), key=lambda r: (r[0], r[1] or ""))
+    assert got == [
+        ("2012-06", None, True, 1, 0, 1 / 3, 0.0),
+        ("2012-06", "/products", False, 1, 1, 1 / 3, 1.0),
+        ("2012-06", "/the-original-mr-fuzzy", False, 1, 1, 1 / 3, 1.0),
+        ("2012-07", "/the-original-mr-fuzzy", False, 1, 0, 1.0, 0.0),
+    ]

@@ -77,6 +77,7 @@ NAMES = [
     "source_session_orders",
     "monthly_campaign_pivot",
     "window_landing_page",
+    "product_page_pathing",
 ]
 
 
