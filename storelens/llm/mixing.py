@@ -54,26 +54,23 @@ def source_targets(sources: DataFrame, weights: Sequence[float] = (3, 1, 2), sha
     return w.select("source", "source_size", target.alias("target"))
 
 
-def mix_sources(docs: DataFrame, seed: int = 17, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", **targets) -> DataFrame:
-    """How often the mix takes each document: one row per input row.
-
-    Returns the id, ``source``, ``size`` (words), ``source_size``, ``target`` (of the
-    source), ``copies`` and ``taken`` (words, repeats counted). A null text has no words;
-    documents without a source form a source of their own. Rows that repeat an id and
-    size within a source share one decision. Reruns take the same documents.
-    ``targets`` are options of :func:`source_targets`.
-    """
+def sized(docs: DataFrame, seed: int, id_column: str, text_column: str, source_column: str) -> list[Column]:
+    """Columns ``id``, ``source``, ``size`` and ``draw`` of each document."""
     size = F.coalesce(F.regexp_count(docs[text_column], F.lit(WORD)), F.lit(0)).cast("long")
-    rows = docs.select(docs[id_column].alias("id"), docs[source_column].alias("source"), size.alias("size"))
-    rows = stored(rows.withColumn("draw", draw(seed, "id", "size")), "mixing")
+    return [docs[id_column].alias("id"), docs[source_column].alias("source"), size.alias("size"), draw(seed, docs[id_column], size).alias("draw")]
+
+
+def is_long() -> Column:
+    return F.col("size") * LONG_SHARE > F.col("source_size")
+
+
+def decided_sources(rows: DataFrame, **targets) -> DataFrame:
+    """One row per source with all that decides how often its documents are taken."""
     sources = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), **targets)
     copies = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     sources = stored(sources.withColumn("whole", copies).withColumn("wanted", F.col("target") - copies * F.col("source_size")), "mixing")
-
-    is_long = F.col("size") * LONG_SHARE > F.col("source_size")
-    same = lambda a, b: a["source"].eqNullSafe(b["source"])
     long_ones = (
-        rows.join(sources, same(rows, sources)).where(is_long)
+        rows.join(sources, rows["source"].eqNullSafe(sources["source"])).where(is_long())
         .groupBy(rows["source"], "size", "draw", "source_size", "wanted").count()
         .groupBy("source", "source_size", "wanted").agg(F.sort_array(F.collect_list(F.struct("size", "draw", "count")), asc=False).alias("items"))
     )
@@ -89,13 +86,37 @@ def mix_sources(docs: DataFrame, seed: int = 17, id_column: str = "doc_id", text
 
     start = F.struct("wanted", F.col("source_size").cast("double").alias("rest"), F.array().cast("array<double>").alias("taken"))
     long_ones = long_ones.select(F.col("source").alias("of"), F.aggregate("items", start, decide).alias("decided"))
-    sources = sources.join(long_ones, sources["source"].eqNullSafe(long_ones["of"]), "left").drop("of")
+    return stored(sources.join(long_ones, sources["source"].eqNullSafe(long_ones["of"]), "left").drop("of"), "mixing")
+
+
+def with_copies(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Adds ``copies``, and the columns of the document's source, to rows of :func:`sized`."""
     wanted, rest = F.coalesce("decided.wanted", "wanted"), F.coalesce("decided.rest", F.col("source_size").cast("double"))
-    once_more = F.when(is_long, F.array_contains("decided.taken", F.col("draw"))).otherwise(F.col("draw") * rest < wanted)
-    out = rows.join(sources, same(rows, sources)).withColumn("copies", F.col("whole") + once_more.cast("long"))
-    return out.select(
-        F.col("id").alias(id_column), rows["source"], "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
-    )
+    once_more = F.when(is_long(), F.array_contains("decided.taken", F.col("draw"))).otherwise(F.col("draw") * rest < wanted)
+    joined = rows.join(sources, rows["source"].eqNullSafe(sources["source"])).drop(sources["source"])
+    return joined.withColumn("copies", F.col("whole") + once_more.cast("long"))
+
+
+def mix_sources(docs: DataFrame, seed: int = 17, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", **targets) -> DataFrame:
+    """How often the mix takes each document: one row per input row.
+
+    Returns the id, ``source``, ``size`` (words), ``source_size``, ``target`` (of the
+    source), ``copies`` and ``taken`` (words, repeats counted). A null text has no words;
+    documents without a source form a source of their own. Rows that repeat an id and
+    size within a source share one decision. Reruns take the same documents.
+    ``targets`` are options of :func:`source_targets`.
+    """
+    rows = stored(docs.select(*sized(docs, seed, id_column, text_column, source_column)), "mixing")
+    out = with_copies(rows, decided_sources(rows, **targets))
+    return out.select(F.col("id").alias(id_column), "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def mixed_rows(docs: DataFrame, seed: int = 17, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", **targets) -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as :func:`mix_sources` takes it."""
+    columns = sized(docs, seed, id_column, text_column, source_column)
+    sources = decided_sources(stored(docs.select(*columns), "mixing"), **targets)
+    taken = with_copies(docs.select(F.struct("*").alias("row"), *columns), sources).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, location: str) -> DataFrame:

@@ -157,6 +157,16 @@ def judge_documents(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
     return judged.select(F.col("id").alias(id_column), *COUNTS, "base_failed", "kept")
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", stratum_column: str = "lang") -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_documents` keeps, with all their columns."""
+    columns = docs[id_column].alias("id"), docs[stratum_column].alias("stratum"), docs[text_column].alias("text")
+    known = labels.where("quality is not null").select("doc_id")
+    labelled = docs.select(*columns).join(known, F.col("id") == F.col("doc_id"), "left_semi")
+    cutoffs = fitted_cutoffs(with_counts(labelled, "text").drop("text"), labels)
+    counted = with_counts(docs.select(F.struct("*").alias("row"), *columns), "text")
+    return with_verdict(counted, cutoffs).where("kept").select("row.*")
+
+
 def judged_documents(spark: SparkSession, location: str) -> DataFrame:
     """Quality counts and verdicts of all documents."""
     return judge_documents(table(spark, location, "documents"), table(spark, location, "labels"))

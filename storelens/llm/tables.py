@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from storelens.runtime import run_dir
 
@@ -21,3 +22,21 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = run_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remainder(id_column: Column, modulus: int) -> Column:
+    """A document's fold: the CRC-32 of its id, as text, modulo ``modulus`` (a null id as empty text)."""
+    return F.crc32(F.coalesce(id_column.cast("string"), F.lit("")).cast("binary")) % modulus
+
+
+def bounded_sample(df: DataFrame, stratum: str, most: int, key: str) -> DataFrame:
+    """At most ``most`` rows of each stratum, chosen by a hash of ``key``.
+
+    A first draw with a little more than the wanted rate keeps the rows that are ranked
+    within a stratum few, whatever the stratum's size.
+    """
+    sizes = df.groupBy(F.col(stratum).alias("_stratum")).agg(F.count("*").alias("_size"))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(3), key), 11) / F.lit(float(1 << 53))
+    near = df.join(F.broadcast(sizes), df[stratum] == sizes["_stratum"]).where(draw * F.col("_size") < most * 1.2 + 20)
+    rank = F.row_number().over(Window.partitionBy(stratum).orderBy(F.xxhash64(F.lit(3), key), key))
+    return near.withColumn("_rank", rank).where(F.col("_rank") <= most).drop("_rank", "_size", "_stratum")
