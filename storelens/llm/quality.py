@@ -162,9 +162,11 @@ def good_documents(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     columns = docs[id_column].alias("id"), docs[stratum_column].alias("stratum"), docs[text_column].alias("text")
     known = labels.where("quality is not null").select("doc_id")
     labelled = docs.select(*columns).join(known, F.col("id") == F.col("doc_id"), "left_semi")
-    cutoffs = fitted_cutoffs(with_counts(labelled, "text").drop("text"), labels)
+    cutoffs = fitted_cutoffs(stored(with_counts(labelled, "text").drop("text"), "quality"), labels)
     counted = with_counts(docs.select(F.struct("*").alias("row"), *columns), "text")
-    return with_verdict(counted, cutoffs).where("kept").select("row.*")
+    # The row number keeps the optimizer from repeating all counts inside the filter.
+    counted = counted.withColumn("_row", F.monotonically_increasing_id())
+    return with_verdict(counted, cutoffs).where(F.col("kept") & (F.col("_row") >= 0)).select("row.*")
 
 
 def judged_documents(spark: SparkSession, location: str) -> DataFrame:
