@@ -9,9 +9,9 @@ one-deletion neighbourhood instead.
 
 A document needs only as many of its segments as the allowed differences plus one to
 meet its partners. It keeps the ones that fewest documents share, so common passages
-bring no candidates. Candidates are verified on their full sets: first each document
-with the partner it shares most segments with, then all pairs that are not yet linked
-through others. Equal sets are handled once.
+bring no candidates. Sets that share a segment meet in groups of bounded size, where a
+matrix product of their full contents verifies all pairs at once; only what connects
+them is returned, not the pairs. Equal sets are handled once.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ SMALL, BAND = 7, 1.6
 SPARE = 0.1
 #: Bits of the filter that tells which sets have candidates (it lets more pass when full).
 FILTER_BITS = 26
+#: Sets in a block of a large cluster, and shingles in one step of the matrix product.
+BLOCK, COLUMNS = 1024, 2048
 
 
 def differences(largest: int) -> int:
@@ -218,23 +220,60 @@ def rarest_keys(shared: DataFrame, sets: DataFrame) -> DataFrame:
     return rows.repartition("owner").mapInArrow(rare, "key long, owner long")
 
 
-def linked(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """The pairs (a, b) of sets that are 80% alike."""
+def clusters(keys: DataFrame) -> DataFrame:
+    """(cluster, i, j, owner): groups of bounded size in which any two sets with a key in common meet.
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            good = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = len(x) + len(y)
-                s = np.sort(np.concatenate([x, y]))
-                common = int((s[1:] == s[:-1]).sum())
-                good.append(100 * common >= 80 * (both - common))
-            yield pa.RecordBatch.from_arrays([c.filter(pa.array(good, pa.bool_())) for c in batch.columns[:2]], ["a", "b"])
+    All keys that the same set leads (of their sets, the one with most keys) make up one
+    cluster, so copies that share many keys meet once. Large clusters are dealt into
+    blocks, and each pair of blocks is a group.
+    """
+    weights = keys.groupBy("owner").count()
+    keys = stored(keys.join(weights, "owner"), "similarity")
+    leads = keys.groupBy("key").agg(F.max(F.struct("count", "owner"))["owner"].alias("cluster"), F.count("*").alias("sets")).where("sets > 1")
+    members = stored(keys.join(leads, "key").select("cluster", "owner").distinct(), "similarity")
+    blocks = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    dealt = members.join(blocks, "cluster").withColumn("own", F.pmod(F.xxhash64("owner"), "blocks"))
+    dealt = dealt.select("cluster", "owner", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    return dealt.select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "owner")
+
+
+def similar_members(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set the first one that links lead to, from counts of the shingles that any two have in common."""
+    sizes = np.array([len(x) for x in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), sizes)
+    shared = times[column] > 1
+    row, column = row[shared], (np.cumsum(times > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        a, b = np.searchsorted(column, [start, start + COLUMNS])
+        has = np.zeros((len(sets), min(COLUMNS, int(column[-1]) + 1 - start)), np.float32)
+        has[row[a:b], column[a:b] - start] = 1
+        common += has @ has.T
+    alike = 100 * common >= 80 * (sizes[:, None] + sizes - common)
+    np.fill_diagonal(alike, True)
+    first = np.arange(len(sets))
+    while True:
+        near = np.array([first[x].min() for x in alike])
+        near = near[near]
+        if (near == first).all():
+            return first
+        first = near
+
+
+def linked(groups: DataFrame, shingles: DataFrame) -> DataFrame:
+    """(a, b) for sets that links within a group connect."""
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+    def verify(group: pa.Table) -> pa.Table:
+        owners = group["owner"].to_numpy()
+        first = similar_members([np.frombuffer(x.as_buffer(), np.uint64) for x in group["shingles"]])
+        moved = first != np.arange(len(first))
+        return pa.table([pa.array(owners[moved]), pa.array(owners[first[moved]])], schema=schema)
 
-    one = shingles.select(F.col("owner").alias("a"), F.col("shingles").alias("x"))
-    other = shingles.select(F.col("owner").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "x", "y").mapInArrow(verify, "a long, b long")
+    return groups.join(shingles, "owner").groupBy("cluster", "i", "j").applyInArrow(verify, "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -282,22 +321,8 @@ def candidate_sets(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def similar_sets(rows: DataFrame, sets: DataFrame) -> DataFrame:
     """(node, root) of all sets that have a similar one."""
     keys = stored(rarest_keys(shared_keys(index_keys(rows)), sets), "similarity")
-    groups = keys.groupBy("key").agg(F.min("owner").alias("least"), F.max("owner").alias("most")).where("least < most")
-    keys = stored(keys.join(groups, "key"), "similarity")
     shingles = stored(candidate_sets(rows, keys), "similarity")
-    # Each set with the one that leads most of its keys' groups.
-    leads = keys.where("owner <> least").groupBy("owner", "least").count()
-    leads = leads.groupBy(F.col("owner").alias("a")).agg(F.max(F.struct("count", F.col("least").alias("b")))["b"].alias("b"))
-    links = stored(linked(leads, shingles), "similarity")
-    roots = components(links)
-    # All pairs of a group that are still apart.
-    known = keys.select("key", "owner").join(roots, F.col("owner") == F.col("node"), "left").select("key", "owner", F.coalesce("root", "owner").alias("root"))
-    mixed = known.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("key")
-    known = stored(known.join(mixed, "key"), "similarity")
-    one, other = known.toDF("key", "a", "root_a"), known.toDF("key", "b", "root_b")
-    apart = one.join(other, "key").where("root_a < root_b").select("a", "b").distinct()
-    more = stored(linked(apart, shingles), "similarity")
-    return roots if more.isEmpty() else components(links.unionByName(more))
+    return components(stored(linked(clusters(keys), shingles), "similarity"))
 
 
 def group_similar(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
