@@ -29,11 +29,12 @@ CUTOFFS = (0.02, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.7, 0.9)
 #: Terms of the binomial tail that are added one by one; a bound covers the rest.
 TERMS = 2000
 
+#: What each rule measures, in SQL.
 RULES = {
-    "symbols": F.col("n_symbols") / F.greatest("n_words", F.lit(1)),
-    "repeated_lines": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
-    "repeated_words": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
-    "capitals": F.col("n_capitals") / F.greatest("word_chars", F.lit(1)),
+    "symbols": "n_symbols / greatest(n_words, 1)",
+    "repeated_lines": "n_dup_lines / greatest(n_lines, 1)",
+    "repeated_words": "n_repeat_words / greatest(n_words, 1)",
+    "capitals": "n_capitals / greatest(word_chars, 1)",
 }
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -111,7 +112,7 @@ def certified_cutoffs(labelled: DataFrame, false_rejections: float = FALSE_REJEC
 
     ``labelled`` has ``stratum``, ``good`` and the counts of labelled documents.
     """
-    tries = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.lit(c).alias("cutoff"), (v > c).alias("rejects")) for r, v in RULES.items() for c in CUTOFFS]))
+    tries = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.lit(c).alias("cutoff"), (F.expr(v) > c).alias("rejects")) for r, v in RULES.items() for c in CUTOFFS]))
     tests = (
         labelled.select("stratum", "good", tries.alias("t")).groupBy("stratum", "t.rule", "t.cutoff")
         .agg(F.count_if("good").cast("double").alias("n"), F.count_if(F.col("good") & F.col("t.rejects")).cast("double").alias("k"),
@@ -140,7 +141,7 @@ def with_verdict(counted: DataFrame, cutoffs: DataFrame) -> DataFrame:
     df = counted.join(cutoffs, counted["stratum"].eqNullSafe(cutoffs["_stratum"]), "left")
     rejected = F.lit(False)
     for rule, value in RULES.items():
-        rejected = rejected | F.coalesce(value > F.col("_cutoffs")[rule], F.lit(False))
+        rejected = rejected | F.coalesce(F.expr(value) > F.col("_cutoffs")[rule], F.lit(False))
     return df.withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & ~rejected).drop("_stratum", "_cutoffs")
 
 
