@@ -18,17 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions import ratio
-from storelens.operators.sessions import with_order_totals, with_session_views
 
 Steps = Sequence[tuple[str, Sequence[str]]]
 
 
-def step_sessions(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame, steps: Steps) -> DataFrame:
-    """Sessions with ``n_<step>`` distinct views per step, landing page and order totals."""
-    s = with_session_views(sessions, pageviews, {f"n_{name}": pages for name, pages in steps})
-    return with_order_totals(s, orders)
-
-
 def step_counts(
     per_session: DataFrame,
     steps: Steps,
@@ -38,7 +31,7 @@ def step_counts(
     suffix: str = "",
     sessions: str | None = None,
 ) -> DataFrame:
-    """Counts per step and group from :func:`step_sessions` output.
+    """Counts per step and group from sessions with ``n_<step>`` views per step.
 
     Step columns are named ``<prefix><step><suffix>``; ``sessions`` names an
     optional leading column with the number of sessions in the group.

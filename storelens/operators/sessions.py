@@ -55,48 +55,33 @@ def segment(
     return sessions.filter(cond)
 
 
-# Rows per key above which a key counts as hot, and how many tasks share a hot
-# key. A session's conf may override both (tests use small values).
-HOT_KEY_ROWS = "spark.storelens.hotKeyRows"
-HOT_KEY_SALTS = "spark.storelens.hotKeySalts"
-DEFAULT_HOT_KEY_ROWS = 1_000_000
-DEFAULT_HOT_KEY_SALTS = 64
-
-
-def _setting(df: DataFrame, key: str, default: int) -> int:
-    return int(df.sparkSession.conf.get(key, str(default)))
+# Rows of one key that a single task joins. A session's conf may override it.
+ROWS_PER_SALT = "spark.storelens.hotKeyRows"
+DEFAULT_ROWS_PER_SALT = 1_000_000
 
 
 def attach(left: DataFrame, right: DataFrame, key: str = SESSION_ID) -> DataFrame:
     """``left`` left-outer-joined to ``right`` on ``key``, safe when one key is hot.
 
-    Rows of ``right`` are counted per key (combined map-side); keys with more
-    than ``spark.storelens.hotKeyRows`` rows are hot. There are at most
-    rows / threshold hot keys, so that list is broadcast. A hot key's
-    ``right`` rows are spread over ``spark.storelens.hotKeySalts`` salts and
-    its few ``left`` rows are copied once per salt, so each salt joins in its
-    own task; other keys join normally. Left rows without a match come from an
-    anti join and carry NULLs. The result has the left columns, then the right
-    ones, and equals the plain left join row for row.
+    Rows of ``right`` are counted per key (combined map-side), and a key's rows
+    are dealt over one salt for every million of them; its few ``left`` rows are
+    copied to each salt. Only keys with several salts are listed for all tasks,
+    at most one for every million rows. A copy that meets no row is dropped, as
+    such a key always has matches in other salts. The result has the left
+    columns, then the right ones, and equals the plain left join row for row.
     """
-    threshold = _setting(left, HOT_KEY_ROWS, DEFAULT_HOT_KEY_ROWS)
-    salts = _setting(left, HOT_KEY_SALTS, DEFAULT_HOT_KEY_SALTS)
-    right_cols = [c for c in right.columns if c != key]
-    per_key = right.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = F.broadcast(per_key.filter(F.col("_rows") > threshold).select(key))
-
-    cold = right.join(hot, key, "left_anti").join(left.join(hot, key, "left_anti"), key, "inner")
-    salt = F.pmod(F.xxhash64(*right.columns), F.lit(salts))
-    hot_right = right.join(hot, key, "left_semi").withColumn("_salt", salt)
-    hot_left = left.join(hot, key, "left_semi").withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    hot_rows = hot_right.join(hot_left, [key, "_salt"], "inner")
-    out_cols = [*left.columns, *right_cols]
-    matched = cold.select(*out_cols).unionByName(hot_rows.select(*out_cols))
-
-    unmatched = left.join(per_key.select(key), key, "left_anti").select(
-        *left.columns, *(F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols)
-    )
-    return matched.unionByName(unmatched)
+    share = int(left.sparkSession.conf.get(ROWS_PER_SALT, str(DEFAULT_ROWS_PER_SALT)))
+    per_key = right.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / share).alias("_salts"))
+    several = F.broadcast(per_key.filter(F.col("_salts") > 1))
+    salts = F.coalesce("_salts", F.lit(1).cast("bigint"))
+
+    copies = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_salts") - 1))
+    spread_left = left.join(several, key, "left").withColumn("_salts", salts).withColumn("_salt", copies)
+    spread_right = right.join(several, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*right.columns), salts))
+    spread_right = spread_right.drop("_salts").withColumn("_met", F.lit(True))
+    joined = spread_left.join(spread_right, [key, "_salt"], "left")
+    joined = joined.filter(F.col("_met").isNotNull() | (F.col("_salts") == 1))
+    return joined.select(*left.columns, *(c for c in right.columns if c != key))
 
 
 ORDER_COLUMNS = ("order_id", "items_purchased", "price_usd", "cogs_usd")
@@ -190,33 +175,6 @@ def page_views(pageviews: DataFrame, pages: Iterable[str] | None = None, before:
     return distinct_pageviews(out)
 
 
-def session_views(pageviews: DataFrame, pages: dict[str, Sequence[str]]) -> DataFrame:
-    """Per session, in one aggregate over distinct pageviews: the first view
-    (``first_pageview_id``, ``first_pageview_url``), the number of distinct
-    views (``pageviews``), the last view time (``last_seen_at``) and, for each
-    named group of ``pages``, the number of distinct views on it.
-    """
-    views = page_views(pageviews)
-    return views.groupBy(SESSION_ID).agg(
-        F.min(PAGEVIEW_ID).alias("first_pageview_id"),
-        F.min_by("pageview_url", PAGEVIEW_ID).alias("first_pageview_url"),
-        F.count(F.lit(1)).alias("pageviews"),
-        F.max("created_at").alias("last_seen_at"),
-        *(F.count_if(F.col("page").isin(list(ps))).alias(name) for name, ps in pages.items()),
-    )
-
-
-def with_session_views(sessions: DataFrame, pageviews: DataFrame, pages: dict[str, Sequence[str]]) -> DataFrame:
-    """Sessions with :func:`session_views` columns and ``landing_page``.
-
-    Sessions without pageviews get 0 counts and NULL first view and landing page.
-    """
-    v = session_views(pageviews, pages)
-    out = sessions.join(v, SESSION_ID, "left")
-    out = fill_zero(out, ["pageviews", *pages])
-    return out.withColumn("landing_page", page("first_pageview_url"))
-
-
 def fill_zero(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Replace NULL by 0 in count columns that came from an outer join."""
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast("bigint")) for c in columns})

@@ -1,36 +1,27 @@
 -- Billing-test lift times billing-page views of the past month.
-WITH ex AS (
-  SELECT DISTINCT website_pageview_id, website_session_id,
-    regexp_replace(split_part(lower(pageview_url), '?', 1), '/$', '') AS pg
-  FROM website_pageviews
+-- A session's views count once for each of its orders, so views and revenue are weighted per session.
+WITH views AS (
+  SELECT website_session_id,
+    COUNT(DISTINCT CASE WHEN page = '/billing' THEN website_pageview_id END) AS old_views,
+    COUNT(DISTINCT CASE WHEN page = '/billing-2' THEN website_pageview_id END) AS new_views
+  FROM (SELECT *, rtrim(split_part(lower(pageview_url), '?', 1), '/') AS page FROM website_pageviews)
+  WHERE created_at < TIMESTAMP '2012-11-27 00:00:00' GROUP BY ALL
+), sales AS (
+  SELECT website_session_id, COUNT(*) AS orders, SUM(price_usd) AS revenue FROM website_orders GROUP BY ALL
+), visits AS (
+  SELECT created_at, revenue, COALESCE(old_views, 0) AS old_views, COALESCE(new_views, 0) AS new_views,
+    COALESCE(old_views, 0) * COALESCE(orders, 1) AS old_rows, COALESCE(new_views, 0) * COALESCE(orders, 1) AS new_rows
+  FROM website_sessions LEFT JOIN views USING (website_session_id) LEFT JOIN sales USING (website_session_id)
   WHERE created_at < TIMESTAMP '2012-11-27 00:00:00'
-    AND regexp_replace(split_part(lower(pageview_url), '?', 1), '/$', '') IN ('/billing', '/billing-2')
-), detail AS (
-  SELECT
-    CAST(month(s.created_at) AS INTEGER) AS month_nr,
-    CAST(strftime(s.created_at, '%U') AS INTEGER) AS week_nr,
-    s.created_at,
-    CASE WHEN s.created_at < TIMESTAMP '2012-09-10 00:00:00' THEN 'before_test' ELSE 'after_test' END AS when_billed,
-    s.website_session_id, o.order_id, o.price_usd,
-    ex.pg AS billing_page_version,
-    CASE WHEN ex.pg = '/billing' THEN 1 END AS billing_v1,
-    CASE WHEN ex.pg = '/billing-2' THEN 1 END AS billing_v2,
-    CASE WHEN ex.pg = '/billing' THEN o.price_usd END AS billing_1_revenue,
-    CASE WHEN ex.pg = '/billing-2' THEN o.price_usd END AS billing_2_revenue
-  FROM website_sessions s
-  LEFT JOIN website_orders o ON o.website_session_id = s.website_session_id
-  LEFT JOIN ex ON ex.website_session_id = s.website_session_id
-  WHERE s.created_at < TIMESTAMP '2012-11-27 00:00:00'
-), t AS (
-  SELECT CAST(SUM(billing_2_revenue) AS DOUBLE) / NULLIF(COUNT(billing_v2), 0)
-       - CAST(SUM(billing_1_revenue) AS DOUBLE) / NULLIF(COUNT(billing_v1), 0) AS lift
-  FROM detail
-  WHERE created_at >= TIMESTAMP '2012-09-10 00:00:00' AND created_at < TIMESTAMP '2012-11-11 00:00:00'
-), m AS (
-  SELECT COUNT(billing_page_version) AS billing_sessions, COUNT(billing_v2) AS variant_sessions
-  FROM detail
-  WHERE created_at >= TIMESTAMP '2012-10-27 00:00:00' AND created_at < TIMESTAMP '2012-11-27 00:00:00'
+), test AS (
+  SELECT SUM(old_rows) AS old_rows, SUM(new_rows) AS new_rows,
+    SUM(old_views * revenue) FILTER (old_views > 0) AS old_revenue, SUM(new_views * revenue) FILTER (new_views > 0) AS new_revenue
+  FROM visits WHERE created_at >= TIMESTAMP '2012-09-10 00:00:00' AND created_at < TIMESTAMP '2012-11-11 00:00:00'
+), month AS (
+  SELECT CAST(SUM(old_rows + new_rows) AS BIGINT) AS billing_sessions, CAST(SUM(new_rows) AS BIGINT) AS variant_sessions
+  FROM visits WHERE created_at >= TIMESTAMP '2012-10-27 00:00:00'
 )
-SELECT m.billing_sessions, m.variant_sessions, t.lift * m.billing_sessions AS impact_all,
-  t.lift * m.variant_sessions AS impact_variant_only
-FROM m, t
+SELECT billing_sessions, variant_sessions,
+  (CAST(new_revenue AS DOUBLE) / NULLIF(new_rows, 0) - CAST(old_revenue AS DOUBLE) / NULLIF(old_rows, 0)) * billing_sessions AS impact_all,
+  (CAST(new_revenue AS DOUBLE) / NULLIF(new_rows, 0) - CAST(old_revenue AS DOUBLE) / NULLIF(old_rows, 0)) * variant_sessions AS impact_variant_only
+FROM month, test

@@ -1,23 +1,12 @@
 -- Tag flags beside referrer flags of untagged sessions.
-WITH rows AS (
-  SELECT
-    CAST(month(s.created_at) AS INTEGER) AS month_nr,
-    s.website_session_id, o.order_id, s.utm_source, s.http_referer,
-    CASE WHEN lower(trim(s.utm_source)) = 'gsearch' THEN 1 ELSE 0 END AS gsearch_session,
-    CASE WHEN lower(trim(s.utm_source)) = 'bsearch' THEN 1 ELSE 0 END AS bsearch_session,
-    CASE WHEN lower(trim(s.utm_source)) = 'socialbook' THEN 1 ELSE 0 END AS socialbook_session
-  FROM website_sessions s
-  LEFT JOIN website_orders o ON o.website_session_id = s.website_session_id
-  WHERE s.created_at < TIMESTAMP '2012-11-27 00:00:00'
-), missing AS (
-  SELECT website_session_id,
-    CASE WHEN contains(lower(http_referer), 'gsearch') THEN 1 ELSE 0 END AS gsearch_session1,
-    CASE WHEN contains(lower(http_referer), 'bsearch') THEN 1 ELSE 0 END AS bsearch_session1
-  FROM website_sessions
-  WHERE created_at < TIMESTAMP '2012-11-27 00:00:00'
-    AND nullif(lower(trim(utm_source)), '') IS NULL
+WITH visits AS (
+  SELECT *, COALESCE(lower(trim(utm_source)), '') AS tag, COALESCE(lower(http_referer), '') AS referrer
+  FROM website_sessions WHERE created_at < TIMESTAMP '2012-11-27 00:00:00'
 )
-SELECT r.month_nr, r.website_session_id, r.order_id, r.utm_source,
-       r.gsearch_session, r.bsearch_session, r.socialbook_session,
-       m.gsearch_session1, m.bsearch_session1
-FROM rows r LEFT JOIN missing m ON m.website_session_id = r.website_session_id
+SELECT CAST(month(v.created_at) AS INTEGER) AS month_nr, v.website_session_id, order_id, utm_source,
+  CAST(tag = 'gsearch' AS INTEGER) AS gsearch_session,
+  CAST(tag = 'bsearch' AS INTEGER) AS bsearch_session,
+  CAST(tag = 'socialbook' AS INTEGER) AS socialbook_session,
+  CASE tag WHEN '' THEN CAST(contains(referrer, 'gsearch') AS INTEGER) END AS gsearch_session1,
+  CASE tag WHEN '' THEN CAST(contains(referrer, 'bsearch') AS INTEGER) END AS bsearch_session1
+FROM visits v LEFT JOIN website_orders o ON o.website_session_id = v.website_session_id

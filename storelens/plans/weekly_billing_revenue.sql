@@ -1,37 +1,24 @@
 -- Revenue per billing-page view per variant and in total, per week.
-WITH ex AS (
-  SELECT DISTINCT website_pageview_id, website_session_id,
-    regexp_replace(split_part(lower(pageview_url), '?', 1), '/$', '') AS pg
-  FROM website_pageviews
+-- A session's views count once for each of its orders, so views and revenue are weighted per session.
+WITH views AS (
+  SELECT website_session_id,
+    COUNT(DISTINCT CASE WHEN page = '/billing' THEN website_pageview_id END) AS old_views,
+    COUNT(DISTINCT CASE WHEN page = '/billing-2' THEN website_pageview_id END) AS new_views
+  FROM (SELECT *, rtrim(split_part(lower(pageview_url), '?', 1), '/') AS page FROM website_pageviews)
+  WHERE created_at < TIMESTAMP '2012-11-27 00:00:00' GROUP BY ALL
+), sales AS (
+  SELECT website_session_id, COUNT(*) AS orders, SUM(price_usd) AS revenue FROM website_orders GROUP BY ALL
+), visits AS (
+  SELECT created_at, revenue, COALESCE(old_views, 0) AS old_views, COALESCE(new_views, 0) AS new_views,
+    COALESCE(old_views, 0) * COALESCE(orders, 1) AS old_rows, COALESCE(new_views, 0) * COALESCE(orders, 1) AS new_rows
+  FROM website_sessions LEFT JOIN views USING (website_session_id) LEFT JOIN sales USING (website_session_id)
   WHERE created_at < TIMESTAMP '2012-11-27 00:00:00'
-    AND regexp_replace(split_part(lower(pageview_url), '?', 1), '/$', '') IN ('/billing', '/billing-2')
-), detail AS (
-  SELECT
-    CAST(month(s.created_at) AS INTEGER) AS month_nr,
-    CAST(strftime(s.created_at, '%U') AS INTEGER) AS week_nr,
-    s.created_at,
-    CASE WHEN s.created_at < TIMESTAMP '2012-09-10 00:00:00' THEN 'before_test' ELSE 'after_test' END AS when_billed,
-    s.website_session_id, o.order_id, o.price_usd,
-    ex.pg AS billing_page_version,
-    CASE WHEN ex.pg = '/billing' THEN 1 END AS billing_v1,
-    CASE WHEN ex.pg = '/billing-2' THEN 1 END AS billing_v2,
-    CASE WHEN ex.pg = '/billing' THEN o.price_usd END AS billing_1_revenue,
-    CASE WHEN ex.pg = '/billing-2' THEN o.price_usd END AS billing_2_revenue
-  FROM website_sessions s
-  LEFT JOIN website_orders o ON o.website_session_id = s.website_session_id
-  LEFT JOIN ex ON ex.website_session_id = s.website_session_id
-  WHERE s.created_at < TIMESTAMP '2012-11-27 00:00:00'
 ), weeks AS (
-  SELECT CAST(strftime(created_at, '%U') AS INTEGER) AS week_nr, MIN(CAST(created_at AS DATE)) AS first_day_of_week
-  FROM website_sessions GROUP BY 1
-), w AS (
-  SELECT week_nr, SUM(billing_1_revenue) AS s1, SUM(billing_2_revenue) AS s2,
-         COUNT(billing_v1) AS c1, COUNT(billing_v2) AS c2
-  FROM detail GROUP BY 1
+  SELECT CAST(strftime(created_at, '%U') AS INTEGER) AS week_nr, SUM(old_rows) AS old_rows, SUM(new_rows) AS new_rows,
+    SUM(old_views * revenue) FILTER (old_views > 0) AS old_revenue, SUM(new_views * revenue) FILTER (new_views > 0) AS new_revenue
+  FROM visits GROUP BY ALL
 )
-SELECT w.week_nr, weeks.first_day_of_week,
-  CAST(s1 AS DOUBLE) / NULLIF(c1, 0) AS revenue_per_billing1_session,
-  CAST(s2 AS DOUBLE) / NULLIF(c2, 0) AS revenue_per_billing2_session,
-  CAST(s1 + s2 AS DOUBLE) / NULLIF(c1 + c2, 0) AS revenue_per_billing_total
-FROM w LEFT JOIN weeks ON weeks.week_nr = w.week_nr
-ORDER BY w.week_nr
+SELECT week_nr, (SELECT MIN(CAST(created_at AS DATE)) FROM website_sessions WHERE CAST(strftime(created_at, '%U') AS INTEGER) = week_nr) AS first_day_of_week,
+  CAST(old_revenue AS DOUBLE) / NULLIF(old_rows, 0) AS revenue_per_billing1_session, CAST(new_revenue AS DOUBLE) / NULLIF(new_rows, 0) AS revenue_per_billing2_session,
+  CAST(old_revenue + new_revenue AS DOUBLE) / NULLIF(old_rows + new_rows, 0) AS revenue_per_billing_total
+FROM weeks ORDER BY week_nr

@@ -1,7 +1,6 @@
 """Reading the shop tables, validating them and writing cleaned copies."""
 
 from storelens.sources.tables import (
-    KEYS,
     NEVER_NULL,
     ORDERS,
     PAGEVIEWS,
@@ -17,7 +16,6 @@ from storelens.sources.tables import (
 )
 
 __all__ = [
-    "KEYS",
     "NEVER_NULL",
     "ORDERS",
     "PAGEVIEWS",

@@ -45,7 +45,8 @@ def flag_rows(spark: SparkSession, location: str, table: str) -> DataFrame:
 def ingest(spark: SparkSession, location: str, output: str) -> DataFrame:
     """Clean the three tables of ``location`` into ``output``; report counts per table.
 
-    Writes ``output/<table>`` (cleaned rows, values exactly as read) and
+    Writes ``output/<table>.parquet`` (cleaned rows, values exactly as read), which
+    :func:`storelens.sources.load` reads, and
     ``output/quarantine/<table>`` (bad rows with a ``reason``). The report has
     rows_read, duplicates_dropped, rows_quarantined and rows_written per table.
     """
@@ -53,7 +54,7 @@ def ingest(spark: SparkSession, location: str, output: str) -> DataFrame:
     for table in TABLE_NAMES:
         flagged = flag_rows(spark, location, table).persist()
         cols = [c for c in flagged.columns if c not in ("copies", "reason")]
-        flagged.filter(F.col("reason").isNull()).select(*cols).write.mode("overwrite").parquet(f"{output}/{table}")
+        flagged.filter(F.col("reason").isNull()).select(*cols).write.mode("overwrite").parquet(f"{output}/{table}.parquet")
         flagged.filter(F.col("reason").isNotNull()).select(*cols, "reason").write.mode("overwrite").parquet(
             f"{output}/quarantine/{table}"
         )

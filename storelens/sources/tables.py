@@ -56,13 +56,6 @@ NEVER_NULL: dict[str, tuple[str, ...]] = {
     ORDERS: ("order_id", "created_at", "website_session_id", "items_purchased", "price_usd"),
 }
 
-# The id column of each table.
-KEYS: dict[str, str] = {
-    SESSIONS: "website_session_id",
-    PAGEVIEWS: "website_pageview_id",
-    ORDERS: "order_id",
-}
-
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or stores it with another type."""
@@ -76,9 +69,6 @@ class WebTables:
     pageviews: DataFrame
     orders: DataFrame
 
-    def as_dict(self) -> dict[str, DataFrame]:
-        return {SESSIONS: self.sessions, PAGEVIEWS: self.pageviews, ORDERS: self.orders}
-
 
 def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storelens.operators.experiments import bootstrap_rate_difference, two_proportion_test
-from storelens.plans import billing, landing, models, trends
+from storelens.plans import billing, funnel, landing, models, trends
 from storelens.sources import SchemaMismatch, check_schema, ingest, load
 from tests.compare import duck
 
@@ -148,9 +148,9 @@ def test_schema_check_fails_on_missing_or_wrong_column(spark):
 def test_ingest_rerun_gives_same_tables_and_laws_hold(spark, odd, scratch_dir):
     out = f"{scratch_dir}/clean"
     first = {r.table_name: r for r in ingest.ingest(spark, odd, out).collect()}
-    tables_1 = {t: sorted(map(tuple, spark.read.parquet(f"{out}/{t}").collect())) for t in first}
+    tables_1 = {t: sorted(map(tuple, spark.read.parquet(f"{out}/{t}.parquet").collect())) for t in first}
     second = {r.table_name: r for r in ingest.ingest(spark, odd, out).collect()}
-    tables_2 = {t: sorted(map(tuple, spark.read.parquet(f"{out}/{t}").collect())) for t in first}
+    tables_2 = {t: sorted(map(tuple, spark.read.parquet(f"{out}/{t}.parquet").collect())) for t in first}
     assert first == second and tables_1 == tables_2
     for r in first.values():
         assert r.rows_written + r.rows_quarantined + r.duplicates_dropped == r.rows_read
@@ -161,11 +161,18 @@ def test_ingest_rerun_gives_same_tables_and_laws_hold(spark, odd, scratch_dir):
     }
     con = duckdb.connect()
     clean_ids = con.execute(
-        f"SELECT COUNT(DISTINCT website_pageview_id), COUNT(*) FROM read_parquet('{out}/website_pageviews/*.parquet')"
+        f"SELECT COUNT(DISTINCT website_pageview_id), COUNT(*) FROM read_parquet('{out}/website_pageviews.parquet/*.parquet')"
     ).fetchall()[0]
     assert clean_ids[0] == clean_ids[1]
 
 
+def test_reports_run_on_cleaned_tables(spark, odd, scratch_dir):
+    out = f"{scratch_dir}/clean"
+    ingest.ingest(spark, odd, out)
+    for report in (funnel.funnel_step_counts, landing.lander_period_comparison):
+        assert sorted(map(str, report(spark, out).collect())) == sorted(map(str, report(spark, odd).collect()))
+
+
 def test_ingest_quarantines_null_and_unknown_rows(spark, scratch_dir):
     from storelens.sources import SCHEMAS
 

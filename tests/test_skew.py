@@ -9,6 +9,7 @@ split join path is the one under test.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 from decimal import Decimal
 
@@ -17,6 +18,7 @@ import pytest
 from storelens.plans import catalog
 from storelens.sources import ORDERS, PAGEVIEWS, SCHEMAS, SESSIONS
 from tests.compare import assert_matches_sql
+from tests.conftest import data_root
 
 PAGES = ["/home", "/lander-1", "/products", "/the-original-mr-fuzzy", "/cart", "/shipping", "/billing",
          "/billing-2", "/thank-you-for-your-order", "/faq", "/Products?src=email", "/cart/"]
@@ -57,7 +59,6 @@ def hot_shop(spark, tmp_path_factory):
 
 SKEW_CONF = {
     "spark.storelens.hotKeyRows": "100",
-    "spark.storelens.hotKeySalts": "7",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
@@ -121,3 +122,18 @@ def test_hot_session_is_spread_over_salted_tasks(spark, hot_shop):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("threshold", ["-1", "20000"])
+@pytest.mark.parametrize("name", ["funnel_pageview_flags", "billing_session_detail"])
+def test_row_level_tables_do_not_need_broadcasts(spark, hot_shop, name, threshold):
+    """Adaptive execution at its defaults, on a large shop and on one with a hot session."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    old = spark.conf.get(setting)
+    spark.conf.set(setting, threshold)
+    try:
+        q = catalog()[name]
+        for location in (os.path.join(data_root(), "sf0.1"), hot_shop):
+            assert_matches_sql(q(spark, location), location, q.reference_sql)
+    finally:
+        spark.conf.set(setting, old)
