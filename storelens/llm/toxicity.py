@@ -26,7 +26,7 @@ PASSAGE_WORDS = 6
 #: Neutral vectors that join every average, so that a few letters alone decide little.
 NEUTRAL = 20
 #: The sample that the model is fitted on: documents for each label, and the longest taken (in characters).
-SAMPLE, SAMPLE_LENGTH = 2000, 3000
+SAMPLE, SAMPLE_LENGTH = 1200, 3000
 WARM_UP, STEPS, RATE = 10, 50, 0.3
 THRESHOLD = 0.3
 
@@ -72,7 +72,7 @@ def fit_toxicity(texts: list[str], labels: list[int], seed: int = 5) -> tuple[np
         for bucket, valid in subwords(padded):
             at = np.flatnonzero(valid)
             buckets.append(bucket[at])
-            owners.append(np.searchsorted(starts, at, "right") - 1 + made)
+            owners.append((np.searchsorted(starts, at, "right") - 1 + made).astype(np.int32))
         of.append(text + row)
         made += len(starts)
     bucket, owner, of = np.concatenate(buckets), np.concatenate(owners), np.concatenate(of)
