@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm.tables import table
 
-#: Vectors searched by one task, and the fewest tasks.
-PART, FEWEST_PARTS = 1 << 17, 12
+#: Components of the vectors searched by one task and of its queries, and the fewest parts.
+PART, BLOCK, FEWEST_PARTS = 1 << 23, 1 << 20, 12
 #: Standard deviations of the estimate within which the true inner product is taken to lie.
 BOUND = 4.0
 
@@ -65,8 +65,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, most: int = 10, id_column: s
     ``queries`` has the same columns; a vector of the query's own id is no neighbour.
     Returns ``query_id``, ``rank`` from 1, the neighbour's id and ``score``, the distance;
     ties go to the smaller id. Vectors that are null, zero, of another length than most
-    or with null or non-finite components take no part. Every part of the vectors is
-    searched for all queries in one task; parts hold a fixed number of vectors.
+    or with null or non-finite components take no part. Each task searches one part of
+    the vectors for one block of the queries; both have a fixed size.
     """
 
     def sound(df: DataFrame) -> DataFrame:
@@ -77,10 +77,22 @@ def nearest(vectors: DataFrame, queries: DataFrame, most: int = 10, id_column: s
     rows, asked = sound(vectors), sound(queries)
     sizes = rows.groupBy(F.size("v").alias("size")).count().orderBy(F.desc("count"), "size").first()
     size, total = (sizes["size"], sizes["count"]) if sizes else (0, 0)
-    parts = max(FEWEST_PARTS, -(-total // PART))
-    rows = rows.where(F.size("v") == size).select(F.pmod(F.xxhash64("id"), F.lit(parts)).cast("long").alias("part"), "id", "v", F.lit(False).alias("asks"))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
-    asked = asked.where(F.size("v") == size).select(every.alias("part"), "id", "v", F.lit(True).alias("asks"))
+    asked = asked.where(F.size("v") == size)
+    parts = max(FEWEST_PARTS, -(-total * size // PART))
+    blocks = max(1, -(-asked.count() * size // BLOCK))
+
+    def one_of(number: int) -> Column:
+        return F.array(F.pmod(F.xxhash64("id"), F.lit(number)))
+
+    def every(number: int) -> Column:
+        return F.sequence(F.lit(0).cast("long"), F.lit(number - 1).cast("long"))
+
+    def dealt(df: DataFrame, part: Column, block: Column, asks: bool) -> DataFrame:
+        placed = df.select("id", "v", F.explode(part).alias("part"), block.alias("blocks"))
+        return placed.select("part", F.explode("blocks").alias("block"), "id", "v", F.lit(asks).alias("asks"))
+
+    rows = dealt(rows.where(F.size("v") == size), one_of(parts), every(blocks), False)
+    asked = dealt(asked, every(parts), one_of(blocks), True)
     schema = pa.schema([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.float64())])
 
     def find(part: pa.Table) -> pa.Table:
@@ -93,7 +105,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, most: int = 10, id_column: s
         found = search(flat[asks], ids[asks], flat[~asks], ids[~asks], most)
         return pa.table([pa.array(x, f.type) for x, f in zip(found, schema)], schema=schema)
 
-    near = rows.unionByName(asked).groupBy("part").applyInArrow(find, "query_id long, id long, score double")
+    near = rows.unionByName(asked).groupBy("part", "block").applyInArrow(find, "query_id long, id long, score double")
     best = near.groupBy("query_id").agg(F.slice(F.sort_array(F.collect_list(F.struct("score", "id"))), 1, most).alias("best"))
     best = best.select("query_id", F.posexplode("best").alias("at", "near"))
     return best.select("query_id", (F.col("at") + 1).alias("rank"), F.col("near.id").alias(id_column), F.col("near.score").alias("score"))
