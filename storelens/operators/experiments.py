@@ -6,10 +6,14 @@ aggregation, so the work is a scan plus a partial aggregate per task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.functions import SESSION_ID, ratio, ts, two_sided_p_value
+from storelens.functions import ratio, ts, two_sided_p_value
 
 When = str
 
@@ -50,34 +54,6 @@ def two_proportion_test(
     return two_sided_p_value(out, "z_score")
 
 
-# Poisson(1) distribution function at 0, 1, 2, ...: a weight is the number of
-# these values that a uniform draw exceeds. Terms past 1e-12 are dropped.
-def _poisson1_cdf(terms: int = 16) -> list[float]:
-    import math
-
-    out, acc, fact = [], 0.0, 1.0
-    for k in range(terms):
-        if k:
-            fact *= k
-        acc += math.exp(-1.0) / fact
-        out.append(acc)
-    return out
-
-
-def poisson_weight(unit: Column, replicate: Column, seed: int) -> Column:
-    """A Poisson(1) resampling weight per (unit, replicate), from a hash.
-
-    The Poisson bootstrap resamples each unit independently, so replicates are
-    computed in one pass with no shuffle of units; the hash makes weights
-    deterministic, so reruns and retried tasks agree.
-    """
-    u = (F.xxhash64(unit, replicate, F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))).cast("double") / float(1 << 53)
-    w = F.lit(0)
-    for c in _poisson1_cdf():
-        w = w + F.when(u >= F.lit(c), 1).otherwise(0)
-    return w
-
-
 def bootstrap_rate_difference(
     df: DataFrame,
     arm: Column | str,
@@ -87,35 +63,28 @@ def bootstrap_rate_difference(
     replicates: int = 500,
     confidence: float = 0.95,
     seed: int = 42,
-    unit: str = SESSION_ID,
 ) -> DataFrame:
     """Poisson-bootstrap interval for variant rate minus control rate, one row.
 
-    Each unit row expands into ``replicates`` weighted copies inside its task
-    and is aggregated at once (map-side), so only one partial row per
-    replicate and task is shuffled. The replicate count is a fixed parameter,
-    not a function of the data.
+    Resampling gives each unit a Poisson(1) weight. Units of one arm that all
+    converted, or all did not, have a sum of weights that is Poisson distributed
+    with their number as its mean, so four counts are enough to draw every replicate.
+    The seed fixes the draws: reruns agree.
     """
     a = F.col(arm) if isinstance(arm, str) else arm
-    x = (F.col(converted) if isinstance(converted, str) else converted).cast("int")
-    units = df.select(F.col(unit).alias("_unit"), a.alias("_arm"), x.alias("_x")).filter(
-        F.col("_arm").isin(control, variant)
-    )
-    # Replicate 0 carries weight 1 for every unit: the point estimate.
-    rep = units.withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
-    rep = rep.withColumn(
-        "_w", F.when(F.col("_b") == 0, F.lit(1)).otherwise(poisson_weight(F.col("_unit"), F.col("_b"), seed))
-    )
-
-    def arm_sum(name: str, value: Column) -> Column:
-        return F.sum(F.when(F.col("_arm") == name, value))
-
-    per_rep = rep.groupBy("_b").agg(
-        arm_sum(control, F.col("_w")).alias("nc"),
-        arm_sum(variant, F.col("_w")).alias("nv"),
-        ratio(arm_sum(control, F.col("_w") * F.col("_x")), arm_sum(control, F.col("_w"))).alias("c"),
-        ratio(arm_sum(variant, F.col("_w") * F.col("_x")), arm_sum(variant, F.col("_w"))).alias("v"),
-    )
+    x = F.col(converted) if isinstance(converted, str) else converted
+    counts = df.agg(*(F.count_if((a == name) & hit).alias(f"{side}{i}") for side, name in (("c", control), ("v", variant)) for i, hit in enumerate((~x, x))))
+
+    def resample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.to_numpy():
+                # Replicate 0 is the sample itself: the point estimate.
+                draws = np.vstack([row, np.random.default_rng(seed).poisson(row, (replicates, 4))])
+                yield pd.DataFrame(draws, columns=batch.columns).assign(_b=range(replicates + 1))
+
+    drawn = counts.mapInPandas(resample, "c0 bigint, c1 bigint, v0 bigint, v1 bigint, _b bigint")
+    nc, nv = F.col("c0") + F.col("c1"), F.col("v0") + F.col("v1")
+    per_rep = drawn.select("_b", nc.alias("nc"), nv.alias("nv"), ratio("c1", nc).alias("c"), ratio("v1", nv).alias("v"))
     alpha = (1.0 - confidence) / 2.0
     point = F.col("_b") == 0
     diff = F.when(~point, F.col("v") - F.col("c"))

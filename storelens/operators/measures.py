@@ -8,6 +8,7 @@ unique on it:
   ``landing_page``;
 * distinct views per page: ``n_views`` and one ``v_<page>`` column per page
   listed in ``pages``;
+* or, as ``seen``, the same page columns with 1 for a page that was viewed at all;
 * distinct billing-page views before ``views_before``: ``e1``, ``e2``, ``e``.
 
 Each part is its own map-side-combined aggregate, so a report that reads only
@@ -58,9 +59,10 @@ def session_measures(
 
     ``orders``: order totals and ``order_rows``; ``landing``: first pageview
     and landing page; ``views``: distinct views in all and per page;
-    ``billing``: billing-page views before ``views_before``.
+    ``seen``: 1 or 0 per page, which repeated deliveries cannot change, so nothing
+    is de-duplicated; ``billing``: billing-page views before ``views_before``.
     """
-    unknown = set(parts) - set(PARTS)
+    unknown = set(parts) - {*PARTS, "seen"}
     if unknown:
         raise ValueError(f"unknown measure parts {sorted(unknown)}")
     m = sessions
@@ -68,7 +70,7 @@ def session_measures(
     if "orders" in parts:
         m = m.join(order_totals(orders), SESSION_ID, "left")
         zero.append("orders")
-    if "views" in parts:
+    if "views" in parts or "seen" in parts:
         # With the landing page too, one aggregate over the distinct views
         # gives both, so pageviews are scanned and shuffled once.
         first = (
@@ -77,13 +79,15 @@ def session_measures(
             if "landing" in parts
             else []
         )
-        per_page = page_views(pageviews).groupBy(SESSION_ID).agg(
-            *first,
-            F.count(F.lit(1)).alias("n_views"),
-            *(F.count_if(F.col("page") == p).alias(page_column(p)) for p in pages),
-        )
+        if "views" in parts:
+            rows, count, total = page_views(pageviews), F.count_if, [F.count(F.lit(1)).alias("n_views")]
+            zero.append("n_views")
+        else:
+            rows, total = pageviews.withColumn("page", page_of("pageview_url")), []
+            count = lambda is_page: F.max(is_page.cast("bigint"))
+        per_page = rows.groupBy(SESSION_ID).agg(*first, *total, *(count(F.col("page") == p).alias(page_column(p)) for p in pages))
         m = m.join(per_page, SESSION_ID, "left")
-        zero += ["n_views", *(page_column(p) for p in pages)]
+        zero += [page_column(p) for p in pages]
     elif "landing" in parts:
         m = m.join(first_pageviews(pageviews), SESSION_ID, "left")
     if "billing" in parts:

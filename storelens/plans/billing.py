@@ -203,7 +203,7 @@ def _test_sessions(m: DataFrame) -> DataFrame:
     return s.withColumns({"seen1": views([BILLING]), "seen2": views([BILLING_2])})
 
 
-@session_report("orders", "views")
+@session_report("orders", "seen")
 def billing_variant_conversion(m: DataFrame) -> DataFrame:
     """Per billing page during the test: viewing sessions, their orders, conversion and revenue."""
     s = _test_sessions(m)
@@ -231,7 +231,7 @@ def billing_variant_conversion(m: DataFrame) -> DataFrame:
     )
 
 
-@session_report("orders", "views")
+@session_report("orders", "seen")
 def billing_test_significance(m: DataFrame) -> DataFrame:
     """Two-proportion z-test of order conversion, old against new billing page only viewers."""
     s = _test_sessions(m)

@@ -14,7 +14,7 @@ from storelens.functions import SESSION_ID, channel, tag, year_month
 from storelens.operators.measures import views
 from storelens.plans.base import Query, board_measures
 from storelens.plans.params import BILLING, BILLING_2, DEPTH_STEPS
-from storelens.runtime import run_dir, use_shared_checkpoints
+from storelens.runtime import run_dir
 from storelens.sources import WebTables, load
 
 SESSION_FACT_COLUMNS = (
@@ -73,6 +73,19 @@ def session_facts(spark: SparkSession, location: str) -> DataFrame:
     return write_session_facts(spark, load(spark, location), f"{run_dir(spark, 'session_facts')}/session_facts")
 
 
+def write_report(spark: SparkSession, report: Query, location: str, path: str) -> DataFrame:
+    """Write a report of ``location`` to ``path``, replacing an earlier one, and return what was written."""
+    report(spark, location).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def monthly_source_kpis_table(spark: SparkSession, location: str) -> DataFrame:
+    """The monthly source KPIs of ``location``, written in a fresh shared folder."""
+    from storelens.plans.trends import monthly_source_kpis
+
+    return write_report(spark, monthly_source_kpis, location, f"{run_dir(spark, 'monthly_source_kpis')}/report")
+
+
 def board_reports() -> dict[str, Query]:
     """The twelve reports that answer the eight board questions, in question order."""
     from storelens.plans import attribution, billing, funnel, landing, trends
@@ -106,9 +119,11 @@ def refresh_board_reports(spark: SparkSession, location: str, output: str, paral
     from concurrent.futures import ThreadPoolExecutor
 
     # Every board report reads the same per-session measures; computing them
-    # once into a reliable checkpoint replaces twelve joins of the raw tables.
-    use_shared_checkpoints(spark)
-    measures = board_measures(load(spark, location)).checkpoint()
+    # once into a shared table replaces twelve joins of the raw tables, and each
+    # report reads only its columns of it.
+    stored = f"{run_dir(spark, 'board_measures')}/measures"
+    board_measures(load(spark, location)).write.parquet(stored)
+    measures = spark.read.parquet(stored)
 
     def write(item: tuple[str, Query]) -> tuple[str, str, int]:
         name, q = item

@@ -103,7 +103,7 @@ SESSION_STEPS = (
 )
 
 
-@session_report("landing", "views")
+@session_report("landing", "seen")
 def session_funnel_counts(m: DataFrame) -> DataFrame:
     """Distinct sessions reaching each funnel step per landing page, free of fan-out."""
     s = segment(m, start=FUNNEL_START, end=FUNNEL_END)
@@ -111,7 +111,7 @@ def session_funnel_counts(m: DataFrame) -> DataFrame:
     return step_counts(s, SESSION_STEPS, ["landing_page"], unit="session", prefix="", suffix="_sessions", sessions="sessions")
 
 
-@session_report("orders", "landing", "views")
+@session_report("orders", "landing", "seen")
 def funnel_by_landing_and_device(m: DataFrame) -> DataFrame:
     """Session funnel per landing page and device for gsearch nonbrand test traffic."""
     s = segment(m, source=TEST_SOURCE, campaign=TEST_CAMPAIGN, start=LANDER_TEST_START, end=LANDER_TEST_END)

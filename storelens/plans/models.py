@@ -45,8 +45,11 @@ def fit_propensity(features: DataFrame, reg: float = 1e-3):
 
     A light L2 penalty keeps categories without any order finite; the
     intercept is not penalised, so mean predicted and observed conversion
-    still agree on the training split.
+    still agree on the training split. All features are categories, so sessions
+    that share them are fitted as one row, weighted by their number.
     """
+    train = features.filter(F.col("split") == "train").groupBy(*FEATURES, "converted").agg(F.count(F.lit(1)).cast("double").alias("sessions"))
+    train = train.checkpoint()
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in FEATURES]
     stages.append(
         OneHotEncoder(
@@ -54,8 +57,8 @@ def fit_propensity(features: DataFrame, reg: float = 1e-3):
         )
     )
     stages.append(VectorAssembler(inputCols=[f"{c}_vec" for c in FEATURES], outputCol="features"))
-    stages.append(LogisticRegression(featuresCol="features", labelCol="converted", regParam=reg, maxIter=100, tol=1e-6))
-    return Pipeline(stages=stages).fit(features.filter(F.col("split") == "train"))
+    stages.append(LogisticRegression(featuresCol="features", labelCol="converted", weightCol="sessions", regParam=reg, maxIter=100, tol=1e-6))
+    return Pipeline(stages=stages).fit(train)
 
 
 @query

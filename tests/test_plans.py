@@ -47,7 +47,7 @@ def test_only_bounded_lookups_are_broadcast(spark, sf0001):
             plan = plan_text(catalog()[name](spark, sf0001))
             for part in plan.split("BroadcastExchange")[1:]:
                 head = part.split("BroadcastExchange")[0][:1500]
-                assert name in BOUNDED_LOOKUPS or "_rows#" in head, name
+                assert name in BOUNDED_LOOKUPS or "_salts#" in head, name
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
