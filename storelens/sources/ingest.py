@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.runtime import run_dir
 from storelens.sources.tables import NEVER_NULL, SESSIONS, TABLE_NAMES, read_table
 
 SESSION_ID = "website_session_id"
@@ -49,13 +48,13 @@ def ingest(spark: SparkSession, location: str, output: str) -> DataFrame:
     Writes ``output/<table>.parquet`` (cleaned rows, values exactly as read), which
     :func:`storelens.sources.load` reads, and
     ``output/quarantine/<table>`` (bad rows with a ``reason``). Checked rows are first
-    written below the session's checkpoint folder, so they are worked out once. The report has
+    written to ``output/checked/<table>``, so they are worked out once. The report has
     rows_read, duplicates_dropped, rows_quarantined and rows_written per table.
     """
     reports = []
     for table in TABLE_NAMES:
-        staged = run_dir(spark, f"ingest/{table}")
-        flag_rows(spark, location, table).write.parquet(staged)
+        staged = f"{output}/checked/{table}"
+        flag_rows(spark, location, table).write.mode("overwrite").parquet(staged)
         flagged = spark.read.parquet(staged)
         cols = [c for c in flagged.columns if c not in ("copies", "reason")]
         flagged.filter(F.col("reason").isNull()).select(*cols).write.mode("overwrite").parquet(f"{output}/{table}.parquet")
@@ -75,6 +74,8 @@ def ingest(spark: SparkSession, location: str, output: str) -> DataFrame:
 
 def web_tables_ingest(spark: SparkSession, location: str) -> DataFrame:
     """Ingest the tables of ``location`` into a fresh folder of the shared checkpoint area."""
+    from storelens.runtime import run_dir
+
     return ingest(spark, location, run_dir(spark, "web_tables_ingest"))
 
 
