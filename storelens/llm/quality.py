@@ -1,18 +1,22 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
 Each document gets counts of symbols, repeated lines and repeated word windows.
-A rule rejects documents whose share of one of them lies above a cutoff. A cutoff
-is certified for a stratum (a language) if an exact binomial test on the stratum's
-labelled good documents shows, after correction for all tests made, that the rule
-falsely rejects at most its part of the allowed share. Of the certified cutoffs a
-rule uses the one that decides most labelled documents rightly; a rule without any
-rejects nothing in that stratum.
+A rule rejects documents whose share of one of them lies above a cutoff. In each
+stratum (a language) the cutoffs are tightened step by step, in an order that depends
+on the labelled junk alone. A step is certified if an exact binomial test on the
+labelled good documents shows that all rules together falsely reject at most the
+allowed share. Each step rejects what the one before did, so testing ends by itself at
+the first that fails, and only the number of strata needs correction. Of the certified
+steps the one that decides most labelled documents rightly is used. Strata with too
+few labels for a test of their own are tested together, as one.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,22 +111,59 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
     return F.when(k < n * p, F.least(total, F.lit(1.0))).otherwise(1.0)
 
 
+def smallest_stratum(sizes: list[tuple[int, int]], false_rejections: float, failure: float) -> tuple[float, int]:
+    """Fewest good labels of a stratum that is tested alone, and the number of tests.
+
+    ``sizes`` has (good labels, strata with so many). The others are tested together, so
+    they need enough labels as well; if they have too few, larger strata join them.
+    """
+    for least in sorted(n for n, _ in sizes):
+        alone = sum(strata for n, strata in sizes if n >= least)
+        rest = [n * strata for n, strata in sizes if n < least]
+        tests = alone + bool(rest)
+        if min([least, *([sum(rest)] if rest else [])]) >= math.log(failure / tests) / math.log1p(-false_rejections):
+            return least, tests
+    return math.inf, 1
+
+
+def tightened(levels: np.ndarray, good: np.ndarray, junk: np.ndarray) -> list[tuple]:
+    """Steps from loose to tight cutoffs: good documents rejected, right decisions, and a cutoff or None for each rule.
+
+    Each row of ``levels`` has the number of cutoffs exceeded for each rule, and stands for
+    ``good`` and ``junk`` documents. Cutoffs that reject no further junk are left out.
+    """
+    steps, cutoffs, rejected = [], [None] * len(RULES), np.zeros(len(levels), bool)
+    for i in reversed(range(len(CUTOFFS))):
+        for rule in range(len(RULES)):
+            more = rejected | (levels[:, rule] > i)
+            if junk[more].sum() > junk[rejected].sum():
+                rejected, cutoffs[rule] = more, CUTOFFS[i]
+                steps.append((float(good[rejected].sum()), int(good[~rejected].sum() + junk[rejected].sum()), *cutoffs))
+    return steps
+
+
 def certified_cutoffs(labelled: DataFrame, false_rejections: float = FALSE_REJECTIONS, failure: float = FAILURE) -> DataFrame:
     """One row per stratum with a cutoff (or null) for each rule.
 
-    ``labelled`` has ``stratum``, ``good`` and the counts of labelled documents.
+    ``labelled`` has ``stratum``, ``good`` and the counts of labelled documents. Strata
+    without any certified cutoff have no row.
     """
-    tries = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.lit(c).alias("cutoff"), (F.expr(v) > c).alias("rejects")) for r, v in RULES.items() for c in CUTOFFS]))
-    tests = (
-        labelled.select("stratum", "good", tries.alias("t")).groupBy("stratum", "t.rule", "t.cutoff")
-        .agg(F.count_if("good").cast("double").alias("n"), F.count_if(F.col("good") & F.col("t.rejects")).cast("double").alias("k"),
-             F.count_if(F.col("good") != F.col("t.rejects")).alias("right"))
-    )
-    made = tests.agg(F.count("*").alias("tests"))
-    chance = binomial_tail(F.col("k"), F.col("n"), false_rejections / len(RULES))
-    passed = tests.join(F.broadcast(made)).where(chance * F.col("tests") <= failure)
-    best = passed.groupBy("stratum", "rule").agg(F.max(F.struct("right", "cutoff"))["cutoff"].alias("cutoff"))
-    return best.groupBy("stratum").pivot("rule", list(RULES)).agg(F.first("cutoff"))
+    exceeded = [sum((F.expr(v) > c).cast("int") for c in CUTOFFS).alias(r) for r, v in RULES.items()]
+    cells = stored(labelled.groupBy("stratum", *exceeded).agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("junk")), "quality")
+    strata = cells.groupBy("stratum").agg(F.sum("good").alias("n"))
+    least, tests = smallest_stratum([tuple(r) for r in strata.groupBy("n").count().collect()], false_rejections, failure)
+    # Strata that are tested together share the group 0.
+    groups = strata.select(F.col("stratum").alias("_stratum"), F.when(F.col("n") >= least, F.xxhash64("stratum")).otherwise(0).alias("group"))
+    grouped = cells.join(groups, F.col("stratum").eqNullSafe(F.col("_stratum"))).groupBy("group", *RULES).agg(F.sum("good").alias("good"), F.sum("junk").alias("junk")).toPandas()
+    steps = []
+    for group, part in grouped.groupby("group"):
+        good, junk = part["good"].to_numpy(), part["junk"].to_numpy()
+        steps += [(int(group), i, float(good.sum()), *step) for i, step in enumerate(tightened(part[list(RULES)].to_numpy(), good, junk))]
+    kinds = {"group": pa.int64(), "step": pa.int64(), "n": pa.float64(), "k": pa.float64(), "right": pa.int64(), **dict.fromkeys(RULES, pa.float64())}
+    made = labelled.sparkSession.createDataFrame(pa.table([pa.array([s[i] for s in steps], kind) for i, kind in enumerate(kinds.values())], list(kinds)))
+    passed = made.where(binomial_tail(F.col("k"), F.col("n"), false_rejections) * tests <= failure)
+    best = passed.groupBy("group").agg(F.max(F.struct("right", -F.col("step"), *RULES)).alias("best"))
+    return groups.join(F.broadcast(best), "group").select(F.col("_stratum").alias("stratum"), *[F.col("best")[r].alias(r) for r in RULES])
 
 
 def fitted_cutoffs(counted: DataFrame, labels: DataFrame) -> DataFrame:
@@ -149,8 +190,8 @@ def judge_documents(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
     """Counts and verdict of each document, one row per input row.
 
     A null text has no words and is rejected, like all texts under 50 words. Documents
-    without a stratum are judged by their own labelled documents; strata with too few
-    labels to certify a cutoff only use the base rules.
+    without a stratum are a stratum of their own. Strata without any labelled document
+    only use the base rules, as do all if there are too few labels to certify a cutoff.
     """
     rows = docs.select(docs[id_column].alias("id"), docs[stratum_column].alias("stratum"), docs[text_column].alias("text"))
     counted = stored(with_counts(rows, "text").drop("text"), "quality")

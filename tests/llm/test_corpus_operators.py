@@ -164,6 +164,17 @@ def test_quality_counts_and_tail(spark, docs, labels, empty):
     assert set(quality.good_documents(docs, labels).columns) == set(docs.columns)
 
 
+def test_quality_cutoffs_of_small_strata(spark):
+    # Made-up counts: junk has a symbol for every second word, good documents have none.
+    sizes = {"en": 900, "de": 240, "fr": 240, "es": 130, None: 120}
+    rows = [(s, i >= 20, 100, 500, 0 if i >= 20 else 50, 10, 0, 0, 5) for s, n in sizes.items() for i in range(n + 20)]
+    columns = "stratum string, good boolean, n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long, n_capitals long"
+    cutoffs = {r.stratum: r.symbols for r in quality.certified_cutoffs(spark.createDataFrame(rows, columns)).collect()}
+    assert set(cutoffs) == set(sizes) and all(x < 0.5 for x in cutoffs.values())
+    few = [r for r in rows if r[0] is None]
+    assert quality.certified_cutoffs(spark.createDataFrame(few, columns)).count() == 0
+
+
 def test_language_model_beats_single_words(docs, empty):
     low = lambda t: [re.sub("[A-Z]", lambda m: m[0].lower(), x) for x in WORD.findall(t or "")] + [None]
     counts = Counter(x for i, t, *_ in corpus() if zlib.crc32(str(i).encode()) % 7 != 2 for x in low(t))
