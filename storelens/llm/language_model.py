@@ -1,9 +1,10 @@
 """Scoring texts with a class-based bigram model.
 
 Words fall into classes by exchange clustering: each word moves to the class that most
-raises the likelihood of the class bigrams, until few words move. The most frequent
-words are clustered one by one, all others in groups that share their last letters. The
-probability of a word is that of its class after the class before, times that of the word
+raises the likelihood of the class bigrams, until few words move. This starts with the
+most frequent words one by one and all others in groups that share their last letters.
+Then every other word moves to the class that fits best between the classes that stand
+before and after it in the texts. The probability of a word is that of its class after the class before, times that of the word
 within its class. Counts of all training texts enter the model. Those of frequent words
 are sent to every task (their number is bounded); the others are joined.
 """
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.llm.tables import remainder, stored, table
@@ -26,6 +27,8 @@ UNITS = WORDS + GROUPS + 1
 #: At most so many words have their counts in every task.
 FREQUENT = 1 << 20
 SWEEPS = 6
+#: Turns in which the words outside the first clustering move.
+TURNS = 2
 #: Weight of a class's own frequency against what follows a class.
 PRIOR = 5.0
 END = np.uint64(1)  # the hash that stands for the end of a text
@@ -132,6 +135,71 @@ def exchange_classes(follows: np.ndarray, classes: int = CLASSES, sweeps: int =
     return of
 
 
+def class_bigrams(rows: DataFrame, words: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """How often each class follows each other one, where both words are among ``words`` (sorted)."""
+    model = rows.sparkSession.sparkContext.broadcast((words, classes))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CLASSES * CLASSES, np.int64)
+        for batch in batches:
+            for _, data, offsets in text_blocks(batch.column(0)):
+                kind = known_classes(*model.value, tokens(data, offsets)[0])
+                before = np.r_[known_classes(*model.value, np.array([END])), kind[:-1]]
+                both = (kind >= 0) & (before >= 0)
+                total += np.bincount(before[both] * CLASSES + kind[both], minlength=CLASSES * CLASSES)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["pair", "n"])
+
+    pairs = rows.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    out = np.zeros(CLASSES * CLASSES)
+    out[pairs["pair"].to_numpy(np.int64)] = pairs["n"]
+    return out.reshape(CLASSES, CLASSES)
+
+
+def known_classes(words: np.ndarray, classes: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """The class of each word in ``of``, or -1 if it is not among ``words`` (sorted)."""
+    at, there = look_up(words, of)
+    return np.where(there, classes[at], -1) if len(words) else np.full(len(of), -1)
+
+
+def fitting_classes(rows: DataFrame, words: np.ndarray, classes: np.ndarray, top: np.ndarray, spelt: np.ndarray, both: np.ndarray, rare: bool) -> DataFrame:
+    """(word, class) with the class that fits best between each word's neighbours.
+
+    Of all words that are not in ``top``, those among ``words`` are placed, or with
+    ``rare`` all others. Neighbours that are not among ``words`` tell nothing; a word that
+    has only such ones stays in the class of its spelling group, ``spelt``.
+    """
+    share = (both.sum(0) + 1) / (both.sum() + CLASSES)
+    follow = np.log((both + PRIOR * share) / (both.sum(1, keepdims=True) + PRIOR) / share)
+    fit = np.r_[follow, follow.T, 1e-6 * np.eye(CLASSES)]  # by class before, class after, and spelling
+    model = rows.sparkSession.sparkContext.broadcast((words, classes, top, spelt, fit))
+
+    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, classes, top, spelt, _ = model.value
+        end = known_classes(words, classes, np.array([END]))
+        for batch in batches:
+            for _, data, offsets in text_blocks(batch.column(0)):
+                found, group, _ = tokens(data, offsets)
+                kind = known_classes(words, classes, found)
+                at = np.flatnonzero((kind < 0) if rare else (kind >= 0) & ~look_up(top, found)[1])
+                before, after = np.r_[end, kind[:-1]][at], np.r_[kind[1:], end][at]
+                other = 2 * CLASSES + spelt[group[at]]
+                word, place = np.unique(found[at], return_inverse=True)
+                code = np.r_[np.where(before < 0, other, before), np.where(after < 0, other, CLASSES + after)]
+                pair, n = np.unique(np.r_[place, place] * len(fit) + code, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(word[pair // len(fit)].view(np.int64)), pa.array(pair % len(fit) + n * len(fit))], ["word", "seen"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fit = model.value[-1]
+        for batch in batches:
+            seen = batch.column(1).flatten().to_numpy()
+            row = np.repeat(np.arange(len(batch)), batch.column(1).value_lengths().to_numpy())
+            counts = np.bincount(row * len(fit) + seen % len(fit), seen // len(fit), len(batch) * len(fit)).reshape(-1, len(fit))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array((counts @ fit).argmax(1))], ["word", "class"])
+
+    seen = rows.select("text").mapInArrow(contexts, "word long, seen long").groupBy("word").agg(F.collect_list("seen").alias("seen"))
+    return stored(seen.mapInArrow(choose, "word long, class long"), "language_model")
+
+
 def score_texts(docs: DataFrame, folds: int = 7, held_out: int = 2, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Log10 probabilities of every text, one row per input row.
 
@@ -147,7 +215,8 @@ def score_texts(docs: DataFrame, folds: int = 7, held_out: int = 2, id_column: s
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v"), F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).first()
     n, v = totals["n"], totals["v"]
     discount = (totals["once"] + 0.5) / (totals["once"] + 2 * totals["twice"] + 1)
-    frequent = counts.where(F.col("n") * FREQUENT > n).select("word", "group", "n").toPandas()
+    is_frequent = (F.col("n") * FREQUENT > n) | (F.col("word") == int(END))
+    frequent = counts.where(is_frequent).select("word", "group", "n").toPandas()
     frequent["word"] = frequent["word"].to_numpy(np.int64).view(np.uint64)
     frequent = frequent.sort_values("word", ignore_index=True)
     by_count = frequent.sort_values(["n", "word"], ascending=[False, True])
@@ -155,62 +224,78 @@ def score_texts(docs: DataFrame, folds: int = 7, held_out: int = 2, id_column: s
     follows = unit_bigrams(known, top)
     of = exchange_classes(follows)
 
-    # Tokens and distinct words of each class.
-    groups = counts.groupBy("group").agg(F.sum("n").alias("n"), F.count("*").alias("v")).toPandas()
-    size, kinds = np.zeros(UNITS), np.zeros(UNITS)
-    size[WORDS + 1 + groups["group"].to_numpy(np.int64)] = groups["n"]
-    kinds[WORDS + 1 + groups["group"].to_numpy(np.int64)] = groups["v"]
-    at, own = look_up(top, frequent["word"].to_numpy(np.uint64))
-    single = frequent[own]
-    np.subtract.at(size, WORDS + 1 + single["group"].to_numpy(np.int64), single["n"].to_numpy(float))
-    np.subtract.at(kinds, WORDS + 1 + single["group"].to_numpy(np.int64), 1)
-    size[at[own]], kinds[at[own]] = single["n"], 1
-    class_size, class_kinds = np.bincount(of, size, CLASSES) + 1, np.bincount(of, kinds, CLASSES)
-    member = np.eye(CLASSES)[of]
-    both = member.T @ follows @ member
+    words, numbers = frequent["word"].to_numpy(np.uint64), frequent["n"].to_numpy(float)
+    classes, spelt = of[units(top, words, frequent["group"].to_numpy(np.int64))], of[WORDS + 1 :]
+    both = class_bigrams(known, words, classes)
+    for _ in range(TURNS if len(words) > len(top) else 0):
+        moved = fitting_classes(known, words, classes, top, spelt, both, False).toPandas()
+        classes = classes.copy()
+        classes[look_up(words, moved["word"].to_numpy(np.int64).view(np.uint64))[0]] = moved["class"]
+        both = class_bigrams(known, words, classes)
+    rare = counts.where(~is_frequent).select("word", "n")
+    if v > len(words):
+        rare = stored(rare.join(fitting_classes(known, words, classes, top, spelt, both, True), "word"), "language_model")
+    else:
+        rare = rare.withColumn("class", F.lit(0).cast("long"))
+
+    # Tokens and distinct words of each class. Rare words follow others as their class does.
+    frequent_size = np.bincount(classes, numbers, CLASSES)
+    class_size, class_kinds = frequent_size + 1, np.bincount(classes, minlength=CLASSES).astype(float)
+    for r in rare.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
+        class_size[r["class"]] += r["n"]
+        class_kinds[r["class"]] += r["v"]
+    both *= class_size / np.maximum(frequent_size, 1)
     share = class_size / class_size.sum()
     step = np.log10((both + PRIOR * share) / (both.sum(1, keepdims=True) + PRIOR)) - np.log10(class_size)
     unseen = np.log10(discount * class_kinds + 1)
-    model = spark.sparkContext.broadcast((top, of, step, frequent["word"].to_numpy(np.uint64), frequent["n"].to_numpy(float)))
+    start = int(of[look_up(top, np.array([END]))[0][0]])
+    model = spark.sparkContext.broadcast((words, numbers, classes, spelt, step))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        top, of, step, words_, numbers = model.value
-        start = of[look_up(top, np.array([END]))[0][0]]
+        words, numbers, classes, spelt, step = model.value
         base_log, own_log = np.log10((numbers + 1) / (n + v + 1)), np.log10(np.maximum(numbers - discount, 1e-9))
         for batch in batches:
             rows_ = batch.column(0).to_numpy()
             for first, data, offsets in text_blocks(batch.column(1)):
-                words, group, text = tokens(data, offsets)
-                kind = of[units(top, words, group)]
-                at, common = look_up(words_, words)
+                found, group, text = tokens(data, offsets)
+                at, common = look_up(words, found)
+                kind = known_classes(words, classes, found)
                 m = len(offsets) - 1
                 here = rows_[first : first + m]
-                value = step[np.r_[start, kind[:-1]], kind]
-                if len(words_):
+                new = np.r_[True, text[1:] != text[:-1]][: len(text)]
+                before = np.where(new, start, np.r_[start, kind[:-1]])
+                value, base = np.where(common & (before >= 0), step[before, kind], 0), np.zeros(m)
+                if len(words):
                     value = value + np.where(common, own_log[at], 0)
                     base = np.bincount(text, np.where(common, base_log[at], 0), m)
-                else:
-                    base = np.zeros(m)
+                none = pa.array(np.full(m, -1))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(here), batch.column(2)[first : first + m], pa.array(~here), pa.array(np.full(m, -1)), pa.array(np.bincount(text, minlength=m)), pa.array(np.bincount(text, common, m).astype(np.int64)), pa.array(base), pa.array(np.bincount(text, value, m))], names)
+                    [pa.array(here), batch.column(2)[first : first + m], pa.array(~here), none, none, none, none, pa.array(np.bincount(text, minlength=m)), pa.array(np.bincount(text, common, m).astype(np.int64)), pa.array(base), pa.array(np.bincount(text, value, m))], names)
+                # Words whose class is joined, with their place and the classes beside them.
                 rare = np.flatnonzero(~common)
+                after = np.where(np.r_[new[1:], True], -1, np.r_[kind[1:], -1])
                 none, zero = pa.array(np.zeros(len(rare), np.int64)), pa.array(np.zeros(len(rare)))
-                yield pa.RecordBatch.from_arrays([pa.array(here[text[rare]]), pa.nulls(len(rare), batch.column(2).type), pa.array(words[rare].view(np.int64)), pa.array(kind[rare]), none, none, zero, zero], names)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(here[text[rare]]), pa.nulls(len(rare), batch.column(2).type), pa.array(found[rare].view(np.int64)), pa.array(rare), pa.array(before[rare]), pa.array(after[rare]), pa.array(spelt[group[rare]]), none, none, zero, zero], names)
 
-    names = ["row", "id", "word", "class", "n_tokens", "n_known", "base_score", "score"]
+    names = ["row", "id", "word", "place", "before", "after", "spelt", "n_tokens", "n_known", "base_score", "score"]
     numbered = rows.withColumn("row", F.monotonically_increasing_id())
     id_type = rows.schema["id"].dataType.simpleString()
-    parts = numbered.select("row", "text", "id").mapInArrow(score, f"row long, id {id_type}, word long, class long, n_tokens long, n_known long, base_score double, score double")
-    rare = counts.where(F.col("n") * FREQUENT <= n).select("word", "n")
-    parts = parts.join(rare, "word", "left")
-    is_word, seen = F.col("class") >= 0, F.coalesce("n", F.lit(0))
-    unseen_of = F.get(F.array(*map(F.lit, unseen.tolist())), F.col("class").cast("int"))
+    parts = numbered.select("row", "text", "id").mapInArrow(score, f"row long, id {id_type}, word long, place long, before long, after long, spelt long, n_tokens long, n_known long, base_score double, score double")
+    parts = parts.join(rare, "word", "left").withColumn("class", F.coalesce("class", "spelt"))
+    parts = parts.withColumn("last", F.lag("class").over(Window.partitionBy("row").orderBy("place")))
+    is_word, seen = F.col("place") >= 0, F.coalesce("n", F.lit(0))
+    at = lambda values, i: F.get(F.array(*map(F.lit, values)), i.cast("int"))
+    steps = step.ravel().tolist()
+    into = at(steps, F.when(F.col("before") >= 0, F.col("before")).otherwise(F.col("last")) * CLASSES + F.col("class"))
+    out = F.when(F.col("after") >= 0, at(steps, F.col("class") * CLASSES + F.col("after"))).otherwise(0.0)
+    own = F.when(seen > 0, F.log10(seen - discount)).otherwise(at(unseen.tolist(), F.col("class")))
     sums = parts.groupBy("row").agg(
         F.max("id").alias("id"),
         F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.col("n_known") + F.when(is_word & (seen > 0), 1).otherwise(0)).alias("n_known"),
         F.sum(F.col("base_score") + F.when(is_word, F.log10((seen + 1) / F.lit(float(n + v + 1)))).otherwise(0.0)).alias("base_score"),
-        F.sum(F.col("score") + F.when(is_word, F.when(seen > 0, F.log10(seen - discount)).otherwise(unseen_of)).otherwise(0.0)).alias("score"),
+        F.sum(F.col("score") + F.when(is_word, into + out + own).otherwise(0.0)).alias("score"),
     )
     return sums.select(
         F.col("id").alias(id_column), (remainder(F.col("id"), folds) == held_out).alias("held_out"), "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score")

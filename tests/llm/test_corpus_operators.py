@@ -189,6 +189,18 @@ def test_language_model_beats_single_words(docs, empty):
     assert language_model.score_texts(empty).count() == 0
 
 
+@pytest.mark.parametrize("frequent", [1 << 20, 8000])
+def test_language_model_places_words_by_context(spark, monkeypatch, frequent):
+    # Two kinds of words take turns; all end alike, and most are too rare to be clustered one by one.
+    monkeypatch.setattr(language_model, "FREQUENT", frequent)
+    rng = random.Random(4)
+    pick = lambda kind: f"{kind}{int(1500 * rng.random() ** 2)}xx"
+    rows = [(i, " ".join(pick("ab"[j % 2]) for j in range(200))) for i in range(400)]
+    held = [r for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.held_out]
+    gain = sum(r.score - r.base_score for r in held) / sum(r.n_tokens for r in held)
+    assert gain > 0.2
+
+
 def test_languages_of_held_out_texts(docs, empty):
     truth = {r[0]: r[2] for r in corpus() if 5 <= r[0] < 240}
     rows = same_rows(languages.identify_languages(docs))
