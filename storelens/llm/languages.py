@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm.tables import bounded_sample, remainder, table
-from storelens.llm.text import LOWER, text_blocks
+from storelens.llm.text import LOWER, spread_pieces, text_blocks
 
 BUCKETS = 1 << 15
 LONGEST = 3
 #: Texts scored at once.
 BATCH = 64
-#: The sample that the model is fitted on: texts for each language, and the longest taken (in characters).
+#: The sample that the model is fitted on: texts for each language, and how much is taken of each (in characters).
 SAMPLE, SAMPLE_LENGTH, LANDMARKS = 300, 20_000, 48
 RIDGE = 1e-4
 #: How fast the score nears 1 as the best language leads.
@@ -82,8 +82,8 @@ def identify_languages(docs: DataFrame, folds: int = 4, held_out: int = 2, id_co
     """
     spark = docs.sparkSession
     rows = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"), docs[lang_column].alias("lang"))
-    known = rows.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.length("text") <= SAMPLE_LENGTH) & (remainder(F.col("id"), folds) != held_out))
-    sample = bounded_sample(known, "lang", SAMPLE, "id").select("text", "lang", "id").toPandas().sort_values(["id", "text"])
+    known = rows.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (remainder(F.col("id"), folds) != held_out))
+    sample = bounded_sample(known, "lang", SAMPLE, "id").select(spread_pieces(F.col("text"), SAMPLE_LENGTH).alias("text"), "lang", "id").toPandas().sort_values(["id", "text"])
     names, weights = fit_languages(sample["text"].tolist(), sample["lang"].tolist())
     model = spark.sparkContext.broadcast(weights)
 

@@ -11,6 +11,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -47,6 +49,13 @@ def text_blocks(column: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tupl
         row = stop
 
 
+def spread_pieces(text: Column, most: int, pieces: int = 10) -> Column:
+    """A text of at most ``most`` characters as it is; of a longer one, pieces from its start to its end."""
+    size = most // pieces - 1
+    piece = lambda i: F.substr(text, (i * (F.length(text) - size) / (pieces - 1)).cast("int") + 1, F.lit(size))
+    return F.when(F.length(text) <= most, text).otherwise(F.array_join(F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)), piece), " "))
+
+
 def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and row of every run of characters other than white space."""
     inside = np.zeros(len(data) + 2, bool)

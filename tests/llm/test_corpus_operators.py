@@ -210,6 +210,13 @@ def test_languages_of_held_out_texts(docs, empty):
     assert languages.identify_languages(empty).count() == 0
 
 
+def test_language_with_only_long_texts_is_learnt(spark):
+    words = {"en": "the king sings ", "de": "der Junge schreibt "}
+    rows = [(i, words[x] * (2000 if x == "de" else 20), x) for i in range(40) for x in ["en", "de"][i % 2 : i % 2 + 1]]
+    got = languages.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r.doc_id: r.lang_pred for r in got} == {i: x for i, _, x in rows}
+
+
 def test_toxic_words_are_found_when_misspelt(spark, labels, empty):
     rng = random.Random(2)
     plain = [f"{a}{b}" for a in ("ser", "lon", "mat", "vir") for b in ("ata", "ine", "oro", "ulu")]
