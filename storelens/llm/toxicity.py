@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm.tables import bounded_sample, remainder, table
-from storelens.llm.text import LOWER, text_blocks
+from storelens.llm.text import LOWER, spread_pieces, text_blocks
 
 BUCKETS, DIMENSIONS = 1 << 17, 8
 LENGTHS = (3, 4, 5)
 PASSAGE_WORDS = 6
 #: Neutral vectors that join every average, so that a few letters alone decide little.
 NEUTRAL = 20
-#: The sample that the model is fitted on: documents for each label, and the longest taken (in characters).
+#: The sample that the model is fitted on: documents for each label, and how much is taken of each (in characters).
 SAMPLE, SAMPLE_LENGTH = 1200, 3000
 WARM_UP, STEPS, RATE = 10, 50, 0.3
 THRESHOLD = 0.3
@@ -133,8 +133,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out:
     rows = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
     known = labels.where("toxic is not null").select(F.col("doc_id").alias("labelled"), F.col("toxic").cast("int").alias("toxic"))
     known = bounded_sample(known.where(remainder(F.col("labelled"), folds) != held_out), "toxic", SAMPLE, "labelled")
-    short = rows.where(F.length("text") <= SAMPLE_LENGTH)
-    sample = short.join(F.broadcast(known), F.col("id") == F.col("labelled")).select("id", "text", "toxic").toPandas().sort_values(["id", "text"])
+    sample = rows.where("text is not null").join(F.broadcast(known), F.col("id") == F.col("labelled")).select("id", spread_pieces(F.col("text"), SAMPLE_LENGTH).alias("text"), "toxic").toPandas().sort_values(["id", "text"])
     model = docs.sparkSession.sparkContext.broadcast(fit_toxicity(sample["text"].tolist(), sample["toxic"].tolist()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -228,6 +228,12 @@ def test_toxic_words_are_found_when_misspelt(spark, labels, empty):
     assert toxicity.score_toxicity(empty, labels).count() == 0
 
 
+def test_toxicity_is_learnt_from_long_texts(spark, labels):
+    rows = [(i, "serata lonine matoro virulu " * 150 + "horribleword " * 150 * (i % 7 == 0)) for i in range(5, 240)]
+    got = toxicity.score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), labels).collect()
+    assert all(r.predicted == (r.doc_id % 7 == 0) for r in got)
+
+
 def test_personal_data_by_form_and_context(spark, empty):
     rng = random.Random(5)
     rows = [(i, f"{rng.choice('abcdef')}{i} call me at +1 555 010 {1000 + i} today") for i in range(60)]
