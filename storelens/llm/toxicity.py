@@ -35,8 +35,11 @@ _IN_WORD = np.zeros(256, bool)
 _IN_WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
-def passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Padded lower-case bytes (0 between words), and start and text of each passage in them."""
+def passages(data: np.ndarray, offsets: np.ndarray, step: int = PASSAGE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Padded lower-case bytes (0 between words), and start and text of each passage in them.
+
+    A passage starts at every ``step``-th word of a text.
+    """
     texts = len(offsets) - 1
     padded = np.zeros(len(data) + texts + 1, np.uint8)
     place = np.arange(len(data)) + np.repeat(np.arange(1, texts + 1), np.diff(offsets))
@@ -44,7 +47,7 @@ def passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     starts = np.flatnonzero((padded[1:] > 0) & (padded[:-1] == 0))  # the gap before each word
     text = np.searchsorted(offsets[:-1] + np.arange(texts), starts, "right") - 1
     first = np.searchsorted(text, np.arange(texts))
-    chosen = (np.arange(len(starts)) - first[text]) % PASSAGE_WORDS == 0
+    chosen = (np.arange(len(starts)) - first[text]) % step == 0
     return padded, starts[chosen], text[chosen]
 
 
@@ -110,16 +113,23 @@ def fit_toxicity(texts: list[str], labels: list[int], seed: int = 5) -> tuple[np
 
 
 def toxic_scores(data: np.ndarray, offsets: np.ndarray, pulls: np.ndarray, bias: float) -> np.ndarray:
-    """The chance that each text of a block is toxic."""
-    padded, starts, text = passages(data, offsets)
+    """The chance that each text of a block is toxic.
+
+    Passages start at every word, so a phrase counts the same wherever it stands.
+    """
+    padded, starts, text = passages(data, offsets, 1)
     best = np.full(len(offsets) - 1, -np.inf)
     if len(starts):
         total, number = np.zeros(len(padded)), np.zeros(len(padded), np.int64)
         for bucket, valid in subwords(padded):
             total[: len(bucket)] += np.where(valid, pulls[bucket], 0)
             number[: len(bucket)] += valid
-        logits = np.add.reduceat(total, starts) / (np.add.reduceat(number, starts) + NEUTRAL)
-        np.maximum.at(best, text, logits)
+        word, last = np.arange(len(starts)), np.searchsorted(text, text, "right")
+        whole = (word + PASSAGE_WORDS <= last) | (word == np.searchsorted(text, text))
+        begin, end = starts[whole], np.r_[starts, len(padded)][np.minimum(word + PASSAGE_WORDS, last)[whole]]
+        total, number = np.r_[0, np.cumsum(total)], np.r_[0, np.cumsum(number)]
+        logits = (total[end] - total[begin]) / (number[end] - number[begin] + NEUTRAL)
+        np.maximum.at(best, text[whole], logits)
     best[np.isinf(best)] = min(0.0, float(best[np.isfinite(best)].min(initial=0)))
     return 1 / (1 + np.exp(-np.clip(best + bias, -50, 50)))
 

@@ -234,6 +234,13 @@ def test_toxicity_is_learnt_from_long_texts(spark, labels):
     assert all(r.predicted == (r.doc_id % 7 == 0) for r in got)
 
 
+def test_toxic_phrase_counts_the_same_at_every_place():
+    pulls = np.random.default_rng(3).normal(0, 1, toxicity.BUCKETS)
+    texts = ["plain " * i + "some quite horrible words " + "plain " * (30 - i) for i in range(6, 18)]
+    data, offsets = np.frombuffer("".join(texts).encode(), np.uint8), np.r_[0, np.cumsum([len(t) for t in texts])]
+    assert np.ptp(toxicity.toxic_scores(data, offsets, pulls, 0.0)) < 1e-9
+
+
 def test_personal_data_by_form_and_context(spark, empty):
     rng = random.Random(5)
     rows = [(i, f"{rng.choice('abcdef')}{i} call me at +1 555 010 {1000 + i} today") for i in range(60)]
