@@ -10,7 +10,9 @@ windows still open at the end of the partitions are merged in a second step.
 from __future__ import annotations
 
 import os
+import sys
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 
@@ -47,6 +49,14 @@ BYTE_LETTERS = _byte_letters()
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}\x09-\x0d\x20\x85\xa0]+")
 
 
+def token_bytes(ids: list[int]) -> bytes:
+    """Token ids as little-endian unsigned 32-bit numbers."""
+    packed = array("I", ids)
+    if sys.byteorder == "big":
+        packed.byteswap()
+    return packed.tobytes()
+
+
 class PartEncoder(dict):
     """Token ids, as little-endian bytes, of the parts that merges stay within."""
 
@@ -56,7 +66,7 @@ class PartEncoder(dict):
 
     def __missing__(self, part: str) -> bytes:
         letters = part.encode().decode("latin-1").translate(BYTE_LETTERS)
-        ids = np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes()
+        ids = token_bytes([t.id for t in self.model.tokenize(letters)])
         if len(part) < 100:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -82,9 +92,12 @@ class WordEncoder(dict):
 
     def __missing__(self, word: str) -> bytes:
         if "<|" not in word and (word.isascii() or max(word) < "\u0250"):
-            ids = b"".join(map(self.parts.__getitem__, PARTS.findall(word.lower())))
+            lower = word.lower()
+            stem = lower.rstrip(".,")
+            parts = [stem, lower[len(stem) :]] if stem.isalpha() else PARTS.findall(lower)
+            ids = b"".join(map(self.parts.__getitem__, parts))
         else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = token_bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
         if len(word) < 100:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -92,7 +105,7 @@ class WordEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.split(" ")))
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 _encoders: dict[int, WordEncoder] = {}
