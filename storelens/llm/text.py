@@ -56,10 +56,10 @@ def spread_pieces(text: Column, most: int, pieces: int = 10) -> Column:
     return F.when(F.length(text) <= most, text).otherwise(F.array_join(F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)), piece), " "))
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and row of every run of characters other than white space."""
+def word_bounds(data: np.ndarray, offsets: np.ndarray, outside: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and row of every run of bytes other than those ``outside`` (white space by default)."""
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~WHITE_SPACE[data]
+    inside[1:-1] = ~outside[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     starts = np.flatnonzero(inside[1:] & (edge | ~inside[:-1]))
