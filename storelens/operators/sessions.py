@@ -15,14 +15,44 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions import PAGEVIEW_ID, SESSION_ID, page, tag, ts
+from storelens.sources.tables import DAY
 
 When = str | date | datetime
 
 
+def time_filter(
+    df: DataFrame,
+    before: When | None = None,
+    start: When | None = None,
+    end: When | None = None,
+    end_inclusive: bool = True,
+) -> Column:
+    """Condition on ``created_at`` with an exclusive bound ``before``, and bounds ``start`` and ``end``.
+
+    It compares the bare column with typed literals, so that it reaches the Parquet scan.
+    Where a table is split by day, it also bounds the day, so that files of other days
+    are not read.
+    """
+    split = DAY in df.columns
+    at, day = F.col("created_at"), F.col(DAY)
+    cond = F.lit(True)
+    if start is not None:
+        cond &= at >= ts(start)
+        if split:
+            cond &= day >= F.to_date(ts(start))
+    for bound, inclusive in ((before, False), (end, end_inclusive)):
+        if bound is not None:
+            cond &= (at <= ts(bound)) if inclusive else (at < ts(bound))
+            if split:
+                last = ts(bound) if inclusive else ts(bound) - F.expr("INTERVAL '0.000001' SECOND")
+                cond &= day <= F.to_date(last)
+    return cond
+
+
 def segment(
     sessions: DataFrame,
     source: str | None = None,
@@ -37,17 +67,9 @@ def segment(
     ``source`` and ``campaign`` are compared after trimming and lower-casing,
     because tags are typed by hand. ``before`` is an exclusive upper bound,
     ``start`` an inclusive lower bound, and ``end`` an upper bound that is
-    inclusive unless ``end_inclusive`` is false. Time bounds compare the bare
-    column with a typed literal so that they reach the Parquet scan.
+    inclusive unless ``end_inclusive`` is false (see :func:`time_filter`).
     """
-    cond = F.lit(True)
-    at = F.col("created_at")
-    if before is not None:
-        cond &= at < ts(before)
-    if start is not None:
-        cond &= at >= ts(start)
-    if end is not None:
-        cond &= (at <= ts(end)) if end_inclusive else (at < ts(end))
+    cond = time_filter(sessions, before, start, end, end_inclusive)
     if source is not None:
         cond &= tag("utm_source") == F.lit(source.lower())
     if campaign is not None:
@@ -166,7 +188,7 @@ def page_views(pageviews: DataFrame, pages: Iterable[str] | None = None, before:
     """
     out = pageviews
     if before is not None:
-        out = out.filter(F.col("created_at") < ts(before))
+        out = out.filter(time_filter(out, before))
     if pages is None:
         # Nothing to filter on the page: normalise after de-duplication, so
         # the page string is neither computed map-side nor shuffled.

@@ -28,14 +28,20 @@ class Query:
     several of them can compute the measures once.
     """
 
-    def __init__(self, fn: Callable[[WebTables], DataFrame], on_measures: Callable[[DataFrame], DataFrame] | None = None):
+    def __init__(
+        self,
+        fn: Callable[[WebTables], DataFrame],
+        on_measures: Callable[[DataFrame], DataFrame] | None = None,
+        further: Sequence[str] = (),
+    ):
         functools.update_wrapper(self, on_measures or fn)
         self.name = (on_measures or fn).__name__
         self.on = fn
         self.on_measures = on_measures
+        self.further = further
 
     def __call__(self, spark: SparkSession, location: str) -> DataFrame:
-        return self.on(load(spark, location))
+        return self.on(load(spark, location, *self.further))
 
     @property
     def reference_sql(self) -> str | None:
@@ -47,6 +53,11 @@ def query(fn: Callable[[WebTables], DataFrame]) -> Query:
     return Query(fn)
 
 
+def query_with(*further: str) -> Callable[[Callable[[WebTables], DataFrame]], Query]:
+    """Declare a query that also reads ``further`` tables, such as the visitors."""
+    return lambda fn: Query(fn, further=further)
+
+
 def board_measures(t: WebTables, parts: Sequence[str] | None = None) -> DataFrame:
     """The session measures of the board reports: all sessions, monitored
     pages, and billing views before the report cutoff (all parts by default)."""

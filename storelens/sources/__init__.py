@@ -1,12 +1,15 @@
 """Reading the shop tables, validating them and writing cleaned copies."""
 
 from storelens.sources.tables import (
+    ITEMS,
     NEVER_NULL,
     ORDERS,
     PAGEVIEWS,
+    REFUNDS,
     SCHEMAS,
     SESSIONS,
     TABLE_NAMES,
+    VISITORS,
     SchemaMismatch,
     WebTables,
     check_schema,
@@ -16,12 +19,15 @@ from storelens.sources.tables import (
 )
 
 __all__ = [
+    "ITEMS",
     "NEVER_NULL",
     "ORDERS",
     "PAGEVIEWS",
+    "REFUNDS",
     "SCHEMAS",
     "SESSIONS",
     "TABLE_NAMES",
+    "VISITORS",
     "SchemaMismatch",
     "WebTables",
     "check_schema",

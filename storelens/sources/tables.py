@@ -1,9 +1,12 @@
-"""The three raw tables of the shop: declared schemas and loading.
+"""The tables of the shop: declared schemas and loading.
 
 A location is a folder holding ``website_sessions.parquet``,
 ``website_pageviews.parquet`` and ``website_orders.parquet`` (each a Parquet
-file or folder). Loading is lazy: nothing is read until an action runs, so
-Catalyst can prune columns and push filters into each scan.
+file or folder), and for some reports the visitor, order item and refund
+tables. Or it is ``schema:NAME``, naming a schema of the catalog that holds the
+tables split by day (see :mod:`storelens.sources.published`). Loading is lazy:
+nothing is read until an action runs, so Catalyst can prune columns and push
+filters into each scan.
 """
 
 from __future__ import annotations
@@ -16,8 +19,17 @@ from pyspark.sql import types as T
 SESSIONS = "website_sessions"
 PAGEVIEWS = "website_pageviews"
 ORDERS = "website_orders"
+VISITORS = "website_session_visitors"
+ITEMS = "website_order_items"
+REFUNDS = "website_refunds"
+#: The tables that every report may read; the others are loaded where a report names them.
 TABLE_NAMES = (SESSIONS, PAGEVIEWS, ORDERS)
 
+#: Start of a location that names a schema of the catalog.
+SCHEMA_PREFIX = "schema:"
+#: Date of a row's ``created_at``, by which published tables are split.
+DAY = "day"
+
 SCHEMAS: dict[str, T.StructType] = {
     SESSIONS: T.StructType(
         [
@@ -47,6 +59,28 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("cogs_usd", T.DecimalType(12, 2)),
         ]
     ),
+    VISITORS: T.StructType(
+        [
+            T.StructField("website_session_id", T.LongType()),
+            T.StructField("visitor_id", T.LongType()),
+        ]
+    ),
+    ITEMS: T.StructType(
+        [
+            T.StructField("order_item_id", T.LongType()),
+            T.StructField("order_id", T.LongType()),
+            T.StructField("product_name", T.StringType()),
+            T.StructField("price_usd", T.DecimalType(12, 2)),
+        ]
+    ),
+    REFUNDS: T.StructType(
+        [
+            T.StructField("refund_id", T.LongType()),
+            T.StructField("created_at", T.TimestampNTZType()),
+            T.StructField("order_item_id", T.LongType()),
+            T.StructField("refund_usd", T.DecimalType(12, 2)),
+        ]
+    ),
 }
 
 # Columns that the tracker and the order system always fill.
@@ -63,11 +97,18 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True)
 class WebTables:
-    """The three shop tables as lazy DataFrames."""
+    """The shop tables as lazy DataFrames; the last three only where a report asks for them."""
 
     sessions: DataFrame
     pageviews: DataFrame
     orders: DataFrame
+    visitors: DataFrame | None = None
+    items: DataFrame | None = None
+    refunds: DataFrame | None = None
+
+
+#: Field of :class:`WebTables` for each further table.
+FURTHER_TABLES = {VISITORS: "visitors", ITEMS: "items", REFUNDS: "refunds"}
 
 
 def table_path(location: str, name: str) -> str:
@@ -93,10 +134,18 @@ def check_schema(name: str, df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read one table and check it against its declared schema."""
+    """Read one table and check it against its declared schema.
+
+    Tables of a schema keep their ``day`` column, so that time filters can skip days.
+    """
+    if location.startswith(SCHEMA_PREFIX):
+        df = spark.table(f"{location.removeprefix(SCHEMA_PREFIX)}.{name}")
+        check_schema(name, df)
+        return df.select(*SCHEMAS[name].fieldNames(), *(c for c in df.columns if c == DAY))
     return check_schema(name, spark.read.parquet(table_path(location, name)))
 
 
-def load(spark: SparkSession, location: str) -> WebTables:
-    """Load the three tables of a location, schema-checked."""
-    return WebTables(*(read_table(spark, location, n) for n in TABLE_NAMES))
+def load(spark: SparkSession, location: str, *further: str) -> WebTables:
+    """Load the three main tables of a location and any ``further`` ones, schema-checked."""
+    more = {FURTHER_TABLES[n]: read_table(spark, location, n) for n in further}
+    return WebTables(*(read_table(spark, location, n) for n in TABLE_NAMES), **more)
