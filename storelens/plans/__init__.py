@@ -6,7 +6,7 @@ import importlib
 
 from storelens.plans.base import Query, query, reference_sql, reference_sql_all
 
-MODULES = ("trends", "attribution", "landing", "funnel", "billing", "models")
+MODULES = ("trends", "attribution", "landing", "funnel", "billing", "models", "visitors", "search", "sales")
 
 
 def catalog() -> dict[str, Query]:

@@ -5,16 +5,26 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("website_sessions", "website_pageviews", "website_orders")
+TABLES = (
+    "website_sessions",
+    "website_pageviews",
+    "website_orders",
+    "website_session_visitors",
+    "website_order_items",
+    "website_refunds",
+)
 
 
 def duck(location: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in TABLES:
+        if not os.path.exists(f"{location}/{name}.parquet"):
+            continue
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{location}/{name}.parquet')")
     return con
 
