@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.functions import SESSION_ID, channel, page, ratio, year_month
-from storelens.operators.sessions import attach
+from storelens.functions import SESSION_ID, channel, page, ratio, ts, year_month
+from storelens.operators.returning import expected_visits, fit_returning, still_active
+from storelens.operators.sessions import When, attach, time_filter
 from storelens.operators.trends import MONEY
 from storelens.operators.visits import VISITOR, moment, visits, with_later_shares
 from storelens.plans.base import query_with
 from storelens.plans.params import DEPTH_STEPS
 from storelens.runtime import run_dir
-from storelens.sources import VISITORS, WebTables
+from storelens.sources import ITEMS, REFUNDS, VISITORS, WebTables
 
 
 def _money(c: F.Column) -> F.Column:
@@ -127,3 +128,63 @@ def abandoned_cart_audience_table(spark: SparkSession, location: str) -> DataFra
     from storelens.plans.facts import write_report
 
     return write_report(spark, abandoned_cart_audience, location, f"{run_dir(spark, 'abandoned_cart_audience')}/audience")
+
+
+#: Days that the visitor forecast looks ahead.
+FORECAST_DAYS = 90
+#: A visitor's own spending per visit counts as much as the shop's average after so many visits.
+PRIOR_VISITS = 20
+
+
+def visitor_history(t: WebTables, until: When) -> DataFrame:
+    """One row per visitor: visits, orders and revenue net of refunds, all before ``until``."""
+    paid_back = t.refunds.filter(time_filter(t.refunds, until)).select("refund_id", "order_item_id", "refund_usd").distinct()
+    paid_back = paid_back.groupBy("order_item_id").agg(F.sum("refund_usd").alias("refunded")).join(t.items, "order_item_id")
+    paid_back = paid_back.groupBy("order_id").agg(F.sum("refunded").alias("refunded"))
+    net = F.col("price_usd") - F.coalesce("refunded", F.lit(0))
+    orders = t.orders.filter(time_filter(t.orders, until)).join(paid_back, "order_id", "left").withColumn("price_usd", net)
+    v = visits(t.sessions.filter(time_filter(t.sessions, until)), t.visitors, orders).filter(F.col(VISITOR).isNotNull())
+    days = lambda a, b: (F.unix_seconds(F.to_timestamp(a)) - F.unix_seconds(F.to_timestamp(b))) / 86400
+    per_visitor = v.groupBy(VISITOR).agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.sum("orders").alias("orders"),
+        _money(F.sum("revenue")).alias("net_revenue"),
+        F.min("created_at").alias("first_visit"),
+        F.max("created_at").alias("last_visit"),
+    )
+    return per_visitor.withColumns(
+        {"repeats": F.col("visits") - 1, "recency": days("last_visit", "first_visit"), "age": days(ts(until), "first_visit")}
+    )
+
+
+def forecast_visitor_value(t: WebTables, until: When | None = None, days: int = FORECAST_DAYS) -> DataFrame:
+    """What each visitor will spend, net of refunds, in the ``days`` after ``until`` (by default the last visit).
+
+    Visits to come follow from a model of visits and dropout; a visit is worth the shop's
+    average, drawn towards what the visitor has spent per visit. Rows without a known
+    visitor take no part.
+    """
+    until = until or t.sessions.agg(F.max("created_at")).first()[0]
+    if until is None:
+        until = "1970-01-01"
+    history = visitor_history(t, until)
+    model = fit_returning(history)
+    total = history.agg(F.sum("net_revenue"), F.sum("visits")).first()
+    average = float(total[0] or 0) / (total[1] or 1)
+    worth = (F.col("net_revenue").cast("double") + PRIOR_VISITS * average) / (F.col("visits") + PRIOR_VISITS)
+    return history.select(
+        VISITOR,
+        "visits",
+        "orders",
+        "net_revenue",
+        "last_visit",
+        still_active(model).alias("active_probability"),
+        expected_visits(model, days).alias("expected_visits"),
+        (expected_visits(model, days) * worth).alias("expected_revenue"),
+    )
+
+
+@query_with(VISITORS, ITEMS, REFUNDS)
+def visitor_value_forecast(t: WebTables) -> DataFrame:
+    """Visits and net revenue to expect of each visitor in the next 90 days, to decide whom to win back."""
+    return forecast_visitor_value(t)
