@@ -70,14 +70,16 @@ class VersionedTable:
 
     A batch reads the newest complete version older than itself and writes
     its own version with overwrite, so replaying a batch after a failure
-    gives the same table. Readers take the newest complete version. Versions
-    that this process superseded are removed, keeping the last two so that a
-    replayed batch still finds its predecessor.
+    gives the same table. Readers take the newest complete version, or no
+    rows of ``schema`` while there is none. Versions that this process
+    superseded are removed, keeping the last two so that a replayed batch
+    still finds its predecessor.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, schema: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schema = schema
         self._written: list[int] = []
 
     def _versions(self) -> list[int]:
@@ -100,6 +102,11 @@ class VersionedTable:
         vs = [v for v in self._versions() if before is None or v < before]
         return self.spark.read.parquet(self.path(vs[-1])) if vs else None
 
+    def rows(self) -> DataFrame:
+        """The newest version; without one, an empty table."""
+        found = self.read()
+        return self.spark.createDataFrame([], self.schema) if found is None else found
+
     def write(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(self.path(version))
         self._written.append(version)
@@ -166,6 +173,11 @@ def stream_pageview_dedup(spark: SparkSession, location: str) -> DataFrame:
 # --- Session landing table, upserted ----------------------------------------------
 
 
+SESSION_LANDING = (
+    f"{SESSION_ID} bigint, first_pageview_id bigint, landing_page string, pageviews bigint, last_seen_at timestamp_ntz"
+)
+
+
 def _combine_sessions(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
     part = batch.groupBy(SESSION_ID).agg(
         F.min(PAGEVIEW_ID).alias("first_pageview_id"),
@@ -202,10 +214,10 @@ def upsert_session_landing(
 def stream_session_landing_upsert(spark: SparkSession, location: str) -> DataFrame:
     """Drain the pageview feed of ``location`` into the session landing table and read it."""
     root = run_dir(spark, "stream_session_landing_upsert")
-    table = VersionedTable(spark, f"{root}/table")
+    table = VersionedTable(spark, f"{root}/table", SESSION_LANDING)
     q = upsert_session_landing(feed(spark, table_path(location, PAGEVIEWS), PAGEVIEWS), table, f"{root}/checkpoint")
     _finish([q], Trigger())
-    return table.read().select(SESSION_ID, "first_pageview_id", "landing_page", "pageviews", "last_seen_at")
+    return table.rows().select(SESSION_ID, "first_pageview_id", "landing_page", "pageviews", "last_seen_at")
 
 
 # --- Page activity counts (funnel steps, billing pages) ---------------------------
@@ -217,53 +229,45 @@ def page_activity(
     grain_name: str,
     pages: tuple[str, ...],
     page_name: str,
-    root: str,
+    table: VersionedTable,
+    checkpoint: str,
     trigger: Trigger = Trigger(),
-) -> list[StreamingQuery]:
-    """Distinct views and distinct sessions per (time grain of the view, page).
+) -> StreamingQuery:
+    """Keep ``table`` at the distinct views and sessions per (time grain of the view, page).
 
-    Two complete-mode queries, one de-duplicating pageview ids and one
-    (grain, page, session) triples; their results are small (one row per
-    grain and page) and are rewritten per batch under ``root``.
+    Each view counts as itself and as its session. One de-duplication over both keeps the
+    first of each, so a single query gives both counts, and every batch writes them as one
+    small table: a row per grain and page.
     """
-    spark = pageviews.sparkSession
-    use_rocksdb_state(spark)
+    use_rocksdb_state(pageviews.sparkSession)
     v = pageviews.withColumn(page_name, page("pageview_url")).filter(F.col(page_name).isin(list(pages)))
-    v = v.withColumn(grain_name, grain(F.col("created_at")))
-    views = v.dropDuplicates([PAGEVIEW_ID]).groupBy(grain_name, page_name).agg(F.count(F.lit(1)).alias("views"))
-    sessions = (
-        v.dropDuplicates([grain_name, page_name, SESSION_ID])
+    what = F.create_map(F.lit("view"), F.col(PAGEVIEW_ID), F.lit("session"), F.col(SESSION_ID))
+    seen = v.select(grain(F.col("created_at")).alias(grain_name), page_name, F.explode(what).alias("what", "id"))
+    counts = (
+        seen.dropDuplicates([grain_name, page_name, "what", "id"])
         .groupBy(grain_name, page_name)
-        .agg(F.count(F.lit(1)).alias("sessions"))
+        .agg(F.count_if(F.col("what") == "view").alias("views"), F.count_if(F.col("what") == "session").alias("sessions"))
     )
-    out = []
-    for name, df in (("views", views), ("sessions", sessions)):
-        table = VersionedTable(spark, f"{root}/{name}")
-        w = df.writeStream.outputMode("complete").foreachBatch(replace_with(table))
-        out.append(trigger.apply(w.option("checkpointLocation", f"{root}/checkpoint_{name}")).start())
-    return out
-
-
-def read_page_activity(spark: SparkSession, root: str, grain_name: str, page_name: str) -> DataFrame:
-    views = VersionedTable(spark, f"{root}/views").read()
-    sessions = VersionedTable(spark, f"{root}/sessions").read()
-    return views.join(sessions, [grain_name, page_name], "inner").select(grain_name, page_name, "views", "sessions")
+    w = counts.writeStream.outputMode("complete").foreachBatch(replace_with(table))
+    return trigger.apply(w.option("checkpointLocation", checkpoint)).start()
 
 
 def stream_funnel_step_counts(spark: SparkSession, location: str) -> DataFrame:
     """Daily distinct views and sessions per funnel page, from the pageview feed."""
     root = run_dir(spark, "stream_funnel_step_counts")
     src = feed(spark, table_path(location, PAGEVIEWS), PAGEVIEWS)
-    _finish(page_activity(src, F.to_date, "view_date", MONITORED_PAGES, "page", root), Trigger())
-    return read_page_activity(spark, root, "view_date", "page")
+    table = VersionedTable(spark, f"{root}/counts", "view_date date, page string, views bigint, sessions bigint")
+    _finish([page_activity(src, F.to_date, "view_date", MONITORED_PAGES, "page", table, f"{root}/checkpoint")], Trigger())
+    return table.rows()
 
 
 def stream_billing_exposure_counts(spark: SparkSession, location: str) -> DataFrame:
     """Monthly distinct views and sessions per billing page, from the pageview feed."""
     root = run_dir(spark, "stream_billing_exposure_counts")
     src = feed(spark, table_path(location, PAGEVIEWS), PAGEVIEWS)
-    _finish(page_activity(src, year_month, "year_month", BILLING_PAGES, "billing_page", root), Trigger())
-    return read_page_activity(spark, root, "year_month", "billing_page")
+    table = VersionedTable(spark, f"{root}/counts", "year_month string, billing_page string, views bigint, sessions bigint")
+    _finish([page_activity(src, year_month, "year_month", BILLING_PAGES, "billing_page", table, f"{root}/checkpoint")], Trigger())
+    return table.rows()
 
 
 # --- Orders joined to sessions ------------------------------------------------------
@@ -349,12 +353,9 @@ def monthly_conversion(
 
 
 def read_monthly_conversion(spark: SparkSession, root: str) -> DataFrame:
-    s = VersionedTable(spark, f"{root}/sessions").read()
-    o = VersionedTable(spark, f"{root}/orders").read()
-    out = s if o is None else s.join(o, "year_month", "left")
-    if o is None:
-        out = out.withColumn("orders", F.lit(0).cast("bigint"))
-    out = out.withColumn("orders", F.coalesce("orders", F.lit(0).cast("bigint")))
+    s = VersionedTable(spark, f"{root}/sessions", "year_month string, sessions bigint").rows()
+    o = VersionedTable(spark, f"{root}/orders", "year_month string, orders bigint").rows()
+    out = s.join(o, "year_month", "left").withColumn("orders", F.coalesce("orders", F.lit(0).cast("bigint")))
     return out.select(
         "year_month",
         "sessions",

@@ -84,19 +84,17 @@ def test_page_activity_counts_survive_restart(spark, sf0001, scratch_dir):
     feed_dir = f"{scratch_dir}/pageviews"
     slices = split_feed(spark, sf0001, PAGEVIEWS, feed_dir)
     write_part(slices[0], feed_dir, "part0")
-    root = f"{scratch_dir}/funnel"
+    table = jobs.VersionedTable(spark, f"{scratch_dir}/funnel")
 
     def run():
         src = jobs.feed(spark, feed_dir, PAGEVIEWS, max_files_per_trigger=1)
-        for q in jobs.page_activity(src, F.to_date, "view_date", jobs.MONITORED_PAGES, "page", root):
-            q.awaitTermination()
+        jobs.page_activity(src, F.to_date, "view_date", jobs.MONITORED_PAGES, "page", table, f"{scratch_dir}/ck").awaitTermination()
 
     run()
     write_part(slices[1], feed_dir, "part1")
     write_part(slices[2], feed_dir, "part2")
     run()
-    got = jobs.read_page_activity(spark, root, "view_date", "page")
-    assert_same_rows(rows_of_spark(got), norm(expected(sf0001, "stream_funnel_step_counts")))
+    assert_same_rows(rows_of_spark(table.rows()), norm(expected(sf0001, "stream_funnel_step_counts")))
 
 
 def test_orders_before_sessions_join_and_resume(spark, sf0001, scratch_dir):
@@ -149,3 +147,10 @@ def test_versioned_table_replays_a_batch(spark, scratch_dir):
     merge(b2, 1)
     merge(b2, 1)  # the same batch again after a failure
     assert sorted(tuple(r) for r in t.read().collect()) == [("a", 2), ("b", 1)]
+
+
+def test_feeds_without_rows_give_empty_tables(spark, scratch_dir):
+    for table in (PAGEVIEWS, SESSIONS, ORDERS):
+        os.makedirs(f"{scratch_dir}/{table}.parquet")
+    for job in (jobs.stream_funnel_step_counts, jobs.stream_billing_exposure_counts, jobs.stream_session_landing_upsert, jobs.stream_monthly_conversion):
+        assert job(spark, scratch_dir).count() == 0
