@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.tables import stored, table
+from storelens.llm.tables import maybe_among, stored, table
 
 SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = r"[#*$%&|<>]"
@@ -203,7 +203,8 @@ def good_documents(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     """The rows of ``docs`` that :func:`judge_documents` keeps, with all their columns."""
     columns = docs[id_column].alias("id"), docs[stratum_column].alias("stratum"), docs[text_column].alias("text")
     known = labels.where("quality is not null").select("doc_id")
-    labelled = docs.select(*columns).join(known, F.col("id") == F.col("doc_id"), "left_semi")
+    # Only counts are joined to the labels, never texts; those of few other documents are taken along.
+    labelled = maybe_among(docs.select(*columns), "id", known).where("_maybe")
     cutoffs = fitted_cutoffs(stored(with_counts(labelled, "text").drop("text"), "quality"), labels)
     counted = with_counts(docs.select(F.struct("*").alias("row"), *columns), "text")
     # The row number keeps the optimizer from repeating all counts inside the filter.

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.tables import stored, table
+from storelens.llm.tables import maybe_among, stored, table
 from storelens.llm.text import LOWER, mix, slice_hashes, text_blocks, window_hashes, word_bounds
 
 WORDS = 5
@@ -350,9 +350,15 @@ def distinct_documents(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     Of rows that repeat an id one stays. Rows without an id stay.
     """
-    kept = group_similar(docs, id_column, text_column).where(F.col("component_id") == F.col(id_column)).select(F.col(id_column).alias("_kept")).distinct()
-    chosen = docs.join(kept, docs[id_column] == kept["_kept"], "left_semi").dropDuplicates([id_column])
-    return chosen.unionByName(docs.where(docs[id_column].isNull()))
+    groups = group_similar(docs, id_column, text_column)
+    ids = stored(groups.groupBy(F.col(id_column).alias("_id")).agg(F.min("component_id").alias("_group"), F.count("*").alias("_rows")), "similarity")
+    is_kept = F.col("_group") == F.col("_id")
+    # Most rows surely stay. The texts of the others alone are shuffled to tell which do.
+    marked = maybe_among(docs, id_column, ids.where(~is_kept | (F.col("_rows") > 1)).select("_id"))
+    unsure = marked.where("_maybe").drop("_maybe")
+    kept = ids.where(is_kept).select("_id")
+    chosen = unsure.join(kept, unsure[id_column] == kept["_id"], "left_semi").dropDuplicates([id_column])
+    return marked.where("not _maybe").drop("_maybe").unionByName(chosen)
 
 
 def similar_documents(spark: SparkSession, location: str) -> DataFrame:

@@ -24,6 +24,26 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Bits of the filter that :func:`maybe_among` sends to every task.
+FILTER_BITS = 24
+
+
+def maybe_among(df: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """``df`` with ``_maybe``: false where ``column`` is surely none of the values of ``wanted``.
+
+    The values' hashes are kept as bits of a table of bounded size, so ``df`` is not
+    shuffled. The more values there are, the more others pass too. A null never passes.
+    """
+    value = wanted.columns[0]
+    place = lambda c: F.shiftright(F.xxhash64(c), 6).bitwiseAND(F.lit((1 << FILTER_BITS - 6) - 1))
+    bit = F.expr("shiftleft(1L, cast(_hash & 63 as int))")
+    held = wanted.select(place(value).alias("_place"), F.xxhash64(value).alias("_hash"))
+    held = held.groupBy("_place").agg(F.bit_or(bit).alias("_bits"))
+    marked = df.withColumns({"_place": place(column), "_hash": F.xxhash64(column)}).join(F.broadcast(held), "_place", "left")
+    found = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False)) & F.col(column).isNotNull()
+    return marked.withColumn("_maybe", found).drop("_place", "_hash", "_bits")
+
+
 def remainder(id_column: Column, modulus: int) -> Column:
     """A document's fold: the CRC-32 of its id, as text, modulo ``modulus`` (a null id as empty text)."""
     return F.crc32(F.coalesce(id_column.cast("string"), F.lit("")).cast("binary")) % modulus
