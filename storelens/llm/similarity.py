@@ -107,7 +107,7 @@ def filled_segments(shingles: np.ndarray, band: int) -> int:
 
 
 def segment_keys(shingles: np.ndarray, band: int) -> np.ndarray:
-    """Index keys of a set in a band: one for each segment that it fills; the band is in the last five bits.
+    """Index keys of a set in a band: one for each segment that it fills; the band is in the last six bits.
 
     If it fills no more than the allowed differences, each shingle is a key as well: two
     such sets share one of those.
@@ -122,7 +122,7 @@ def segment_keys(shingles: np.ndarray, band: int) -> np.ndarray:
         keys = np.add.reduceat(spread, first) + segment[first]
         if len(first) <= BANDS[band][1]:
             keys = np.r_[keys, ~spread]
-    return mix(keys + np.uint64(band)) & ~np.uint64(31) | np.uint64(band)
+    return mix(keys + np.uint64(band)) & ~np.uint64(63) | np.uint64(band)
 
 
 def spare_keys(filled: int, band: int) -> int:
@@ -207,7 +207,7 @@ def rarest_keys(shared: DataFrame, sets: DataFrame) -> DataFrame:
         parts = [[c.to_numpy() for c in b.columns] for b in batches]
         if parts:
             key, owner, sharing, spare = (np.concatenate(x) for x in zip(*parts))
-            band = key & 31
+            band = key & 63
             order = np.lexsort((key, -sharing, band, owner))
             key, owner, spare, band = key[order], owner[order], spare[order], band[order]
             first = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (band[1:] != band[:-1])])
@@ -215,7 +215,7 @@ def rarest_keys(shared: DataFrame, sets: DataFrame) -> DataFrame:
             kept = rank >= spare
             yield pa.RecordBatch.from_arrays(_longs(key[kept], owner[kept]), ["key", "owner"])
 
-    spare = F.when(F.col("key").bitwiseAND(F.lit(31)) == F.col("band"), F.col("spare")).otherwise(F.col("spare_below"))
+    spare = F.when(F.col("key").bitwiseAND(F.lit(63)) == F.col("band"), F.col("spare")).otherwise(F.col("spare_below"))
     rows = shared.join(sets, "owner").select("key", "owner", "sharing", spare.cast("long").alias("spare"))
     return rows.repartition("owner").mapInArrow(rare, "key long, owner long")
 
