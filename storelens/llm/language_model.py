@@ -7,6 +7,9 @@ Then every other word moves to the class that fits best between the classes that
 before and after it in the texts. The probability of a word is that of its class after the class before, times that of the word
 within its class. Counts of all training texts enter the model. Those of frequent words
 are sent to every task (their number is bounded); the others are joined.
+
+Texts are read twice, to count the words and to write every text as word numbers. All
+later passes read those numbers.
 """
 
 from __future__ import annotations
@@ -53,12 +56,6 @@ def look_up(keys: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, keys[at] == words
 
 
-def units(top: np.ndarray, words: np.ndarray, group: np.ndarray) -> np.ndarray:
-    """What is clustered for each word: itself, or its group."""
-    at, own = look_up(top, words)
-    return np.where(own, at, WORDS + 1 + group)
-
-
 def word_counts(rows: DataFrame) -> DataFrame:
     """(word, group, n) over all texts."""
 
@@ -72,26 +69,73 @@ def word_counts(rows: DataFrame) -> DataFrame:
     return rows.select("text").mapInArrow(count, "word long, group long, n long").groupBy("word").agg(F.min("group").alias("group"), F.sum("n").alias("n"))
 
 
-def unit_bigrams(rows: DataFrame, top: np.ndarray) -> np.ndarray:
-    """How often each unit follows each other one; the start of a text follows an end."""
-    end = int(look_up(top, np.array([END]))[0][0]) if len(top) else 0
+def coded(rows: DataFrame, words: np.ndarray, numbers: np.ndarray) -> DataFrame:
+    """``rows`` with ``codes`` and ``rare`` for ``text``, both as little-endian bytes.
+
+    A word among ``words`` (sorted) has its number as code, another one -1 less its
+    spelling group; ``rare`` has the hashes of those others.
+    """
+    model = rows.sparkSession.sparkContext.broadcast((words, numbers.astype(np.int32)))
+
+    def slices(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+        size = values.dtype.itemsize
+        return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends * size), pa.py_buffer(values.tobytes())]).cast(pa.binary())
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, numbers = model.value
+        for batch in batches:
+            for first, data, offsets in text_blocks(batch.column(0)):
+                found, group, text = tokens(data, offsets)
+                at, common = look_up(words, found)
+                codes = (-1 - group).astype(np.int32)
+                codes[common] = numbers[at[common]]
+                texts = np.arange(len(offsets))
+                columns = [slices(codes, np.searchsorted(text, texts)), slices(found[~common], np.searchsorted(text[~common], texts))]
+                others = [c[first : first + len(offsets) - 1] for c in batch.columns[1:]]
+                yield pa.RecordBatch.from_arrays([*columns, *others], ["codes", "rare", *batch.schema.names[1:]])
+
+    others = [f"{f.name} {f.dataType.simpleString()}" for f in rows.schema if f.name != "text"]
+    ordered = rows.select("text", *(c for c in rows.columns if c != "text"))
+    return stored(ordered.mapInArrow(code, ", ".join(["codes binary", "rare binary", *others])), "language_model")
+
+
+def coded_blocks(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """First row, codes, their offsets and the hashes of the rare words of blocks of coded texts."""
+    for first, data, offsets in text_blocks(batch.column(0)):
+        rare = next(text_blocks(batch.column(1)[first : first + len(offsets) - 1], 1 << 62))[1]
+        yield first, data.view("<i4").astype(np.int64), offsets // 4, rare.view("<u8").astype(np.uint64)
+
+
+def of_words(values: np.ndarray, codes: np.ndarray, other: np.ndarray | float) -> np.ndarray:
+    """The value of each word with a number, and ``other`` for the rest."""
+    return np.where(codes >= 0, np.r_[values, 0][np.maximum(codes, 0)], other)
+
+
+def bigrams(texts: DataFrame, kinds: np.ndarray, size: int, end: int, groups: int | None = None) -> np.ndarray:
+    """How often words of each kind follow those of each other one; the start of a text follows an end.
+
+    ``kinds`` has the kind of each numbered word. The kind of a rare one is its spelling group
+    after ``groups``; without that, pairs with rare words are left out.
+    """
+    model = texts.sparkSession.sparkContext.broadcast(kinds)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(UNITS * UNITS, np.int64)
+        total = np.zeros(size * size, np.int64)
         for batch in batches:
-            for _, data, offsets in text_blocks(batch.column(0)):
-                words, group, _ = tokens(data, offsets)
-                unit = units(top, words, group)
-                total += np.bincount(np.r_[end, unit[:-1]] * UNITS + unit, minlength=UNITS * UNITS)
+            for _, codes, _, _ in coded_blocks(batch):
+                kind = of_words(model.value, codes, -1 if groups is None else groups - 1 - codes).astype(np.int64)
+                before = np.r_[end, kind[:-1]]
+                both = (kind >= 0) & (before >= 0)
+                total += np.bincount(before[both] * size + kind[both], minlength=size * size)
         pair = np.flatnonzero(total)
         for i in range(0, len(pair), 1 << 16):
             part = pair[i : i + (1 << 16)]
             yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[part])], ["pair", "n"])
 
-    pairs = rows.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(UNITS * UNITS)
+    pairs = texts.select("codes", "rare").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    out = np.zeros(size * size)
     out[pairs["pair"].to_numpy(np.int64)] = pairs["n"]
-    return out.reshape(UNITS, UNITS)
+    return out.reshape(size, size)
 
 
 def exchange_classes(follows: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) -> np.ndarray:
@@ -135,58 +179,31 @@ def exchange_classes(follows: np.ndarray, classes: int = CLASSES, sweeps: int =
     return of
 
 
-def class_bigrams(rows: DataFrame, words: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """How often each class follows each other one, where both words are among ``words`` (sorted)."""
-    model = rows.sparkSession.sparkContext.broadcast((words, classes))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES * CLASSES, np.int64)
-        for batch in batches:
-            for _, data, offsets in text_blocks(batch.column(0)):
-                kind = known_classes(*model.value, tokens(data, offsets)[0])
-                before = np.r_[known_classes(*model.value, np.array([END])), kind[:-1]]
-                both = (kind >= 0) & (before >= 0)
-                total += np.bincount(before[both] * CLASSES + kind[both], minlength=CLASSES * CLASSES)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["pair", "n"])
-
-    pairs = rows.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(CLASSES * CLASSES)
-    out[pairs["pair"].to_numpy(np.int64)] = pairs["n"]
-    return out.reshape(CLASSES, CLASSES)
-
-
-def known_classes(words: np.ndarray, classes: np.ndarray, of: np.ndarray) -> np.ndarray:
-    """The class of each word in ``of``, or -1 if it is not among ``words`` (sorted)."""
-    at, there = look_up(words, of)
-    return np.where(there, classes[at], -1) if len(words) else np.full(len(of), -1)
-
-
-def fitting_classes(rows: DataFrame, words: np.ndarray, classes: np.ndarray, top: np.ndarray, spelt: np.ndarray, both: np.ndarray, rare: bool) -> DataFrame:
+def fitting_classes(texts: DataFrame, classes: np.ndarray, settled: np.ndarray, groups: np.ndarray, spelt: np.ndarray, both: np.ndarray, end: int, rare: bool) -> DataFrame:
     """(word, class) with the class that fits best between each word's neighbours.
 
-    Of all words that are not in ``top``, those among ``words`` are placed, or with
-    ``rare`` all others. Neighbours that are not among ``words`` tell nothing; a word that
-    has only such ones stays in the class of its spelling group, ``spelt``.
+    Places the numbered words that are not ``settled``, or with ``rare`` all others, which
+    are then known by their hashes. Rare neighbours tell nothing; a word that has only such
+    ones stays in the class of its spelling group, ``spelt``.
     """
     share = (both.sum(0) + 1) / (both.sum() + CLASSES)
     follow = np.log((both + PRIOR * share) / (both.sum(1, keepdims=True) + PRIOR) / share)
     fit = np.r_[follow, follow.T, 1e-6 * np.eye(CLASSES)]  # by class before, class after, and spelling
-    model = rows.sparkSession.sparkContext.broadcast((words, classes, top, spelt, fit))
+    model = texts.sparkSession.sparkContext.broadcast((classes, settled, groups, spelt, fit))
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, classes, top, spelt, _ = model.value
-        end = known_classes(words, classes, np.array([END]))
+        classes, settled, groups, spelt, _ = model.value
         for batch in batches:
-            for _, data, offsets in text_blocks(batch.column(0)):
-                found, group, _ = tokens(data, offsets)
-                kind = known_classes(words, classes, found)
-                at = np.flatnonzero((kind < 0) if rare else (kind >= 0) & ~look_up(top, found)[1])
+            for _, codes, _, hashes in coded_blocks(batch):
+                kind = of_words(classes, codes, -1).astype(np.int64)
+                at = np.flatnonzero(codes < 0 if rare else of_words(~settled, codes, False))
+                found, group = (hashes.view(np.int64), -1 - codes[at]) if rare else (codes[at], groups[codes[at]])
                 before, after = np.r_[end, kind[:-1]][at], np.r_[kind[1:], end][at]
-                other = 2 * CLASSES + spelt[group[at]]
-                word, place = np.unique(found[at], return_inverse=True)
+                other = 2 * CLASSES + spelt[group]
+                word, place = np.unique(found, return_inverse=True)
                 code = np.r_[np.where(before < 0, other, before), np.where(after < 0, other, CLASSES + after)]
                 pair, n = np.unique(np.r_[place, place] * len(fit) + code, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(word[pair // len(fit)].view(np.int64)), pa.array(pair % len(fit) + n * len(fit))], ["word", "seen"])
+                yield pa.RecordBatch.from_arrays([pa.array(word[pair // len(fit)]), pa.array(pair % len(fit) + n * len(fit))], ["word", "seen"])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fit = model.value[-1]
@@ -196,7 +213,7 @@ def fitting_classes(rows: DataFrame, words: np.ndarray, classes: np.ndarray, top
             counts = np.bincount(row * len(fit) + seen % len(fit), seen // len(fit), len(batch) * len(fit)).reshape(-1, len(fit))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array((counts @ fit).argmax(1))], ["word", "class"])
 
-    seen = rows.select("text").mapInArrow(contexts, "word long, seen long").groupBy("word").agg(F.collect_list("seen").alias("seen"))
+    seen = texts.select("codes", "rare").mapInArrow(contexts, "word long, seen long").groupBy("word").agg(F.collect_list("seen").alias("seen"))
     return stored(seen.mapInArrow(choose, "word long, class long"), "language_model")
 
 
@@ -218,23 +235,28 @@ def score_texts(docs: DataFrame, folds: int = 7, held_out: int = 2, id_column: s
     is_frequent = (F.col("n") * FREQUENT > n) | (F.col("word") == int(END))
     frequent = counts.where(is_frequent).select("word", "group", "n").toPandas()
     frequent["word"] = frequent["word"].to_numpy(np.int64).view(np.uint64)
-    frequent = frequent.sort_values("word", ignore_index=True)
-    by_count = frequent.sort_values(["n", "word"], ascending=[False, True])
-    top = np.sort(np.unique(np.r_[by_count["word"].to_numpy(np.uint64)[:WORDS], END]))
-    follows = unit_bigrams(known, top)
-    of = exchange_classes(follows)
-
-    words, numbers = frequent["word"].to_numpy(np.uint64), frequent["n"].to_numpy(float)
-    classes, spelt = of[units(top, words, frequent["group"].to_numpy(np.int64))], of[WORDS + 1 :]
-    both = class_bigrams(known, words, classes)
-    for _ in range(TURNS if len(words) > len(top) else 0):
-        moved = fitting_classes(known, words, classes, top, spelt, both, False).toPandas()
+    # Words are numbered from the most frequent one on.
+    frequent = frequent.sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
+    words, numbers, groups = frequent["word"].to_numpy(np.uint64), frequent["n"].to_numpy(float), frequent["group"].to_numpy(np.int64)
+    by_hash = np.argsort(words)
+    texts = coded(rows.withColumn("known", F.coalesce(remainder(F.col("id"), folds) != held_out, F.lit(True))), words[by_hash], by_hash)
+    known = texts.where("known")
+    settled = (np.arange(len(words)) < WORDS) | (words == END)
+    units = np.where(settled, np.cumsum(settled) - 1, WORDS + 1 + groups)
+    last = int(units[words == END][0]) if len(words) else 0
+    of = exchange_classes(bigrams(known, units, UNITS, last, WORDS + 1))
+    start = int(of[last])
+
+    classes, spelt = of[units], of[WORDS + 1 :]
+    both = bigrams(known, classes, CLASSES, start)
+    for _ in range(TURNS if not settled.all() else 0):
+        moved = fitting_classes(known, classes, settled, groups, spelt, both, start, False).toPandas()
         classes = classes.copy()
-        classes[look_up(words, moved["word"].to_numpy(np.int64).view(np.uint64))[0]] = moved["class"]
-        both = class_bigrams(known, words, classes)
+        classes[moved["word"].to_numpy(np.int64)] = moved["class"]
+        both = bigrams(known, classes, CLASSES, start)
     rare = counts.where(~is_frequent).select("word", "n")
     if v > len(words):
-        rare = stored(rare.join(fitting_classes(known, words, classes, top, spelt, both, True), "word"), "language_model")
+        rare = stored(rare.join(fitting_classes(known, classes, settled, groups, spelt, both, start, True), "word"), "language_model")
     else:
         rare = rare.withColumn("class", F.lit(0).cast("long"))
 
@@ -248,40 +270,37 @@ def score_texts(docs: DataFrame, folds: int = 7, held_out: int = 2, id_column: s
     share = class_size / class_size.sum()
     step = np.log10((both + PRIOR * share) / (both.sum(1, keepdims=True) + PRIOR)) - np.log10(class_size)
     unseen = np.log10(discount * class_kinds + 1)
-    start = int(of[look_up(top, np.array([END]))[0][0]])
-    model = spark.sparkContext.broadcast((words, numbers, classes, spelt, step))
+    model = spark.sparkContext.broadcast((numbers, classes, spelt, step))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, numbers, classes, spelt, step = model.value
+        numbers, classes, spelt, step = model.value
         base_log, own_log = np.log10((numbers + 1) / (n + v + 1)), np.log10(np.maximum(numbers - discount, 1e-9))
         for batch in batches:
-            rows_ = batch.column(0).to_numpy()
-            for first, data, offsets in text_blocks(batch.column(1)):
-                found, group, text = tokens(data, offsets)
-                at, common = look_up(words, found)
-                kind = known_classes(words, classes, found)
+            rows_ = batch.column(2).to_numpy()
+            for first, codes, offsets, hashes in coded_blocks(batch):
                 m = len(offsets) - 1
-                here = rows_[first : first + m]
-                new = np.r_[True, text[1:] != text[:-1]][: len(text)]
+                text = np.repeat(np.arange(m), np.diff(offsets))
+                common, kind = codes >= 0, of_words(classes, codes, -1).astype(np.int64)
+                here, ids = rows_[first : first + m], batch.column(3)[first : first + m]
+                new = np.zeros(len(codes), bool)
+                new[offsets[:-1]] = True
                 before = np.where(new, start, np.r_[start, kind[:-1]])
-                value, base = np.where(common & (before >= 0), step[before, kind], 0), np.zeros(m)
-                if len(words):
-                    value = value + np.where(common, own_log[at], 0)
-                    base = np.bincount(text, np.where(common, base_log[at], 0), m)
+                value = np.where(common & (before >= 0), step[before, kind], 0) + of_words(own_log, codes, 0)
+                base = np.bincount(text, of_words(base_log, codes, 0), m)
                 none = pa.array(np.full(m, -1))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(here), batch.column(2)[first : first + m], pa.array(~here), none, none, none, none, pa.array(np.bincount(text, minlength=m)), pa.array(np.bincount(text, common, m).astype(np.int64)), pa.array(base), pa.array(np.bincount(text, value, m))], names)
+                    [pa.array(here), ids, pa.array(~here), none, none, none, none, pa.array(np.diff(offsets)), pa.array(np.bincount(text, common, m).astype(np.int64)), pa.array(base), pa.array(np.bincount(text, value, m))], names)
                 # Words whose class is joined, with their place and the classes beside them.
                 rare = np.flatnonzero(~common)
                 after = np.where(np.r_[new[1:], True], -1, np.r_[kind[1:], -1])
                 none, zero = pa.array(np.zeros(len(rare), np.int64)), pa.array(np.zeros(len(rare)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(here[text[rare]]), pa.nulls(len(rare), batch.column(2).type), pa.array(found[rare].view(np.int64)), pa.array(rare), pa.array(before[rare]), pa.array(after[rare]), pa.array(spelt[group[rare]]), none, none, zero, zero], names)
+                    [pa.array(here[text[rare]]), pa.nulls(len(rare), ids.type), pa.array(hashes.view(np.int64)), pa.array(rare), pa.array(before[rare]), pa.array(after[rare]), pa.array(spelt[-1 - codes[rare]]), none, none, zero, zero], names)
 
     names = ["row", "id", "word", "place", "before", "after", "spelt", "n_tokens", "n_known", "base_score", "score"]
-    numbered = rows.withColumn("row", F.monotonically_increasing_id())
+    numbered = texts.withColumn("row", F.monotonically_increasing_id())
     id_type = rows.schema["id"].dataType.simpleString()
-    parts = numbered.select("row", "text", "id").mapInArrow(score, f"row long, id {id_type}, word long, place long, before long, after long, spelt long, n_tokens long, n_known long, base_score double, score double")
+    parts = numbered.select("codes", "rare", "row", "id").mapInArrow(score, f"row long, id {id_type}, word long, place long, before long, after long, spelt long, n_tokens long, n_known long, base_score double, score double")
     parts = parts.join(rare, "word", "left").withColumn("class", F.coalesce("class", "spelt"))
     parts = parts.withColumn("last", F.lag("class").over(Window.partitionBy("row").orderBy("place")))
     is_word, seen = F.col("place") >= 0, F.coalesce("n", F.lit(0))
