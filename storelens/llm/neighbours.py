@@ -19,7 +19,7 @@ from storelens.llm.tables import table
 #: Components of the vectors searched by one task and of its queries, and the fewest parts.
 PART, BLOCK, FEWEST_PARTS = 1 << 23, 1 << 20, 12
 #: Standard deviations of the estimate within which the true inner product is taken to lie.
-BOUND = 4.0
+BOUND = 1.5
 
 
 def rotation(size: int, seed: int = 11) -> np.ndarray:
@@ -35,6 +35,10 @@ def encode(vectors: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.packbits(turned > 0, axis=1), length, np.abs(turned).sum(1) / np.sqrt(vectors.shape[1])
 
 
+def squared_distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    return ((vectors - query) ** 2).sum(1)
+
+
 def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, most: int) -> tuple[list, list, list]:
     """For each query the ``most`` nearest vectors of other ids, as flat (query, id, distance) lists."""
     size = vectors.shape[1]
@@ -49,9 +53,14 @@ def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
         inner = ((part @ turn).astype(np.float32) @ signs.T) / match
         for q, own, r, estimate in zip(part, query_ids[start : start + 64], reach, inner):
             middle, slack = length**2 + r * r - 2 * length * estimate, 2 * length * r * error
-            kth = min(most, len(ids) - 1)  # one more, as the query itself may be among them
-            chosen = np.flatnonzero((middle - slack <= np.partition(middle + slack, kth)[kth]) & (ids != own))
-            distance = np.sqrt(((vectors[chosen] - q) ** 2).sum(1))
+            middle[ids == own] = np.inf
+            first = min(2 * most, len(ids)) - 1
+            likely = np.argpartition(middle, first)[: first + 1]
+            likely = likely[middle[likely] < np.inf]
+            reached = np.sort(squared_distances(vectors[likely], q))[:most].max(initial=0) if len(likely) >= most else np.inf
+            chosen = np.flatnonzero((middle - slack <= reached) & (middle < np.inf))
+            chosen = np.union1d(chosen, likely)
+            distance = np.sqrt(squared_distances(vectors[chosen], q))
             best = np.lexsort((ids[chosen], distance))[:most]
             found[0].extend([own] * len(best))
             found[1].extend(ids[chosen[best]])
@@ -64,9 +73,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, most: int = 10, id_column: s
 
     ``queries`` has the same columns; a vector of the query's own id is no neighbour.
     Returns ``query_id``, ``rank`` from 1, the neighbour's id and ``score``, the distance;
-    ties go to the smaller id. Vectors that are null, zero, of another length than most
-    or with null or non-finite components take no part. Each task searches one part of
-    the vectors for one block of the queries; both have a fixed size.
+    ties go to the smaller id. Vectors that are null, zero or with null or non-finite
+    components take no part; those of another length than the query are no neighbours.
+    Repeated rows are listed as often as they occur. Other columns are not read. Each task
+    searches one part of the vectors for one block of the queries; both have a bounded size.
     """
 
     def sound(df: DataFrame) -> DataFrame:
@@ -75,11 +85,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, most: int = 10, id_column: s
         return rows.where(F.col("id").isNotNull() & usable)
 
     rows, asked = sound(vectors), sound(queries)
-    sizes = rows.groupBy(F.size("v").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size, total = (sizes["size"], sizes["count"]) if sizes else (0, 0)
-    asked = asked.where(F.size("v") == size)
-    parts = max(FEWEST_PARTS, -(-total * size // PART))
-    blocks = max(1, -(-asked.count() * size // BLOCK))
+    components = lambda df: df.agg(F.coalesce(F.sum(F.size("v")), F.lit(0))).first()[0]
+    parts = max(FEWEST_PARTS, -(-components(rows) // PART))
+    blocks = max(1, -(-components(asked) // BLOCK))
 
     def one_of(number: int) -> Column:
         return F.array(F.pmod(F.xxhash64("id"), F.lit(number)))
@@ -89,9 +97,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, most: int = 10, id_column: s
 
     def dealt(df: DataFrame, part: Column, block: Column, asks: bool) -> DataFrame:
         placed = df.select("id", "v", F.explode(part).alias("part"), block.alias("blocks"))
-        return placed.select("part", F.explode("blocks").alias("block"), "id", "v", F.lit(asks).alias("asks"))
+        return placed.select(F.size("v").alias("size"), "part", F.explode("blocks").alias("block"), "id", "v", F.lit(asks).alias("asks"))
 
-    rows = dealt(rows.where(F.size("v") == size), one_of(parts), every(blocks), False)
+    rows = dealt(rows, one_of(parts), every(blocks), False)
     asked = dealt(asked, every(parts), one_of(blocks), True)
     schema = pa.schema([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.float64())])
 
@@ -99,13 +107,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, most: int = 10, id_column: s
         part = part.combine_chunks()
         asks = part["asks"].to_numpy()
         ids = part["id"].to_numpy()
-        flat = part["v"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(ids), size)
+        flat = part["v"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
         if asks.all() or not asks.any():
             return schema.empty_table()
         found = search(flat[asks], ids[asks], flat[~asks], ids[~asks], most)
         return pa.table([pa.array(x, f.type) for x, f in zip(found, schema)], schema=schema)
 
-    near = rows.unionByName(asked).groupBy("part", "block").applyInArrow(find, "query_id long, id long, score double")
+    near = rows.unionByName(asked).groupBy("size", "part", "block").applyInArrow(find, "query_id long, id long, score double")
     best = near.groupBy("query_id").agg(F.slice(F.sort_array(F.collect_list(F.struct("score", "id"))), 1, most).alias("best"))
     best = best.select("query_id", F.posexplode("best").alias("at", "near"))
     return best.select("query_id", (F.col("at") + 1).alias("rank"), F.col("near.id").alias(id_column), F.col("near.score").alias("score"))
