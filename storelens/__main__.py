@@ -5,6 +5,7 @@
     python -m storelens refresh --location /data/shop --output /out/board
     python -m storelens ingest --location /raw/shop --output /clean/shop
     python -m storelens session-facts --location /clean/shop --output /tables/session_facts
+    python -m storelens publish --location /raw/shop --schema shop
 """
 
 from __future__ import annotations
@@ -24,8 +25,11 @@ def main(argv: list[str] | None = None) -> int:
     for p in (rep, sub.add_parser("refresh", help="write the twelve board reports"),
               sub.add_parser("ingest", help="validate, de-duplicate and quarantine the raw tables"),
               sub.add_parser("session-facts", help="write the wide session table")):
-        p.add_argument("--location", required=True, help="folder holding the three shop tables")
+        p.add_argument("--location", required=True, help="folder holding the shop tables, or schema:NAME")
         p.add_argument("--output", required=True, help="folder to write to (replaced)")
+    pub = sub.add_parser("publish", help="write the cleaned tables in a schema, split by day")
+    pub.add_argument("--location", required=True, help="folder holding the three shop tables")
+    pub.add_argument("--schema", required=True, help="schema to write to (its shop tables are replaced)")
     args = parser.parse_args(argv)
 
     from storelens.plans import catalog
@@ -48,6 +52,10 @@ def main(argv: list[str] | None = None) -> int:
         from storelens.sources.ingest import ingest
 
         ingest(spark, args.location, args.output).show(truncate=False)
+    elif args.command == "publish":
+        from storelens.sources.published import publish
+
+        publish(spark, args.location, args.schema).show(truncate=False)
     elif args.command == "session-facts":
         from storelens.plans.facts import write_session_facts
         from storelens.sources import load
