@@ -9,7 +9,6 @@ batches of presence vectors with the landmarks' n-grams times their weights.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +29,6 @@ RIDGE = 1e-4
 #: How fast the score nears 1 as the best language leads.
 SHARPNESS = 4.0
 NO_LANGUAGE = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def presence(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -90,7 +88,7 @@ def identify_languages(docs: DataFrame, folds: int = 4, held_out: int = 2, id_co
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1)
-            letters = np.array([bool(LETTER.search(x.as_py() or "")) for x in texts], bool)
+            letters = np.array([any(map(str.isalpha, x.as_py() or "")) for x in texts], bool)
             margins = np.concatenate([np.zeros((0, len(names)), np.float32), *(x @ model.value for x in scaled_presence(texts))])
             if names:
                 odds = np.exp(SHARPNESS * (margins - margins.max(1, keepdims=True)))

@@ -210,6 +210,12 @@ def test_languages_of_held_out_texts(docs, empty):
     assert languages.identify_languages(empty).count() == 0
 
 
+def test_texts_of_numbers_and_signs_have_no_language(spark):
+    rows = [(i, "the king sings", "en") for i in range(20)] + [(50, "² ½ 7 ☃ _", "en"), (51, "² é", "en")]
+    got = {r.doc_id: r.lang_pred for r in languages.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert (got[50], got[51]) == ("und", "en")
+
+
 def test_language_with_only_long_texts_is_learnt(spark):
     words = {"en": "the king sings ", "de": "der Junge schreibt "}
     rows = [(i, words[x] * (2000 if x == "de" else 20), x) for i in range(40) for x in ["en", "de"][i % 2 : i % 2 + 1]]
