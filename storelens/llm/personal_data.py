@@ -1,31 +1,45 @@
 """Finding personal data by form, and by the contexts in which it appears.
 
 Well-formed e-mail and IP addresses, card and phone numbers are found by their form.
-They seed a bootstrapped extraction of identifiers whose form is broken or unknown:
-the words around an identifier and its outline make up patterns, patterns and the
-identifiers they occur with form a graph, and scores pass between the two in turns.
-A pattern is as good as the share of known identifiers among those it occurs with,
-and an identifier is as likely as its patterns are good. What scores high enough is
-reported beside the seeds, which always stay.
+They seed a bootstrapped extraction of identifiers whose form is broken, such as
+``ann at host dot example`` or a phone number without its plus sign:
+
+1. The two words before and the two words after each seed are patterns, if several
+   different seeds share them. A pattern is as good as the share of its places in all
+   texts that hold a known identifier.
+2. Whatever stands between a good pattern before it and a good one after it, up to
+   ``WIDEST`` words, is a candidate. Its patterns tell most of its score; how common its
+   form is among the seeds of that kind tells the rest.
+3. Candidates that score high enough count as known wherever they stand between
+   patterns. That makes those patterns better, and so finds more, in a few turns.
+
+The seeds always stay; what is learnt is reported beside them.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm.tables import stored, table
+from storelens.llm.text import LOWER, mix, slice_hashes, text_blocks, word_bounds
 
 KINDS = ("email", "ip", "card", "phone")
-#: Turns of scoring, and the score from which an identifier is reported.
+#: Turns of scoring, and the score from which a candidate is reported.
 TURNS, CONFIDENT = 3, 0.8
-#: Longest identifier learnt from contexts, in characters.
-LONGEST = 64
+#: Different seeds that a pattern needs, and the share of its places that must hold one.
+SUPPORT, GOOD = 5, 0.5
+#: Most words of an identifier learnt from contexts.
+WIDEST = 10
+#: Bits of the filter that tells tasks which patterns to look for.
+FILTER_BITS = 24
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -34,11 +48,17 @@ DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+){0,3}")
 DIGITS = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
-NUMBERED = re.compile(r"[0-9][^\x20\x09-\x0D]*")
-GAPS = " \t\n\x0b\x0c\r"
+SPELT_AT = re.compile(r"[\s(\[{<]at[\s)\]}>]")
+SPELT_DOT = re.compile(r"[\s(\[{<]dot[\s)\]}>]")
+INNER_DOT = re.compile(r"\.[^\W_]")
+#: Signs around a word that are no part of an identifier.
+AROUND = " \t\n\x0b\x0c\r.,;:!?\"'"
+#: Bytes as patterns see them: in lower case, with all digits alike.
+PATTERN_BYTES = LOWER.copy()
+PATTERN_BYTES[48:58] = 48
 
 SPAN = "struct<kind:int,start:int,stop:int>"
-SEEN = "struct<kind:int,start:int,stop:int,instance:string,before:string,after:string>"
+SEED = "struct<kind:int,form:string,instance:long,before:long,after:long>"
 
 
 def luhn(digits: str) -> bool:
@@ -78,102 +98,188 @@ def well_formed(text: str) -> list[tuple[int, int, int]]:
     return out
 
 
-def outline(word: str) -> str:
-    """A word's shape: runs of digits as 9 and of letters as a, with the number of digits."""
-    shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", "9", word))
-    return f"{shape}:{sum(c in '0123456789' for c in word)}"
+def form(words: str) -> str:
+    """The rough form of an identifier, the same for a broken one and a well-formed one."""
+    plain = SPELT_DOT.sub(".", SPELT_AT.sub("@", words.lower()))
+    at = plain.find("@")
+    if at > 0 and INNER_DOT.search(plain, at + 1):
+        return "address"
+    digits = sum(c in "0123456789" for c in words)
+    if digits <= sum(c.isalpha() for c in words):
+        return "words"
+    return "long number" if digits >= 7 else "short number"
 
 
-def neighbour(text: str, edge: int, step: int, ordered: list[tuple[int, int, int]]) -> str:
-    """The word before (step -1) or after a place: its kind if it belongs to a known identifier.
+class Words:
+    """The words of a block of texts, with hashes of the two words before and after each.
 
-    ``ordered`` has (start, end, kind) of those; at most four overlap.
+    ``text_blocks`` gives the arguments. Beyond a text's ends the neighbours are none.
     """
-    i = edge
-    while 0 <= i < len(text) and text[i] in GAPS:
-        i += step
-    near = bisect_right(ordered, (i, len(text) + 1, 0))
-    for start, stop, kind in ordered[max(0, near - 4) : near]:
-        if start <= i < stop:
-            return f"<{KINDS[kind]}>"
-    j = i
-    while 0 <= j < len(text) and text[j] not in GAPS and abs(j - i) < LONGEST:
-        j += step
-    word = text[j + 1 : i + 1] if step < 0 else text[i:j]
-    return outline(word) if any(c.isdigit() for c in word) else word.lower()
-
-
-def in_context(text: str, spans: list[tuple[int, int, int]]) -> list[tuple]:
-    """Known identifiers and other words with digits, each with its patterns."""
-    found = list(spans)
-    ordered = sorted((start, stop, kind) for kind, start, stop in spans)
-    free, known = 0, 0
-    for m in NUMBERED.finditer(text):
-        start, stop = m.span()
-        while start > free and text[start - 1] not in GAPS:
-            start -= 1
-        free = stop
-        while known < len(ordered) and ordered[known][1] <= start:
-            known += 1
-        if stop - start <= LONGEST and not any(a < stop and b > start for a, b, _ in ordered[known : known + 8]):
-            found.append((-1, start, stop))
-    out = []
-    for kind, start, stop in found:
-        shape = outline(text[start:stop][:LONGEST])
-        out.append((kind, start, stop, text[start:stop][:LONGEST], f"{neighbour(text, start - 1, -1, ordered)} > {shape}", f"{shape} < {neighbour(text, stop, 1, ordered)}"))
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+        self.data = data
+        self.starts, self.ends, self.rows = word_bounds(data, offsets)
+        self.hashes = slice_hashes(PATTERN_BYTES[data], self.starts, self.ends)
+        self.before = mix(mix(self._near(-2) + np.uint64(1)) + self._near(-1))
+        self.after = mix(mix(self._near(2) + np.uint64(2)) + self._near(1))
+        # The byte at which each character starts, and each text's first character.
+        self.characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+        self.first = np.searchsorted(self.characters, offsets)
+
+    def _near(self, step: int) -> np.ndarray:
+        out = np.zeros(len(self.hashes), np.uint64)
+        here, there = slice(max(0, -step), min(0, -step) or None), slice(max(0, step), min(0, step) or None)
+        out[here] = np.where(self.rows[here] == self.rows[there], self.hashes[there], 0)
+        return out
+
+    def instances(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        """Hashes of the texts from word ``i`` to word ``j``."""
+        return slice_hashes(LOWER[self.data], self.starts[i], self.ends[j]).view(np.int64)
+
+
+def seeds_in_context(column: pa.Array, spans: list[list[tuple[int, int, int]]]) -> list[list[dict]]:
+    """For each text, its well-formed identifiers with their forms and patterns."""
+    out: list[list[dict]] = [[] for _ in spans]
+    holding = [row for row, found in enumerate(spans) if found]
+    texts = column.take(pa.array(holding, pa.int64()))
+    for first, data, offsets in text_blocks(texts):
+        words = Words(data, offsets)
+        places = [(first + r, kind, a, b, words.first[r] + a, words.first[r] + b) for r in range(len(offsets) - 1) for kind, a, b in spans[holding[first + r]]]
+        start, stop = (words.characters[[p[k] for p in places]] for k in (4, 5))
+        i, j = np.searchsorted(words.starts, start, "right") - 1, np.searchsorted(words.starts, stop - 1, "right") - 1
+        columns = words.instances(i, j), words.before[i].view(np.int64), words.after[j].view(np.int64)
+        row, text = -1, ""
+        for (r, kind, a, b, *_), instance, before, after in zip(places, *(c.tolist() for c in columns)):
+            if r != row:
+                row, text = r, texts[r].as_py()
+            out[holding[r]].append({"kind": kind, "form": form(text[a:b]), "instance": instance, "before": before, "after": after})
     return out
 
 
 def scan(rows: DataFrame) -> DataFrame:
-    """Identifiers in each text: ``base`` spans and ``seen`` words with their patterns.
+    """Well-formed identifiers in each text: ``base`` spans, and ``seeds`` with their patterns.
 
     ``rows`` has ``id``, ``text`` and ``key``, which tells texts apart.
     """
     span = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("stop", pa.int32())]))
-    word = pa.list_(pa.struct([*[(k, pa.int32()) for k in ("kind", "start", "stop")], *[(k, pa.string()) for k in ("instance", "before", "after")]]))
+    seed = pa.list_(pa.struct([("kind", pa.int32()), ("form", pa.string()), *[(k, pa.int64()) for k in ("instance", "before", "after")]]))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            base, seen = [], []
-            for value in batch.column(2):
-                text = value.as_py() or ""
-                spans = well_formed(text)
-                base.append([dict(zip(("kind", "start", "stop"), s)) for s in spans])
-                seen.append([dict(zip(("kind", "start", "stop", "instance", "before", "after"), s)) for s in in_context(text, spans)])
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(base, span), pa.array(seen, word)], ["id", "key", "base", "seen"])
+            spans = [well_formed(value.as_py() or "") for value in batch.column(2)]
+            base = [[dict(zip(("kind", "start", "stop"), s)) for s in found] for found in spans]
+            seeds = seeds_in_context(batch.column(2), spans)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(base, span), pa.array(seeds, seed)], ["id", "key", "base", "seeds"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.select("id", "key", "text").mapInArrow(find, f"id {kind}, key long, base array<{SPAN}>, seen array<{SEEN}>")
+    return rows.select("id", "key", "text").mapInArrow(find, f"id {kind}, key long, base array<{SPAN}>, seeds array<{SEED}>")
+
+
+def pattern_filter(patterns: DataFrame) -> np.ndarray:
+    """A table of fixed size that is true at the last bits of every pattern's hash."""
+    place = F.col("pattern").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+    bits = patterns.select(F.shiftright(place, 6).alias("place"), F.expr("shiftleft(1L, cast(pattern & 63 as int))").alias("bit"))
+    held = bits.groupBy("place").agg(F.bit_or("bit").alias("bits")).toPandas()
+    table = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    table[held["place"].to_numpy(np.int64)] = held["bits"].to_numpy(np.int64)
+    return table
+
+
+def maybe_pattern(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash may be a pattern's; never false for one that is."""
+    place = (hashes & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
+    return (table[place >> 6] >> (place & 63)) & 1 == 1
+
+
+def pattern_places(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """How many places in all texts have each pattern beside them, as ``pattern`` and ``places``."""
+    wanted = pattern_filter(patterns)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in text_blocks(batch.column(1)):
+                words = Words(data, offsets)
+                found = [h[maybe_pattern(wanted, h)] for h in (words.before, words.after)]
+                hashes, places = np.unique(np.concatenate(found), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(places.astype(np.int64))], ["pattern", "places"])
+
+    counts = texts.select("key", "text").mapInArrow(count, "pattern long, places long")
+    return counts.groupBy("pattern").agg(F.sum("places").alias("places"))
+
+
+def candidates(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """What stands between two patterns and overlaps no well-formed identifier."""
+    wanted = pattern_filter(patterns)
+    fields = pa.schema([*[(k, pa.int64()) for k in ("key", "start", "stop", "instance", "before", "after")], ("form", pa.string())])
+
+    def between(keys: pa.Array, column: pa.Array) -> Iterator[tuple]:
+        for first, data, offsets in text_blocks(column):
+            words = Words(data, offsets)
+            opens, closes = maybe_pattern(wanted, words.before), np.flatnonzero(maybe_pattern(wanted, words.after))
+            pairs = [(closes[closes >= k] - k, closes[closes >= k]) for k in range(WIDEST)]
+            i, j = (np.concatenate([p[side] for p in pairs]) for side in (0, 1))
+            inside = opens[i] & (words.rows[i] == words.rows[j])
+            i, j = i[inside], j[inside]
+            order = np.argsort(i, kind="stable")
+            i, j = i[order], j[order]
+            start = np.searchsorted(words.characters, words.starts[i]) - words.first[words.rows[i]]
+            stop = np.searchsorted(words.characters, words.ends[j]) - words.first[words.rows[i]]
+            columns = words.rows[i], start, stop, words.instances(i, j), words.before[i].view(np.int64), words.after[j].view(np.int64)
+            row = -1
+            for r, a, b, instance, before, after in zip(*(c.tolist() for c in columns)):
+                if r != row:
+                    row, text = r, column[first + r].as_py()
+                    known = sorted((x, y) for _, x, y in well_formed(text))
+                    reach = list(accumulate((y for _, y in known), max))
+                near = bisect_left(known, (b, 0))
+                if near and reach[near - 1] > a:
+                    continue
+                inner = text[a:b].strip(AROUND)
+                if inner:
+                    a += text[a:b].index(inner)
+                    yield keys[first + r].as_py(), a, a + len(inner), instance, before, after, form(inner)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = list(between(batch.column(0), batch.column(1)))
+            yield pa.RecordBatch.from_pylist([dict(zip(fields.names, r)) for r in rows], fields)
+
+    return texts.select("key", "text").mapInArrow(find, "key long, start long, stop long, instance long, before long, after long, form string")
 
 
-def learnt(found: DataFrame) -> DataFrame:
+def learnt(seeds: DataFrame, texts: DataFrame) -> DataFrame:
     """Spans that contexts tell, as ``key`` and ``added``, for texts that have any.
 
-    Each pattern's and identifier's score counts distinct neighbours in the graph, so
-    copies of a text add nothing. One unknown identifier is added to each pattern's, so
-    that rare patterns stay weak.
+    ``seeds`` are those of :func:`scan`, one per row; ``texts`` has ``key`` and ``text``.
+    One place without an identifier is added to each pattern's, so that rare ones stay weak.
     """
-    words = found.select("key", F.explode("seen").alias("w")).select("key", "w.*")
-    links = words.select("instance", "kind", F.explode(F.array("before", "after")).alias("pattern")).distinct()
-    links = stored(links, "personal_data")
-    sizes = links.groupBy("pattern").agg(F.count_distinct("instance").alias("size"))
-    seeds = links.where("kind >= 0").select("instance", "kind").distinct().withColumn("score", F.lit(1.0))
-    unknown = links.where("kind < 0").select("instance", "pattern")
-    degree = unknown.groupBy("instance").agg(F.count("*").alias("degree"))
-    scores = seeds
-    for _ in range(TURNS):
-        patterns = (
-            links.select("instance", "pattern").distinct().join(scores, "instance").groupBy("pattern", "kind").agg(F.sum("score").alias("sum"))
-            .join(sizes, "pattern").select("pattern", "kind", (F.col("sum") / (F.col("size") + 1)).alias("good")).where("good > 0.1")
-        )
-        likely = unknown.join(patterns, "pattern").groupBy("instance", "kind").agg(F.sum("good").alias("sum")).join(degree, "instance")
-        likely = likely.select("instance", "kind", (F.col("sum") / F.col("degree")).alias("score"))
-        scores = stored(seeds.unionByName(likely.join(seeds, ["instance", "kind"], "left_anti")), "personal_data")
-    best = scores.join(seeds, ["instance", "kind"], "left_anti").where(F.col("score") >= CONFIDENT)
-    best = best.groupBy("instance").agg(F.max(F.struct("score", -F.col("kind")))["col2"].alias("minus"))
-    added = words.where("kind < 0").join(best, "instance")
-    spans = F.collect_set(F.struct((-F.col("minus")).cast("int").alias("kind"), "start", "stop"))
-    return stored(added.groupBy("key").agg(spans.alias("added")), "personal_data")
+    sides = F.explode(F.array("before", "after")).alias("pattern")
+    known = seeds.select("kind", "instance", sides).groupBy("pattern", "kind", "instance").agg(F.count("*").alias("n"))
+    known = known.groupBy("pattern", "kind").agg(F.sum("n").alias("known"), F.count("*").alias("different"))
+    known = stored(known.where(F.col("different") >= SUPPORT).drop("different"), "personal_data")
+    good = F.col("known") / (F.col("places") + 1)
+    known = stored(known.join(pattern_places(texts, known), "pattern").withColumn("good", good).where(F.col("good") >= GOOD), "personal_data")
+    forms = seeds.groupBy("kind", "form").agg(F.count("*").alias("n"))
+    forms = forms.join(forms.groupBy("kind").agg(F.sum("n").alias("all")), "kind").select("kind", "form", (F.col("n") / F.col("all")).alias("usual"))
+    forms = stored(forms, "personal_data")  # one row per kind and form, sixteen at most
+
+    spans = stored(candidates(texts, known), "personal_data")
+    frames = stored(spans.groupBy("instance", "form", "before", "after").agg(F.count("*").alias("n")), "personal_data")
+    patterns = known
+    for turn in range(TURNS):
+        side = lambda name: patterns.select(F.col("pattern").alias(name), "kind", F.col("good").alias(f"good_{name}"))
+        rated = frames.join(side("before"), "before").join(side("after"), ["after", "kind"]).join(F.broadcast(forms), ["kind", "form"], "left")
+        score = (2 * F.col("good_before") + 2 * F.col("good_after") + F.coalesce("usual", F.lit(0.0))) / 5
+        sure = rated.groupBy("instance", "kind").agg(F.max(score).alias("score")).where(F.col("score") >= CONFIDENT)
+        sure = stored(sure.groupBy("instance").agg(F.max(F.struct("score", -F.col("kind")))["col2"].alias("minus")).select("instance", (-F.col("minus")).alias("kind")), "personal_data")
+        if turn < TURNS - 1:
+            more = frames.join(sure, "instance").select("kind", "n", sides).groupBy("pattern", "kind").agg(F.sum("n").alias("more"))
+            better = (F.col("known") + F.coalesce("more", F.lit(0))) / (F.col("places") + 1)
+            patterns = stored(known.join(more, ["pattern", "kind"], "left").withColumn("good", better).drop("more"), "personal_data")
+    # Of spans that start alike the shortest is the identifier.
+    added = spans.join(sure, "instance").groupBy("key", "start").agg(F.min(F.struct("stop", "kind")).alias("s"))
+    span = F.struct(F.col("s.kind").cast("int").alias("kind"), F.col("start").cast("int").alias("start"), F.col("s.stop").cast("int").alias("stop"))
+    return stored(added.groupBy("key").agg(F.collect_list(span).alias("added")), "personal_data")
 
 
 def _keyed(docs: DataFrame, id_column: str, text_column: str) -> tuple[Column, Column, Column]:
@@ -188,8 +294,9 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     with those learnt from contexts as well: ``kind:start:end`` by kind and start, in
     code points, end exclusive. A null text is empty. ``n_added`` counts the learnt ones.
     """
-    found = stored(scan(docs.select(*_keyed(docs, id_column, text_column))), "personal_data")
-    out = found.select("id", "key", "base").join(learnt(found), "key", "left")
+    texts = docs.select(*_keyed(docs, id_column, text_column))
+    found = stored(scan(texts), "personal_data")
+    out = found.select("id", "key", "base").join(learnt(found.select(F.inline("seeds")), texts), "key", "left")
     added = F.coalesce("added", F.array().cast(f"array<{SPAN}>"))
     written = lambda spans: F.array_join(F.transform(F.sort_array(spans), lambda s: F.concat_ws(
         ":", F.get(F.array(*map(F.lit, KINDS)), s["kind"]), s["start"].cast("string"), s["stop"].cast("string"))), ",")
@@ -215,8 +322,8 @@ def redact_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column
 
     Rows and all other columns stay as they are; a null text stays null.
     """
-    found = scan(docs.select(*_keyed(docs, id_column, text_column)))
-    added = learnt(stored(found.select("key", "seen"), "personal_data"))
+    texts = docs.select(*_keyed(docs, id_column, text_column))
+    added = learnt(stored(scan(texts).select(F.inline("seeds")), "personal_data"), texts)
     rows = docs.select(_keyed(docs, id_column, text_column)[1], F.struct("*").alias("row")).join(added, "key", "left")
 
     @F.pandas_udf("string")
