@@ -4,11 +4,12 @@ Each source has a target in words. Its rate is the target over its size; every
 document is taken floor(rate) times, and once more with a probability equal to the
 fraction, by a draw seeded with a hash of the document.
 
-A few long documents can hold much of a source, and independent draws over them
-would miss the target. So the documents that hold over a thousandth of their source
-(a thousand at most) draw first, longest first, and each draw's probability is
-what is still wanted over what is still to come. It equals the fraction on average.
-The shorter documents then draw independently, with one probability for all.
+A few long documents can hold much of a source, and independent draws over them would
+miss the target. So a hash deals the documents of a source to ``CELLS`` cells, and the
+cells draw one after the other, those with most words first. A cell's probability is
+what is still wanted over what is still to come, which equals the fraction on average.
+All documents of a cell share its draw, whatever their length. Only word counts per cell
+are gathered, so that no source lands in one task and no text is shuffled.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 from storelens.llm.tables import stored, table
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: A document with more than this share of its source counts as long.
-LONG_SHARE = 1000
+#: Groups of documents of a source that are drawn together. A source misses its target by
+#: about the words of one of the smallest groups.
+CELLS = 4096
 
 
 def draw(seed: int, *columns: str | Column) -> Column:
@@ -55,45 +57,41 @@ def source_targets(sources: DataFrame, weights: Sequence[float] = (3, 1, 2), sha
 
 
 def sized(docs: DataFrame, seed: int, id_column: str, text_column: str, source_column: str) -> list[Column]:
-    """Columns ``id``, ``source``, ``size`` and ``draw`` of each document."""
+    """Columns ``id``, ``source``, ``size`` and ``cell`` of each document."""
     size = F.coalesce(F.regexp_count(docs[text_column], F.lit(WORD)), F.lit(0)).cast("long")
-    return [docs[id_column].alias("id"), docs[source_column].alias("source"), size.alias("size"), draw(seed, docs[id_column], size).alias("draw")]
+    cell = F.floor(draw(seed, docs[id_column]) * CELLS).cast("int")
+    return [docs[id_column].alias("id"), docs[source_column].alias("source"), size.alias("size"), cell.alias("cell")]
 
 
-def is_long() -> Column:
-    return F.col("size") * LONG_SHARE > F.col("source_size")
+def decided_sources(rows: DataFrame, seed: int, **targets) -> DataFrame:
+    """One row per source with all that decides how often its documents are taken.
 
-
-def decided_sources(rows: DataFrame, **targets) -> DataFrame:
-    """One row per source with all that decides how often its documents are taken."""
-    sources = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), **targets)
-    copies = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    sources = stored(sources.withColumn("whole", copies).withColumn("wanted", F.col("target") - copies * F.col("source_size")), "mixing")
-    long_ones = (
-        rows.join(sources, rows["source"].eqNullSafe(sources["source"])).where(is_long())
-        .groupBy(rows["source"], "size", "draw", "source_size", "wanted").count()
-        .groupBy("source", "source_size", "wanted").agg(F.sort_array(F.collect_list(F.struct("size", "draw", "count")), asc=False).alias("items"))
-    )
-
-    def decide(state: Column, item: Column) -> Column:
-        words = item["size"] * item["count"]
-        take = item["draw"] * state["rest"] < state["wanted"]
+    Each gets ``whole`` copies, and those of the cells in ``taken`` one more.
+    """
+    cells = stored(rows.groupBy("source", "cell").agg(F.sum("size").alias("words")), "mixing")
+    sources = source_targets(cells.groupBy("source").agg(F.sum("words").alias("source_size")), **targets)
+    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    drawn = F.struct("words", draw(seed + 1, "source", "cell").alias("draw"), "cell")
+    drawn = cells.where("words > 0").groupBy(F.col("source").alias("of")).agg(F.sort_array(F.collect_list(drawn), asc=False).alias("cells"))
+
+    def decide(state: Column, cell: Column) -> Column:
+        take = cell["draw"] * state["rest"] < state["wanted"]
         return F.struct(
-            (state["wanted"] - F.when(take, words).otherwise(0)).alias("wanted"),
-            (state["rest"] - words).alias("rest"),
-            F.when(take, F.array_append(state["taken"], item["draw"])).otherwise(state["taken"]).alias("taken"),
+            (state["wanted"] - F.when(take, cell["words"]).otherwise(0)).alias("wanted"),
+            (state["rest"] - cell["words"]).alias("rest"),
+            F.when(take, F.array_append(state["taken"], cell["cell"])).otherwise(state["taken"]).alias("taken"),
         )
 
-    start = F.struct("wanted", F.col("source_size").cast("double").alias("rest"), F.array().cast("array<double>").alias("taken"))
-    long_ones = long_ones.select(F.col("source").alias("of"), F.aggregate("items", start, decide).alias("decided"))
-    return stored(sources.join(long_ones, sources["source"].eqNullSafe(long_ones["of"]), "left").drop("of"), "mixing")
+    sources = sources.withColumn("whole", whole).join(drawn, sources["source"].eqNullSafe(drawn["of"]), "left")
+    wanted = F.col("target") - F.col("whole") * F.col("source_size")
+    start = F.struct(wanted.alias("wanted"), F.col("source_size").cast("double").alias("rest"), F.array().cast("array<int>").alias("taken"))
+    return stored(sources.select("source", "source_size", "target", "whole", F.aggregate("cells", start, decide)["taken"].alias("cells_taken")), "mixing")
 
 
 def with_copies(rows: DataFrame, sources: DataFrame) -> DataFrame:
     """Adds ``copies``, and the columns of the document's source, to rows of :func:`sized`."""
-    wanted, rest = F.coalesce("decided.wanted", "wanted"), F.coalesce("decided.rest", F.col("source_size").cast("double"))
-    once_more = F.when(is_long(), F.array_contains("decided.taken", F.col("draw"))).otherwise(F.col("draw") * rest < wanted)
     joined = rows.join(sources, rows["source"].eqNullSafe(sources["source"])).drop(sources["source"])
+    once_more = F.coalesce(F.array_contains("cells_taken", F.col("cell")), F.lit(False))
     return joined.withColumn("copies", F.col("whole") + once_more.cast("long"))
 
 
@@ -102,19 +100,19 @@ def mix_sources(docs: DataFrame, seed: int = 17, id_column: str = "doc_id", text
 
     Returns the id, ``source``, ``size`` (words), ``source_size``, ``target`` (of the
     source), ``copies`` and ``taken`` (words, repeats counted). A null text has no words;
-    documents without a source form a source of their own. Rows that repeat an id and
-    size within a source share one decision. Reruns take the same documents.
+    documents without a source form a source of their own. Rows that repeat an id
+    within a source share one decision. Reruns take the same documents.
     ``targets`` are options of :func:`source_targets`.
     """
     rows = stored(docs.select(*sized(docs, seed, id_column, text_column, source_column)), "mixing")
-    out = with_copies(rows, decided_sources(rows, **targets))
+    out = with_copies(rows, decided_sources(rows, seed, **targets))
     return out.select(F.col("id").alias(id_column), "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def mixed_rows(docs: DataFrame, seed: int = 17, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", **targets) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as :func:`mix_sources` takes it."""
     columns = sized(docs, seed, id_column, text_column, source_column)
-    sources = decided_sources(stored(docs.select(*columns), "mixing"), **targets)
+    sources = decided_sources(docs.select(*columns), seed, **targets)
     taken = with_copies(docs.select(F.struct("*").alias("row"), *columns), sources).where("copies > 0")
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
