@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions import SESSION_ID, page, ratio, tag, year_month
@@ -56,3 +56,40 @@ def monthly_product_net_revenue(t: WebTables) -> DataFrame:
     )
     net = (F.col("gross_revenue") - F.col("refunds")).cast(MONEY)
     return out.withColumns({"net_revenue": net, "refund_rate": ratio("refunded_items", "items_sold")})
+
+
+@query_with(ITEMS, REFUNDS)
+def outstanding_refund_estimate(t: WebTables) -> DataFrame:
+    """Net revenue per month of sale after the refunds that are still to come.
+
+    A refund's age is the number of months after its sale. The share of revenue refunded at
+    an age comes from all months that have reached it, and each month expects the shares of
+    the ages that it hasn't reached yet. The month that lies ``a`` months before the latest
+    one stands for age ``a`` below, so running sums over one row per month do it all.
+    """
+    month = lambda c: F.year(c) * 12 + F.month(c) - 1
+    sold = t.items.select("order_item_id", "order_id", "price_usd").join(t.orders.select("order_id", month("created_at").alias("month")), "order_id")
+    refunds = t.refunds.groupBy("refund_id").agg(F.min(F.struct("order_item_id", "created_at", "refund_usd")).alias("r")).select("r.*")
+    refunds = refunds.select("order_item_id", month("created_at").alias("refund_month"), F.col("refund_usd").alias("refunded"))
+    refunds = refunds.join(sold.select("order_item_id", "month"), "order_item_id")
+    refunds = refunds.groupBy("month", F.greatest(F.col("refund_month") - F.col("month"), F.lit(0)).alias("age")).agg(F.sum("refunded").alias("refunded"))
+    gross = sold.groupBy("month").agg(_sum("price_usd").alias("gross_revenue"))
+    so_far = refunds.groupBy("month").agg(F.sum("refunded").alias("so_far"))
+    by_age = refunds.groupBy("age").agg(F.sum("refunded").alias("at_age"))
+
+    span = gross.select("month").union(refunds.select(F.col("month") + F.col("age"))).agg(F.min("month").alias("first"), F.max("month").alias("latest"))
+    months = span.where("first IS NOT NULL").select("latest", F.explode(F.sequence("first", "latest")).alias("month"))
+    months = months.withColumn("age", F.col("latest") - F.col("month")).join(gross, "month", "left").join(so_far, "month", "left").join(by_age, "age", "left")
+    upto = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    rate = F.coalesce(ratio(F.coalesce("at_age", F.lit(0)).cast("double"), F.sum("gross_revenue").over(upto).cast("double")), F.lit(0.0))
+    months = months.withColumn("rate", rate).withColumn("to_come", F.coalesce(F.sum("rate").over(before), F.lit(0.0)))
+    expected = F.col("gross_revenue").cast("double") * F.col("to_come")
+    so_far = F.coalesce("so_far", F.lit(0)).cast(MONEY)
+    return months.where("gross_revenue IS NOT NULL").select(
+        F.format_string("%04d-%02d", F.floor(F.col("month") / 12), F.col("month") % 12 + 1).alias("year_month"),
+        "gross_revenue",
+        so_far.alias("refunds_so_far"),
+        expected.alias("expected_refunds"),
+        ((F.col("gross_revenue") - so_far).cast("double") - expected).alias("expected_net_revenue"),
+    )
