@@ -293,6 +293,8 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     Counts of well-formed identifiers by kind, the SHA-256 of their spans, and ``spans``
     with those learnt from contexts as well: ``kind:start:end`` by kind and start, in
     code points, end exclusive. A null text is empty. ``n_added`` counts the learnt ones.
+    Texts of any length are read whole, repeated rows each get a row, and other columns
+    of ``docs`` are ignored.
     """
     texts = docs.select(*_keyed(docs, id_column, text_column))
     found = stored(scan(texts), "personal_data")
