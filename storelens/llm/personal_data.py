@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm.tables import stored, table
-from storelens.llm.text import LOWER, mix, slice_hashes, text_blocks, word_bounds
+from storelens.llm.text import LOWER, SMALL_BLOCK_BYTES, mix, slice_hashes, text_blocks, word_bounds
 
 KINDS = ("email", "ip", "card", "phone")
 #: Turns of scoring, and the score from which a candidate is reported.
@@ -142,7 +142,7 @@ def seeds_in_context(column: pa.Array, spans: list[list[tuple[int, int, int]]])
     out: list[list[dict]] = [[] for _ in spans]
     holding = [row for row, found in enumerate(spans) if found]
     texts = column.take(pa.array(holding, pa.int64()))
-    for first, data, offsets in text_blocks(texts):
+    for first, data, offsets in text_blocks(texts, SMALL_BLOCK_BYTES):
         words = Words(data, offsets)
         places = [(first + r, kind, a, b, words.first[r] + a, words.first[r] + b) for r in range(len(offsets) - 1) for kind, a, b in spans[holding[first + r]]]
         start, stop = (words.characters[[p[k] for p in places]] for k in (4, 5))
@@ -197,7 +197,7 @@ def pattern_places(texts: DataFrame, patterns: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, offsets in text_blocks(batch.column(1)):
+            for _, data, offsets in text_blocks(batch.column(1), SMALL_BLOCK_BYTES):
                 words = Words(data, offsets)
                 found = [h[maybe_pattern(wanted, h)] for h in (words.before, words.after)]
                 hashes, places = np.unique(np.concatenate(found), return_counts=True)
@@ -213,7 +213,7 @@ def candidates(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     fields = pa.schema([*[(k, pa.int64()) for k in ("key", "start", "stop", "instance", "before", "after")], ("form", pa.string())])
 
     def between(keys: pa.Array, column: pa.Array) -> Iterator[tuple]:
-        for first, data, offsets in text_blocks(column):
+        for first, data, offsets in text_blocks(column, SMALL_BLOCK_BYTES):
             words = Words(data, offsets)
             opens, closes = maybe_pattern(wanted, words.before), np.flatnonzero(maybe_pattern(wanted, words.after))
             pairs = [(closes[closes >= k] - k, closes[closes >= k]) for k in range(WIDEST)]

@@ -1,74 +1,36 @@
 """Joining documents whose sets of five-word shingles are 80% alike, without loss.
 
-Two sets a and b of that similarity differ in at most (a + b) / 9 shingles. For each
-band of sizes the universe of shingles is cut into segments; each difference spoils
-one segment, so the sets agree exactly on more segments than they may differ in. Each
-document is indexed by a hash of what each segment holds of it. Bands where segments
-would hold too little, the smallest sets, are indexed by the whole set and its
-one-deletion neighbourhood instead.
-
-A document needs only as many of its segments as the allowed differences plus one to
-meet its partners. It keeps the ones that fewest documents share, so common passages
-bring no candidates. Sets that share a segment meet in groups of bounded size, where a
-matrix product of their full contents verifies all pairs at once; only what connects
-them is returned, not the pairs. Equal sets are handled once.
+Two sets of that similarity have at least four fifths of the larger one in common. If all
+sets are read in one fixed order of shingles, they therefore share one of the first
+``size // 5 + 1``, and with each further one that is read they share one more. About a
+quarter of each set is indexed, and sets that share too few of these shingles with others
+are left out. The order may be any: shingles that many texts of a sample hold come last,
+so common passages bring few candidates.
+
+The other sets that share an indexed shingle meet in groups of bounded size, where a matrix product
+of their full contents verifies all pairs at once; only what connects them is returned,
+not the pairs. A large cluster is dealt into blocks that all hold its lead. Mostly that
+connects the whole cluster; the sets that it leaves apart are then compared with all
+others. Equal sets are handled once.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm.tables import maybe_among, stored, table
-from storelens.llm.text import LOWER, mix, slice_hashes, text_blocks, window_hashes, word_bounds
+from storelens.llm.text import LOWER, SMALL_BLOCK_BYTES, mix, slice_hashes, text_blocks, window_hashes, word_bounds
 
 WORDS = 5
-#: Largest size of the sets that are indexed by deletions, and a band's last size over its first.
-SMALL, BAND = 7, 1.6
-#: Share of the needed segments that a set holds beyond them, to spare those that are common.
-SPARE = 0.1
-#: Bits of the filter that tells which sets have candidates (it lets more pass when full).
-FILTER_BITS = 26
-#: Sets in a block of a large cluster, and shingles in one step of the matrix product.
-BLOCK, COLUMNS = 1024, 2048
-
-
-def differences(largest: int) -> int:
-    """The most shingles in which a set of at most that size may differ from a similar, larger one."""
-    return (largest + largest * 5 // 4) // 9
-
-
-def size_bands() -> list[tuple[int, int, int]]:
-    """(first size, allowed differences, segments) of each band.
-
-    The fewest segments are taken with which a smallest set of the band still fills
-    enough of them, three standard deviations allowed for.
-    """
-    bands, first = [(1, 1, 1)], SMALL + 1
-    while first < 1 << 31:
-        last = int(first * BAND)
-        allowed = differences(last)
-
-        def enough(m: int) -> bool:
-            filled = m * (1 - (1 - 1 / m) ** first)
-            return filled - 3 * math.sqrt(max(0.0, filled * (1 - filled / first))) >= (1 + SPARE) * (allowed + 1)
-
-        low, high = allowed + 1, 8 * allowed + 8
-        while low < high:
-            middle = (low + high) // 2
-            low, high = (low, middle) if enough(middle) else (middle + 1, high)
-        bands.append((first, allowed, low))
-        first = last + 1
-    return bands
-
-
-BANDS = size_bands()
-FIRST_SIZES = np.array([b[0] for b in BANDS])
+#: Texts of the sample that tells common shingles, how many of them hold one, and the most that are told.
+SAMPLE, COMMON, MOST_COMMON = 5000, 3, 1 << 20
+#: Sets and shingles in a block of a large cluster, and shingles in one step of the matrix product.
+BLOCK, BLOCK_SHINGLES, COLUMNS = 1024, 1 << 20, 2048
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
@@ -90,151 +52,177 @@ def set_hash(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def bands_of(size: int) -> list[int]:
-    """The band of a set, and the one below if smaller partners lie there."""
-    band = int(np.searchsorted(FIRST_SIZES, size, "right")) - 1
-    return [band] if band == 0 or math.ceil(0.8 * size) >= BANDS[band][0] else [band, band - 1]
+def _longs(*arrays: np.ndarray) -> list[pa.Array]:
+    return [pa.array(x.view(np.int64) if x.dtype == np.uint64 else x) for x in arrays]
 
 
-def segments_of(shingles: np.ndarray, band: int) -> np.ndarray:
-    """The segment of each shingle; sorted shingles have sorted segments."""
-    return ((shingles >> np.uint64(32)) * np.uint64(BANDS[band][2])) >> np.uint64(32)
+def common_shingles(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several texts of a sample hold, sorted, and the number of those texts."""
 
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in text_blocks(batch.column(0), SMALL_BLOCK_BYTES):
+                for s in shingle_sets(data, offsets):
+                    yield pa.RecordBatch.from_arrays(_longs(s), ["shingle"])
 
-def filled_segments(shingles: np.ndarray, band: int) -> int:
-    segment = segments_of(shingles, band)
-    return 1 + int((segment[1:] != segment[:-1]).sum())
+    sample = rows.select("text").sample(min(1.0, SAMPLE / max(1, rows.count())), seed=1).distinct()
+    counts = sample.mapInArrow(shingles, "shingle long").groupBy("shingle").count().where(F.col("count") >= COMMON)
+    found = counts.orderBy(F.desc("count"), "shingle").limit(MOST_COMMON).toPandas()
+    shingle = found["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(shingle)
+    return shingle[order], found["count"].to_numpy(np.int64)[order]
 
 
-def segment_keys(shingles: np.ndarray, band: int) -> np.ndarray:
-    """Index keys of a set in a band: one for each segment that it fills; the band is in the last six bits.
+def index_keys(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The first shingles of a sorted set: rare ones first, then by their counts.
 
-    If it fills no more than the allowed differences, each shingle is a key as well: two
-    such sets share one of those.
+    Two similar sets share at least ``1 + size // 20`` of them, by the size of the smaller set.
     """
-    spread = mix(shingles)
-    if band == 0:
-        whole = spread.sum()
-        keys = np.r_[whole, whole - spread]
-    else:
-        segment = segments_of(shingles, band)
-        first = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
-        keys = np.add.reduceat(spread, first) + segment[first]
-        if len(first) <= BANDS[band][1]:
-            keys = np.r_[keys, ~spread]
-    return mix(keys + np.uint64(band)) & ~np.uint64(63) | np.uint64(band)
-
-
-def spare_keys(filled: int, band: int) -> int:
-    """How many of its keys a set can do without in a band."""
-    return max(0, filled - BANDS[band][1] - 1) if band else 0
-
-
-def _longs(*arrays: np.ndarray) -> list[pa.Array]:
-    return [pa.array(x.view(np.int64) if x.dtype == np.uint64 else x) for x in arrays]
+    needed = len(shingles) // 5 + 1 + len(shingles) // 20
+    if not len(common):
+        return shingles[:needed]
+    place = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+    is_common = common[place] == shingles
+    rare = shingles[~is_common][:needed]
+    if len(rare) == needed:
+        return rare
+    rest, count = shingles[is_common], counts[place[is_common]]
+    return np.r_[rare, rest[np.argsort(count, kind="stable")][: needed - len(rare)]]
 
 
 def describe_sets(rows: DataFrame) -> DataFrame:
     """Size and hash of each document's set: ``id``, ``n_shingles``, ``owner`` (null if empty).
 
-    ``band``, ``spare`` and ``spare_below`` tell how many keys the set can do without, in
-    its band and in the one below.
+    ``text_hash`` is a hash of the text. ``keys`` has the set's index keys; copies within a
+    task have none.
     """
+    common = rows.sparkSession.sparkContext.broadcast(common_shingles(rows))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
-            found = []
-            for _, data, offsets in text_blocks(batch.column(1)):
+            for row, data, offsets in text_blocks(batch.column(2), SMALL_BLOCK_BYTES):
+                sizes, owners, keys = [], [], []
                 for s in shingle_sets(data, offsets):
-                    bands = bands_of(len(s)) if len(s) else [0]
-                    spare = [spare_keys(filled_segments(s, b), b) for b in bands] + [0]
-                    found.append((len(s), set_hash(s) if len(s) else None, bands[0], spare[0], spare[1]))
-            columns = [pa.array(c, pa.int64()) for c in zip(*found)] or [pa.array([], pa.int64())] * 5
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "n_shingles", "owner", "band", "spare", "spare_below"])
+                    owner = set_hash(s) if len(s) else None
+                    sizes.append(len(s))
+                    owners.append(owner)
+                    keys.append(s[:0] if owner is None or owner in seen else index_keys(s, *common.value))
+                    seen.add(owner)
+                ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
+                keys = pa.ListArray.from_arrays(pa.array(ends), _longs(np.concatenate(keys))[0])
+                ids, hashes = (batch.column(i).slice(row, len(sizes)) for i in (0, 1))
+                columns = [ids, hashes, pa.array(sizes, pa.int64()), pa.array(owners, pa.int64()), keys]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "text_hash", "n_shingles", "owner", "keys"])
+
+    return rows.select("id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+        describe, f"id {rows.schema['id'].dataType.simpleString()}, text_hash long, n_shingles long, owner long, keys array<long>")
+
+
+def meetings(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
+    """Of rows (key, owner, size): key, owner, size and first row of each run of sets that share a key.
+
+    A run ends where the next larger set has more than five fourths of the size, since no two
+    sets from both sides can be similar. Sets that are alone in a run are left out.
+    """
+    parts = [[c.to_numpy() for c in b.columns] for b in batches] or [[np.zeros(0, np.int64)] * 3]
+    key, owner, size = (np.concatenate(x) for x in zip(*parts))
+    order = np.argsort(key)
+    same = key[order][1:] == key[order][:-1]
+    order = order[np.append(same, False) | np.append(False, same)] if len(key) else order
+    order = order[np.lexsort((owner[order], size[order], key[order]))]
+    key, owner, size = key[order], owner[order], size[order]
+    new = np.ones(len(key), bool)
+    new[1:] = (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])
+    key, owner, size = key[new], owner[new], size[new]
+    starts = np.ones(len(key), bool)
+    starts[1:] = (key[1:] != key[:-1]) | (5 * size[:-1] < 4 * size[1:])
+    first = np.flatnonzero(starts)
+    length = np.diff(np.append(first, len(key)))
+    several = np.repeat(length > 1, length)
+    length = length[length > 1]
+    return key[several], owner[several], size[several], np.cumsum(length) - length
 
-    return rows.select("id", "text").mapInArrow(
-        describe, f"id {rows.schema['id'].dataType.simpleString()}, n_shingles long, owner long, band long, spare long, spare_below long")
 
+def shared_keys(index: DataFrame) -> DataFrame:
+    """The rows (key, owner, size) of ``index`` whose key other sets of like size have, once each."""
 
-def index_keys(rows: DataFrame) -> DataFrame:
-    """(key, owner) of all sets; copies within a task are indexed once."""
+    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_arrays(_longs(*meetings(batches)[:3]), ["key", "owner", "size"])
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in batches:
-            for _, data, offsets in text_blocks(batch.column(0)):
-                keys, owners, sizes = [np.zeros(0, np.uint64)], [], []
-                for s in shingle_sets(data, offsets):
-                    if len(s) and (owner := set_hash(s)) not in seen:
-                        seen.add(owner)
-                        for band in bands_of(len(s)):
-                            keys.append(segment_keys(s, band))
-                            owners.append(owner)
-                            sizes.append(len(keys[-1]))
-                owner = np.repeat(np.array(owners, np.int64), np.array(sizes, np.int64))
-                yield pa.RecordBatch.from_arrays(_longs(np.concatenate(keys), owner), ["key", "owner"])
+    return index.repartition("key").mapInArrow(share, "key long, owner long, size long")
 
-    return rows.select("text").mapInArrow(index, "key long, owner long")
 
+def promising_keys(shared: DataFrame) -> DataFrame:
+    """The rows of ``shared`` of sets that share as many keys as a similar set would need."""
+    # A similar set has at least four fifths of the size.
+    enough = shared.groupBy("owner", "size").count().where("count >= 1 + (size + 1) div 25").select("owner")
+    return shared.join(enough, "owner", "left_semi").select("key", "owner", "size")
 
-def shared_keys(index: DataFrame) -> DataFrame:
-    """The rows of ``index`` whose key several sets have, once each, with their number ``sharing``."""
 
-    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches]
-        if parts:
-            key, owner = (np.concatenate(x) for x in zip(*parts))
-            order = np.lexsort((owner, key))
-            key, owner = key[order], owner[order]
-            new = np.r_[True, (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])]
-            key, owner = key[new], owner[new]
-            first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
-            number = np.diff(np.r_[first, len(key)])
-            sharing = np.repeat(number, number)
-            several = sharing > 1
-            yield pa.RecordBatch.from_arrays(_longs(key[several], owner[several], sharing[several]), ["key", "owner", "sharing"])
-
-    return index.repartition("key").mapInArrow(share, "key long, owner long, sharing long")
-
-
-def rarest_keys(shared: DataFrame, sets: DataFrame) -> DataFrame:
-    """(key, owner) of the keys through which each set must look for partners.
-
-    The keys that most sets share are spared, as far as the set's other keys suffice.
-    """
+def clusters(index: DataFrame) -> DataFrame:
+    """(cluster, owner) of sets of like size that share a key of ``index``.
 
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [[c.to_numpy() for c in b.columns] for b in batches]
-        if parts:
-            key, owner, sharing, spare = (np.concatenate(x) for x in zip(*parts))
-            band = key & 63
-            order = np.lexsort((key, -sharing, band, owner))
-            key, owner, spare, band = key[order], owner[order], spare[order], band[order]
-            first = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (band[1:] != band[:-1])])
-            rank = np.arange(len(key)) - np.repeat(first, np.diff(np.r_[first, len(key)]))
-            kept = rank >= spare
-            yield pa.RecordBatch.from_arrays(_longs(key[kept], owner[kept]), ["key", "owner"])
-
-    spare = F.when(F.col("key").bitwiseAND(F.lit(63)) == F.col("band"), F.col("spare")).otherwise(F.col("spare_below"))
-    rows = shared.join(sets, "owner").select("key", "owner", "sharing", spare.cast("long").alias("spare"))
-    return rows.repartition("owner").mapInArrow(rare, "key long, owner long")
-
-
-def clusters(keys: DataFrame) -> DataFrame:
-    """(cluster, i, j, owner): groups of bounded size in which any two sets with a key in common meet.
-
-    All keys that the same set leads (of their sets, the one with most keys) make up one
-    cluster, so copies that share many keys meet once. Large clusters are dealt into
-    blocks, and each pair of blocks is a group.
+    The least of the sets that meet at a key leads them, and all keys that the same set leads
+    make up one cluster, so copies that share many keys meet once. The lead itself has no row.
     """
-    weights = keys.groupBy("owner").count()
-    keys = stored(keys.join(weights, "owner"), "similarity")
-    leads = keys.groupBy("key").agg(F.max(F.struct("count", "owner"))["owner"].alias("cluster"), F.count("*").alias("sets")).where("sets > 1")
-    members = stored(keys.join(leads, "key").select("cluster", "owner").distinct(), "similarity")
-    blocks = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    dealt = members.join(blocks, "cluster").withColumn("own", F.pmod(F.xxhash64("owner"), "blocks"))
-    dealt = dealt.select("cluster", "owner", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
-    return dealt.select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "owner")
+
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, owner, _, first = meetings(batches)
+        if len(first):
+            least = np.repeat(np.minimum.reduceat(owner, first), np.diff(np.append(first, len(owner))))
+            met = np.unique(np.stack([least, owner])[:, least != owner], axis=1)
+            yield pa.RecordBatch.from_arrays(_longs(*met), ["cluster", "owner"])
+
+    return index.repartition("key").mapInArrow(lead, "cluster long, owner long").distinct()
+
+
+def candidate_sets(rows: DataFrame, described: DataFrame, members: DataFrame) -> DataFrame:
+    """``owner``, ``size`` and ``shingles`` of the sets that occur in ``members``."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in text_blocks(batch.column(0), SMALL_BLOCK_BYTES):
+                sets = [s for s in shingle_sets(data, offsets) if len(s)]
+                columns = [pa.array([set_hash(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64())]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array([s.tobytes() for s in sets], pa.binary())], ["owner", "size", "shingles"])
+
+    owners = members.select("owner").union(members.select("cluster")).distinct()
+    # One text of each set is enough.
+    texts = described.groupBy("owner").agg(F.min("text_hash").alias("text_hash")).join(owners, "owner", "left_semi").select("text_hash")
+    marked = maybe_among(rows.select("text", F.xxhash64("text").alias("text_hash")), "text_hash", texts)
+    sets = marked.where("_maybe").select("text").mapInArrow(read, "owner long, size long, shingles binary")
+    return sets.groupBy("owner").agg(F.first("size").alias("size"), F.first("shingles").alias("shingles"))
+
+
+def dealt_members(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``members`` with their ``block`` and the number of ``blocks`` of their cluster."""
+    sized = members.join(sets.select("owner", "size"), "owner")
+    needed = F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_SHINGLES)
+    blocks = sized.groupBy("cluster").agg(F.ceil(needed).alias("blocks"))
+    return sized.join(blocks, "cluster").select("cluster", "owner", F.pmod(F.xxhash64("owner"), "blocks").alias("block"), "blocks")
+
+
+def _each(n: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+
+
+def groups_with_lead(dealt: DataFrame) -> DataFrame:
+    """(cluster, i, j, owner): each block of a cluster together with the cluster's lead."""
+    leads = dealt.select("cluster", "block").distinct().select("cluster", "block", F.col("cluster").alias("owner"))
+    return dealt.select("cluster", "block", "owner").union(leads).select("cluster", F.col("block").alias("i"), F.col("block").alias("j"), "owner")
+
+
+def groups_of_rest(dealt: DataFrame, roots: DataFrame) -> DataFrame:
+    """(cluster, i, j, owner): in clusters of several blocks, the sets apart from most others, with all of them."""
+    large = dealt.where("blocks > 1").join(roots, F.col("owner") == F.col("node"), "left").withColumn("root", F.coalesce("root", "owner"))
+    sizes = large.groupBy("cluster", "root").agg(F.count("*").alias("sets"), F.first("blocks").alias("blocks"))
+    most = sizes.groupBy("cluster").agg(
+        F.max(F.struct("sets", "root"))["root"].alias("main"),
+        F.ceil((F.sum("sets") - F.max("sets")) / F.sum("sets") * F.first("blocks")).alias("parts")).where("parts > 0")
+    large = large.join(most, "cluster")
+    apart = large.where("root <> main").select("cluster", F.pmod(F.xxhash64("owner"), "parts").alias("i"), _each("blocks").alias("j"), "owner")
+    return apart.union(large.select("cluster", _each("parts").alias("i"), F.col("block").alias("j"), "owner"))
 
 
 def similar_members(sets: list[np.ndarray]) -> np.ndarray:
@@ -263,17 +251,17 @@ def similar_members(sets: list[np.ndarray]) -> np.ndarray:
         first = near
 
 
-def linked(groups: DataFrame, shingles: DataFrame) -> DataFrame:
+def linked(groups: DataFrame, sets: DataFrame) -> DataFrame:
     """(a, b) for sets that links within a group connect."""
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def verify(group: pa.Table) -> pa.Table:
         owners = group["owner"].to_numpy()
         first = similar_members([np.frombuffer(x.as_buffer(), np.uint64) for x in group["shingles"]])
-        moved = first != np.arange(len(first))
+        moved = owners != owners[first]
         return pa.table([pa.array(owners[moved]), pa.array(owners[first[moved]])], schema=schema)
 
-    return groups.join(shingles, "owner").groupBy("cluster", "i", "j").applyInArrow(verify, "a long, b long")
+    return groups.join(sets.select("owner", "shingles"), "owner").groupBy("cluster", "i", "j").applyInArrow(verify, "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -293,36 +281,19 @@ def components(links: DataFrame) -> DataFrame:
         roots = next_.select("node", "root")
 
 
-def candidate_sets(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """``owner`` and ``shingles`` of the sets that occur in ``keys``."""
-    words = 1 << (FILTER_BITS - 6)
-    bits = keys.groupBy(F.shiftright("owner", 6).bitwiseAND(F.lit(words - 1)).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(owner & 63 as int))")).alias("bits")).toPandas()
-    table_ = np.zeros(words, np.int64)
-    table_[bits["word"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
-    wanted = rows.sparkSession.sparkContext.broadcast(table_)
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in batches:
-            for _, data, offsets in text_blocks(batch.column(0)):
-                owners, sets = [], []
-                for s in shingle_sets(data, offsets):
-                    owner = set_hash(s) if len(s) else 0
-                    if len(s) and owner not in seen and int(wanted.value[(owner >> 6) & (words - 1)]) >> (owner & 63) & 1:
-                        seen.add(owner)
-                        owners.append(owner)
-                        sets.append(s.tobytes())
-                yield pa.RecordBatch.from_arrays([pa.array(owners, pa.int64()), pa.array(sets, pa.binary())], ["owner", "shingles"])
-
-    return rows.select("text").mapInArrow(pick, "owner long, shingles binary").groupBy("owner").agg(F.first("shingles").alias("shingles"))
-
-
-def similar_sets(rows: DataFrame, sets: DataFrame) -> DataFrame:
+def similar_sets(rows: DataFrame, described: DataFrame) -> DataFrame:
     """(node, root) of all sets that have a similar one."""
-    keys = stored(rarest_keys(shared_keys(index_keys(rows)), sets), "similarity")
-    shingles = stored(candidate_sets(rows, keys), "similarity")
-    return components(stored(linked(clusters(keys), shingles), "similarity"))
+    shared = stored(shared_keys(described.select(F.explode("keys").alias("key"), "owner", F.col("n_shingles").alias("size"))), "similarity")
+    # Without the sets that this leaves out, others may share too few keys as well.
+    members = stored(clusters(promising_keys(shared_keys(promising_keys(shared)))), "similarity")
+    sets = stored(candidate_sets(rows, described, members), "similarity")
+    dealt = stored(dealt_members(members, sets), "similarity")
+    links = stored(linked(groups_with_lead(dealt), sets), "similarity")
+    roots = components(links)
+    if dealt.where("blocks > 1").isEmpty():
+        return roots
+    more = stored(linked(groups_of_rest(dealt, roots), sets), "similarity")
+    return roots if more.isEmpty() else components(links.union(more))
 
 
 def group_similar(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -336,8 +307,7 @@ def group_similar(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     rows = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
     described = stored(describe_sets(rows), "similarity")
     owners = described.where("owner is not null").groupBy("owner").agg(F.min("id").alias("least_id"))
-    sets = described.where("owner is not null").groupBy("owner").agg(*[F.first(c).alias(c) for c in ("band", "spare", "spare_below")])
-    roots = similar_sets(rows, sets)
+    roots = similar_sets(rows, described)
     owners = owners.join(roots, F.col("owner") == F.col("node"), "left").select("owner", "least_id", F.coalesce("root", "owner").alias("root"))
     owners = stored(owners, "similarity")
     least = owners.groupBy("root").agg(F.min("least_id").alias("component_id"))

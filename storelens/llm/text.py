@@ -22,6 +22,8 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 BLOCK_BYTES = 4 << 20
+#: For steps whose working arrays take many times a block's size.
+SMALL_BLOCK_BYTES = 1 << 20
 
 # A fixed odd multiplier and its inverse modulo 2**64, for hashes that can be
 # taken of any slice of a text from running sums.
@@ -79,7 +81,7 @@ _cache: dict[int, np.ndarray] = {}
 def powers(n: int, step: int = _STEP) -> np.ndarray:
     """``step`` to the powers 0 to ``n`` at least, modulo 2**64."""
     if len(_cache.get(step, ())) <= n:
-        _cache[step] = _powers(max(n, BLOCK_BYTES), step)
+        _cache[step] = _powers(max(n, 2 * len(_cache.get(step, ()))), step)
     return _cache[step]
 
 
