@@ -32,7 +32,7 @@ SLACK = WINDOW // 100
 #: Partitions whose leftover windows are merged together.
 MERGED_PARTITIONS = 64
 #: Words, and parts of words, whose ids a worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 PIECE = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 

@@ -23,7 +23,7 @@ LOWER[65:91] += 32
 
 BLOCK_BYTES = 4 << 20
 #: For steps whose working arrays take many times a block's size.
-SMALL_BLOCK_BYTES = 1 << 20
+SMALL_BLOCK_BYTES = 1 << 18
 
 # A fixed odd multiplier and its inverse modulo 2**64, for hashes that can be
 # taken of any slice of a text from running sums.
