@@ -9,7 +9,7 @@ so common passages bring few candidates.
 
 The other sets that share an indexed shingle meet in groups of bounded size, where a matrix product
 of their full contents verifies all pairs at once; only what connects them is returned,
-not the pairs. A large cluster is dealt into blocks that all hold its lead. Mostly that
+not the pairs. Groups whose sets all meet in another one are left out. A large cluster is dealt into blocks that all hold its lead. Mostly that
 connects the whole cluster; the sets that it leaves apart are then compared with all
 others. Equal sets are handled once.
 """
@@ -161,46 +161,56 @@ def promising_keys(shared: DataFrame) -> DataFrame:
 
 
 def clusters(index: DataFrame) -> DataFrame:
-    """(cluster, owner) of sets of like size that share a key of ``index``.
+    """(cluster, owner, size) of sets of like size that share a key of ``index``.
 
     The least of the sets that meet at a key leads them, and all keys that the same set leads
     make up one cluster, so copies that share many keys meet once. The lead itself has no row.
     """
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, owner, _, first = meetings(batches)
+        _, owner, size, first = meetings(batches)
         if len(first):
             least = np.repeat(np.minimum.reduceat(owner, first), np.diff(np.append(first, len(owner))))
-            met = np.unique(np.stack([least, owner])[:, least != owner], axis=1)
-            yield pa.RecordBatch.from_arrays(_longs(*met), ["cluster", "owner"])
+            met = np.unique(np.stack([least, owner, size])[:, least != owner], axis=1)
+            yield pa.RecordBatch.from_arrays(_longs(*met), ["cluster", "owner", "size"])
 
-    return index.repartition("key").mapInArrow(lead, "cluster long, owner long").distinct()
+    return index.repartition("key").mapInArrow(lead, "cluster long, owner long, size long").distinct()
 
 
 def candidate_sets(rows: DataFrame, described: DataFrame, members: DataFrame) -> DataFrame:
-    """``owner``, ``size`` and ``shingles`` of the sets that occur in ``members``."""
+    """``owner`` and ``shingles`` of the sets that occur in ``members``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in text_blocks(batch.column(0), SMALL_BLOCK_BYTES):
                 sets = [s for s in shingle_sets(data, offsets) if len(s)]
-                columns = [pa.array([set_hash(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64())]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array([s.tobytes() for s in sets], pa.binary())], ["owner", "size", "shingles"])
+                columns = [pa.array([set_hash(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["owner", "shingles"])
 
     owners = members.select("owner").union(members.select("cluster")).distinct()
     # One text of each set is enough.
     texts = described.groupBy("owner").agg(F.min("text_hash").alias("text_hash")).join(owners, "owner", "left_semi").select("text_hash")
     marked = maybe_among(rows.select("text", F.xxhash64("text").alias("text_hash")), "text_hash", texts)
-    sets = marked.where("_maybe").select("text").mapInArrow(read, "owner long, size long, shingles binary")
-    return sets.groupBy("owner").agg(F.first("size").alias("size"), F.first("shingles").alias("shingles"))
+    sets = marked.where("_maybe").select("text").mapInArrow(read, "owner long, shingles binary")
+    return sets.groupBy("owner").agg(F.first("shingles").alias("shingles"))
 
 
-def dealt_members(members: DataFrame, sets: DataFrame) -> DataFrame:
+def dealt_members(members: DataFrame) -> DataFrame:
     """``members`` with their ``block`` and the number of ``blocks`` of their cluster."""
-    sized = members.join(sets.select("owner", "size"), "owner")
     needed = F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_SHINGLES)
-    blocks = sized.groupBy("cluster").agg(F.ceil(needed).alias("blocks"))
-    return sized.join(blocks, "cluster").select("cluster", "owner", F.pmod(F.xxhash64("owner"), "blocks").alias("block"), "blocks")
+    # Few clusters can be larger than a block, so their list is short.
+    large = members.groupBy("cluster").agg(F.ceil(needed).alias("blocks")).where("blocks > 1")
+    dealt = members.join(F.broadcast(large), "cluster", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+    return dealt.select("cluster", "owner", F.pmod(F.xxhash64("owner"), "blocks").alias("block"), "blocks")
+
+
+def outer_clusters(dealt: DataFrame) -> DataFrame:
+    """``dealt`` without clusters whose sets, the lead included, all meet in one other block."""
+    small = dealt.where("blocks = 1")
+    homes = small.groupBy("owner").agg(F.min("cluster").alias("home"))
+    within = small.join(homes, "owner").groupBy("cluster").agg(F.min("home").alias("home"), F.max("home").alias("last")).where("home = last")
+    inner = within.join(homes.withColumnRenamed("owner", "cluster"), ["cluster", "home"]).select("cluster")
+    return dealt.where("blocks > 1").unionByName(small.join(inner, "cluster", "left_anti"))
 
 
 def _each(n: str) -> Column:
@@ -261,7 +271,7 @@ def linked(groups: DataFrame, sets: DataFrame) -> DataFrame:
         moved = owners != owners[first]
         return pa.table([pa.array(owners[moved]), pa.array(owners[first[moved]])], schema=schema)
 
-    return groups.join(sets.select("owner", "shingles"), "owner").groupBy("cluster", "i", "j").applyInArrow(verify, "a long, b long")
+    return groups.join(sets, "owner").groupBy("cluster", "i", "j").applyInArrow(verify, "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -286,13 +296,16 @@ def similar_sets(rows: DataFrame, described: DataFrame) -> DataFrame:
     shared = stored(shared_keys(described.select(F.explode("keys").alias("key"), "owner", F.col("n_shingles").alias("size"))), "similarity")
     # Without the sets that this leaves out, others may share too few keys as well.
     members = stored(clusters(promising_keys(shared_keys(promising_keys(shared)))), "similarity")
-    sets = stored(candidate_sets(rows, described, members), "similarity")
-    dealt = stored(dealt_members(members, sets), "similarity")
-    links = stored(linked(groups_with_lead(dealt), sets), "similarity")
+    dealt = stored(outer_clusters(stored(dealt_members(members), "similarity")), "similarity")
+    # Sets take much more room than their keys: they go straight from the texts to their groups.
+    links = stored(linked(groups_with_lead(dealt), candidate_sets(rows, described, dealt)), "similarity")
     roots = components(links)
     if dealt.where("blocks > 1").isEmpty():
         return roots
-    more = stored(linked(groups_of_rest(dealt, roots), sets), "similarity")
+    rest = stored(groups_of_rest(dealt, roots), "similarity")
+    if rest.isEmpty():
+        return roots
+    more = stored(linked(rest, candidate_sets(rows, described, rest)), "similarity")
     return roots if more.isEmpty() else components(links.union(more))
 
 

@@ -70,3 +70,18 @@ def test_a_quarter_of_a_set_is_indexed():
             a, b = (similarity.index_keys(s, told, counts) for s in (whole, part))
             assert len(a) <= size / 4 + 1
             assert len(np.intersect1d(a, b)) >= 1 + len(part) // 20 >= 1 + (size + 1) // 25
+
+
+def test_a_set_is_sent_to_one_group_of_near_copies(spark, monkeypatch):
+    """Near copies that share shingles under several leads are not sent once for each lead."""
+    sent, linked = [], similarity.linked
+
+    def counted(groups, sets):
+        sent.append(groups.count())
+        return linked(groups, sets)
+
+    monkeypatch.setattr(similarity, "linked", counted)
+    texts = [edited([f"w{g}.{i}" for i in range(100)], [20 * copy + 10], f"x{copy}.") for g in range(20) for copy in range(5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in similarity.group_similar(docs).collect()} == {i: i - i % 5 for i in range(100)}
+    assert sum(sent) == 100
